@@ -86,9 +86,12 @@ def tickets_by_valid_status(tickets: DataFrame, allowed=("Open", "Closed", "Pend
 
 
 def ticket_volume(fact: DataFrame, unit: str = "day") -> DataFrame:
-    """Tickets created per UTC ``day`` or per ``week`` (Monday start); empty periods are absent."""
+    """Tickets created per UTC ``day`` or per ``week`` (Monday start); empty periods are absent.
+
+    Rows without a creation time belong to no period and are not counted.
+    """
     name = "day" if unit == "day" else "week_start"
-    out = count_by(fact, date_bucket("created_at", unit), name)
+    out = count_by(fact.where(F.col("created_at").isNotNull()), date_bucket("created_at", unit), name)
     return out.orderBy(name) if unit == "day" else out
 
 
@@ -270,8 +273,8 @@ def ticket_volume_anomalies(fact: DataFrame, history_days: int = 28, min_history
     """Days whose ticket volume departs from the trailing ``history_days`` by over ``threshold`` sigmas.
 
     Daily counts are aggregated map-side first; the trailing window then runs over one row per
-    day, which stays small however many tickets a day holds. Days with no tickets count as zero
-    in the baseline only through their absence from the created-day list, as on the dashboard.
+    day, which stays small however many tickets a day holds. Days with no tickets
+    are absent from the baseline, as they are from the daily volume report.
     """
     daily = count_by(fact, F.to_date("created_at"), "day").where(F.col("day").isNotNull())
     day_no = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
@@ -282,7 +285,9 @@ def ticket_volume_anomalies(fact: DataFrame, history_days: int = 28, min_history
         F.avg("total_tickets").over(w).alias("baseline_mean"),
         F.stddev_samp("total_tickets").over(w).alias("baseline_std"),
     )
-    z = F.try_divide(F.col("total_tickets") - F.col("baseline_mean"), F.nullif(F.col("baseline_std"), F.lit(0.0)))
+    # Counts are at least Poisson-noisy: the spread never drops below sqrt(mean), nor below 1.
+    spread = F.greatest(F.coalesce("baseline_std", F.lit(0.0)), F.sqrt("baseline_mean"), F.lit(1.0))
+    z = (F.col("total_tickets") - F.col("baseline_mean")) / spread
     return with_base.withColumn("z_score", z).withColumn(
         "is_anomaly", (F.col("history_days") >= min_history) & (F.abs(F.coalesce("z_score", F.lit(0.0))) > threshold)
     ).orderBy("day")
