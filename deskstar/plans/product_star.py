@@ -173,13 +173,13 @@ t0 AS (
 ),
 stg_tickets AS (
   SELECT ticket_id,
-         CAST(product_id AS INTEGER) AS product_id,
+         TRY_CAST(product_id AS INTEGER) AS product_id,
          product_purchased AS product_name_raw,
-         CAST(strptime(date_of_purchase, '%Y-%m-%d') AS DATE) AS purchase_date,
+         CAST(try_strptime(date_of_purchase, '%Y-%m-%d') AS DATE) AS purchase_date,
          lower(ticket_type) AS issue_type,
          ticket_status,
-         CAST(rating AS DOUBLE) AS satisfaction_score,
-         CAST(hours AS DOUBLE) AS resolution_time_hrs,
+         TRY_CAST(rating AS DOUBLE) AS satisfaction_score,
+         TRY_CAST(hours AS DOUBLE) AS resolution_time_hrs,
          snapshot_month,
          TIMESTAMP '2024-07-01 00:00:00' AS updated_at
   FROM t0
