@@ -79,15 +79,16 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
 
 
-def clean_tickets(raw: DataFrame, as_of) -> DataFrame:
+def clean_tickets(raw: DataFrame, as_of, keep_month: bool = False) -> DataFrame:
     """Clean one ticket export into the load-ready file.
 
     In this order: empty text is NULL; headers are normalised; exact repeats are removed; all-NULL
     rows are removed; text is stripped of Unicode white space (a value left empty stays empty);
-    the load month of ``as_of`` is stamped on every row. Repeats are removed before stripping, so
-    rows that differed only in padding all survive.
+    the load month of ``as_of`` is stamped on every row, unless ``keep_month`` keeps each row's
+    own month. Repeats are removed before stripping, so rows that differed only in padding all
+    survive.
     """
     df = normalize_columns(blanks_to_null(raw))
     df = drop_blank_rows(dedup_rows(df))
     df = trim_strings(df)
-    return stamp_load(df, as_of).select(*df.columns)
+    return df if keep_month else stamp_load(df, as_of).select(*df.columns)

@@ -140,12 +140,13 @@ def latest_ticket_versions(service: DataFrame) -> DataFrame:
 def fct_ticket_metrics(service: DataFrame, customers: DataFrame) -> DataFrame:
     """Ticket metrics with the customer's lifetime value, one row per ticket id.
 
-    Inner join on ``customer_id`` (unknown customers drop out); the customer table is the small,
-    unique side. ``resolution_time_sec`` counts whole seconds from creation to close.
+    Rows first inner-join the accounts on ``customer_id`` (NULL or unknown customers drop out; the
+    account table is unique per customer), then the winning version of each ticket is kept.
+    ``resolution_time_sec`` counts whole seconds from creation to close.
     """
-    latest = latest_ticket_versions(service)
     acc = customers.select("customer_id", "customer_lifetime_value")
-    return latest.join(acc, "customer_id", "inner").select(
+    known = service.join(acc, "customer_id", "inner")
+    return latest_ticket_versions(known).select(
         "ticket_id", "customer_id", "status",
         duration("created_at", "closed_at", "second", "whole").alias("resolution_time_sec"),
         flag(F.col("total_interactions") > 3).alias("is_complex_issue"),

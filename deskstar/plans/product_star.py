@@ -16,31 +16,43 @@ from deskstar.sources.tables import Tables
 
 
 class ProductStar:
-    """Lazily built product-star models over one folder of tables, sharing one ``as_of``."""
+    """Lazily built product-star models over one folder of tables, sharing one ``as_of``.
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF):
+    Models already built elsewhere (e.g. stored tables) can be passed by name and are used as given.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, **given: DataFrame):
         self.spark, self.root, self.as_of = spark, root, as_of
         self.tables = Tables(spark, root)
+        self._given = given
+
+    def _model(self, name: str, build) -> DataFrame:
+        return self._given[name] if name in self._given else build()
+
+    @property
+    def bronze_products(self) -> DataFrame:
+        return self._model("bronze_products", lambda: self.tables.product_snapshots)
 
     @property
     def stg_products(self) -> DataFrame:
-        return staging.stg_products(self.tables.product_snapshots, self.as_of)
+        return self._model("stg_products", lambda: staging.stg_products(self.bronze_products, self.as_of))
 
     @property
     def stg_tickets(self) -> DataFrame:
-        return staging.stg_tickets(self.tables.ticket_export, self.as_of)
+        return self._model("stg_tickets", lambda: staging.stg_tickets(self.tables.ticket_export, self.as_of))
 
     @property
     def dim_product(self) -> DataFrame:
-        return dims.dim_product(self.stg_products, self.as_of)
+        return self._model("dim_product", lambda: dims.dim_product(self.stg_products, self.as_of))
 
     @property
     def dim_category(self) -> DataFrame:
-        return dims.dim_category(self.stg_products, self.as_of)
+        return self._model("dim_category", lambda: dims.dim_category(self.stg_products, self.as_of))
 
     @property
     def fact(self) -> DataFrame:
-        return facts.fact_sales_support(self.stg_tickets, self.dim_product, self.dim_category, self.as_of)
+        return self._model("fact", lambda: facts.fact_sales_support(
+            self.stg_tickets, self.dim_product, self.dim_category, self.as_of))
 
 
 def stg_products_view(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,7 @@ def satisfaction_range_rows(star: ProductStar) -> DataFrame:
 
 
 def positive_price_rows(star: ProductStar) -> DataFrame:
-    return quality.check_positive(star.tables.product_snapshots, "price")
+    return quality.check_positive(star.bronze_products, "price")
 
 
 def ticket_product_rows(star: ProductStar) -> DataFrame:
