@@ -257,3 +257,38 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
         fact = warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, REFRESH_MONTHS,
                                     DEFAULT_AS_OF, fail_on_mart=False, report_store=store)
     return fact
+
+
+# --- nested API load ------------------------------------------------------------------------------
+
+def nested_elt_job_at(spark: SparkSession, products: DataFrame, users: DataFrame, carts: DataFrame,
+                      tickets: DataFrame, database: str, month: str, as_of=DEFAULT_AS_OF,
+                      report_store: str | None = None) -> DataFrame:
+    """Load API products, users and carts plus the ticket export into four bronze tables of one
+    month (full rebuilds), stage them, run the quality report; return the bronze row counts.
+    """
+    from deskstar.operators import metrics, nested
+
+    tsink.ensure_database(spark, database)
+    bronze = {
+        "bronze_products": nested.flatten_products(products, month),
+        "bronze_users": nested.flatten_users(users, month),
+        "bronze_carts": nested.explode_carts(carts, month),
+        "bronze_tickets": cleaning.drop_blank_rows(tickets).withColumn("snapshot_month", F.lit(month)),
+    }
+    for name, df in bronze.items():
+        tsink.replace_table(df, f"`{database}`.{name}")
+    stored = {name: spark.table(f"`{database}`.{name}") for name in bronze}
+    stg_p = staging.stg_products(stored["bronze_products"], as_of)
+    stg_u = staging.stg_users(stored["bronze_users"], month, as_of)
+    stg_t = staging.stg_tickets(stored["bronze_tickets"], as_of)
+    for name, df in (("stg_products", stg_p), ("stg_users", stg_u), ("stg_tickets", stg_t)):
+        tsink.publish_layer(df, "silver", f"{database}_{name}")
+    star = ProductStar(spark, "", as_of, bronze_products=stored["bronze_products"], stg_products=stg_p,
+                       stg_tickets=stg_t)
+    report = quality.quality_report(product_star_checks(star), store=report_store)
+    if report_store:
+        report.write.mode("overwrite").parquet(f"{report_store}/report")
+    counts = metrics.table_counts(**{name: df for name, df in stored.items()})
+    stack = "stack(4, " + ", ".join(f"'{n}', `{n}_count`" for n in stored) + ") AS (table_name, n_rows)"
+    return counts.select(F.expr(stack))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from deskstar.operators.nested import records_from_document
 
@@ -44,16 +44,18 @@ def read_snapshot(spark: SparkSession, path: str, month: str, month_col: str = "
     return spark.read.parquet(path).where(F.col(month_col) == month)
 
 
-def read_api_json(spark: SparkSession, path: str, schema: StructType, envelope: str | None = None) -> DataFrame:
+def read_api_json(spark: SparkSession, path: str, schema: StructType, envelope: str | None = None,
+                  multi_line: bool = True) -> DataFrame:
     """One row per record of saved API responses: bare JSON arrays, or documents whose
     ``envelope`` field holds the list (e.g. ``{"products": [...], "total": 194}``).
 
-    Each document is one task; responses saved as pages keep tasks small.
+    ``multi_line`` reads one (pretty-printed) response per file, one task per file; responses
+    saved one per line are split across tasks like any text file.
     """
     if envelope is None:
-        return spark.read.schema(schema).option("multiLine", True).json(path)
-    doc_schema = StructType().add(envelope, "array<" + schema.simpleString() + ">")
-    doc = spark.read.schema(doc_schema).option("multiLine", True).json(path)
+        return spark.read.schema(schema).option("multiLine", multi_line).json(path)
+    doc_schema = StructType().add(envelope, ArrayType(schema))
+    doc = spark.read.schema(doc_schema).option("multiLine", multi_line).json(path)
     return records_from_document(doc, envelope)
 
 
