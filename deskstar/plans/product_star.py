@@ -153,6 +153,22 @@ def join_products_tickets_report(spark: SparkSession, root: str) -> DataFrame:
     return facts.join_products_tickets(t.product_snapshots, clean_tickets(t.ticket_export, DEFAULT_AS_OF))
 
 
+def ticket_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    """Category and status frequencies and the mean rating of the export, in one scan."""
+    from deskstar.operators.cleaning import drop_blank_rows
+
+    return metrics.ticket_profile(drop_blank_rows(Tables(spark, root).ticket_export))
+
+
+#: Statuses the support tool exports for open, closed and waiting tickets.
+VALID_STATUSES = ("Open", "Closed", "Pending Customer Response")
+
+
+def tickets_by_valid_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Export ticket counts for the valid statuses (exact match), busiest first."""
+    return metrics.tickets_by_valid_status(Tables(spark, root).ticket_export, VALID_STATUSES)
+
+
 # ---------------------------------------------------------------------------------------------
 # The same models in DuckDB SQL, over views named like the tables.
 
@@ -311,3 +327,30 @@ DISTINCT_CATEGORIES_SQL = """
 SELECT category, (SELECT count(DISTINCT category) FROM product_snapshots) AS n_distinct
 FROM (SELECT DISTINCT category FROM product_snapshots WHERE category IS NOT NULL)
 """
+
+TICKET_PROFILE_SQL = r"""
+WITH t AS (
+  SELECT category, ticket_status,
+         CASE WHEN regexp_full_match(customer_satisfaction_rating, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+              THEN TRY_CAST(trim(customer_satisfaction_rating) AS DOUBLE) END AS rating
+  FROM ticket_export
+  WHERE NOT (ticket_id IS NULL AND customer_name IS NULL AND customer_email IS NULL AND customer_age IS NULL
+             AND customer_gender IS NULL AND product_purchased IS NULL AND product_id IS NULL AND category IS NULL
+             AND price_usd IS NULL AND date_of_purchase IS NULL AND ticket_type IS NULL AND ticket_subject IS NULL
+             AND ticket_description IS NULL AND ticket_status IS NULL AND resolution IS NULL
+             AND resolution_time_hrs IS NULL AND customer_satisfaction_rating IS NULL AND channel IS NULL
+             AND order_id IS NULL AND snapshot_month IS NULL)
+)
+SELECT 'category' AS dimension, category AS value, count(*) AS n_rows, CAST(NULL AS DOUBLE) AS mean_satisfaction
+FROM t GROUP BY category
+UNION ALL
+SELECT 'status', ticket_status, count(*), NULL FROM t GROUP BY ticket_status
+UNION ALL
+SELECT 'overall', NULL, count(*), avg(rating) FROM t
+"""
+
+TICKETS_BY_VALID_STATUS_SQL = """
+SELECT ticket_status AS status, count(*) AS total FROM ticket_export
+WHERE ticket_status IN ('Open', 'Closed', 'Pending Customer Response')
+GROUP BY ticket_status ORDER BY total DESC, status
+"""

@@ -20,6 +20,7 @@ CASES = [
     (ps.table_counts_report, ps.TABLE_COUNTS_SQL),
     (ps.snapshot_counts_report, ps.SNAPSHOT_COUNTS_SQL),
     (ps.distinct_categories_report, ps.DISTINCT_CATEGORIES_SQL),
+    (ps.ticket_profile_report, ps.TICKET_PROFILE_SQL),
 ]
 
 
@@ -35,3 +36,9 @@ def test_category_kpis_ordered(spark, request, which):
     root = request.getfixturevalue(which)
     out = assert_same(ps.category_kpis_report(spark, root), root, ps.CATEGORY_KPIS_SQL, ordered=True)
     assert len(out) > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tickets_by_valid_status_ordered(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(ps.tickets_by_valid_status_report(spark, root), root, ps.TICKETS_BY_VALID_STATUS_SQL, ordered=True)
