@@ -183,21 +183,27 @@ class Check:
     run: Callable[[], DataFrame]
 
 
-def quality_report(checks: list[Check], store: str | None = None) -> DataFrame:
+def quality_report(checks: list[Check], store: str | None = None, parallelism: int = 4) -> DataFrame:
     """Run checks and grade them: ``pass`` at 0 failures, else ``warn`` (staging) or ``fail`` (mart).
 
-    With ``store``, each check's failing rows are written to ``<store>/<check name>`` first (one
-    job per check), and the counts are read back from those files, so no check runs twice.
+    With ``store``, each check's failing rows are written to ``<store>/<check name>`` first, with
+    up to ``parallelism`` checks running as concurrent Spark jobs, and the counts are read back
+    from those files, so no check runs twice.
     """
-    spark = None
+    from concurrent.futures import ThreadPoolExecutor
+
+    frames = {chk.name: chk.run() for chk in checks}
+    spark = next(iter(frames.values())).sparkSession
+    if store:
+        def save(name: str) -> None:
+            frames[name].write.mode("overwrite").parquet(f"{store}/{name}")
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(save, frames))
+        frames = {name: spark.read.parquet(f"{store}/{name}") for name in frames}
     parts = []
     for chk in checks:
-        rows = chk.run()
-        spark = rows.sparkSession
-        if store:
-            path = f"{store}/{chk.name}"
-            rows.write.mode("overwrite").parquet(path)
-            rows = spark.read.parquet(path)
+        rows = frames[chk.name]
         failed = rows.agg(F.count(F.lit(1)).alias("failures"))
         status = F.when(F.col("failures") == 0, "pass").otherwise("warn" if chk.layer == "staging" else "fail")
         parts.append(failed.select(F.lit(chk.name).alias("check_name"), F.lit(chk.layer).alias("layer"),

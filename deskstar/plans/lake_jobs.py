@@ -14,7 +14,7 @@ from deskstar.operators import cleaning, dimensions as dims, facts, quality, sta
 from deskstar.plans.product_star import ProductStar
 from deskstar.plans.quality_checks import product_star_checks
 from deskstar.schemas import TICKET_EXPORT_SCHEMA
-from deskstar.session import DEFAULT_AS_OF, run_dir
+from deskstar.session import DEFAULT_AS_OF, materialize, run_dir
 from deskstar.sinks import files as fsink
 from deskstar.sinks import jdbc
 from deskstar.sinks import tables as tsink
@@ -142,7 +142,7 @@ def create_products_if_absent(spark: SparkSession, root: str, table: str | None
 
 
 def warehouse_export(spark: SparkSession, root: str, url: str | None = None,
-                     table: str = "FACT_SALES_SUPPORT") -> DataFrame:
+                     table: str = "FACT_SALES_SUPPORT", loads: int = 1) -> DataFrame:
     """Truncate and reload an external warehouse table with the full ticket fact; read it back.
 
     By default the warehouse is an embedded Derby database in the shared scratch folder (no server);
@@ -157,8 +157,8 @@ def warehouse_export(spark: SparkSession, root: str, url: str | None = None,
             "price_segment CLOB, issue_type CLOB, ticket_status CLOB, "
             "satisfaction_score DOUBLE, is_resolved INT, resolution_time_hrs DOUBLE, snapshot_month CLOB, "
             "updated_at TIMESTAMP)"])
-    jdbc.export_truncate_load(fact, url, table)
-    jdbc.export_truncate_load(fact, url, table)
+    for _ in range(loads):
+        jdbc.export_truncate_load(fact, url, table)
     back = jdbc.read_table(spark, url, table)
     return back.select(*[F.col(c.upper()).cast(f.dataType).alias(c) for c, f in zip(fact.columns, fact.schema.fields)])
 
@@ -222,6 +222,8 @@ def warehouse_refresh_at(spark: SparkSession, products: DataFrame, tickets: Data
     stg_p = staging.stg_products(spark.table(f"`{database}`.bronze_products"), as_of)
     stg_t = staging.stg_tickets(spark.table(f"`{database}`.bronze_tickets"), as_of)
     tsink.publish_layer(stg_p, "silver", f"{database}_stg_products")
+    # The staging views feed dimensions, fact and several checks: compute them once.
+    stg_p, stg_t = materialize(stg_p), materialize(stg_t)
     tsink.publish_layer(stg_t, "silver", f"{database}_stg_tickets")
     tsink.publish_layer(dims.dim_product(stg_p, as_of), "gold", "dim_product", database)
     tsink.publish_layer(dims.dim_category(stg_p, as_of), "gold", "dim_category", database)
@@ -244,7 +246,7 @@ REFRESH_MONTHS = ["2024-01", "2024-02", "2024-03", "2024-04", "2024-05", "2024-0
 
 
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the six sample months into a new warehouse database, twice, and return the fact.
+    """Backfill the six sample months into a new warehouse database and return the fact.
 
     The quality report and failing rows are stored beside the tables; mart failures are recorded
     in the report rather than stopping this demonstration run (the sample export holds known
@@ -253,10 +255,8 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     db = _scratch_database(spark, "warehouse")
     store = run_dir(spark, "warehouse_quality")
-    for _ in range(2):
-        fact = warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, REFRESH_MONTHS,
-                                    DEFAULT_AS_OF, fail_on_mart=False, report_store=store)
-    return fact
+    return warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, REFRESH_MONTHS,
+                                DEFAULT_AS_OF, fail_on_mart=False, report_store=store)
 
 
 # --- nested API load ------------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from deskstar.operators import dimensions as dims
 from deskstar.operators import facts, metrics, quality
 from deskstar.plans.product_star import PRODUCT_STAR_CTES_SQL, ProductStar
 from deskstar.schemas import LAKE_PRODUCT_REQUIRED, LAKE_PRODUCT_SCHEMA
-from deskstar.session import DEFAULT_AS_OF, run_dir
+from deskstar.session import DEFAULT_AS_OF, materialize, run_dir
 from deskstar.sources.tables import Tables
 
 #: Ticket statuses the fact accepts, compared exactly.
@@ -216,7 +216,13 @@ def quality_report_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     :class:`deskstar.operators.quality.QualityError` after the failing rows are stored.
     """
     store = store or run_dir(spark, "quality_report")
-    report = quality.quality_report(product_star_checks(ProductStar(spark, root, as_of)), store=f"{store}/failures")
+    built = ProductStar(spark, root, as_of)
+    # Every check reads one of these models; compute each once instead of once per check.
+    models = {name: materialize(getattr(built, name))
+              for name in ("stg_products", "stg_tickets", "dim_product", "dim_category")}
+    star = ProductStar(spark, root, as_of, **models)
+    star = ProductStar(spark, root, as_of, fact=materialize(star.fact), **models)
+    report = quality.quality_report(product_star_checks(star), store=f"{store}/failures")
     report.write.mode("overwrite").parquet(f"{store}/report")
     out = spark.read.parquet(f"{store}/report")
     return quality.enforce(out) if fail_on_mart else out

@@ -97,3 +97,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, keeping the result in the shared scratch folder.
+
+    A reliable checkpoint survives lost executors (unlike a local checkpoint) and lets several
+    later jobs read the same stored rows instead of recomputing the plan each time.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -106,7 +106,7 @@ def test_create_products_if_absent_keeps_first_load(spark, sf001):
 
 
 def test_warehouse_export_equals_fact(spark, sf0001):
-    got = lj.warehouse_export(spark, sf0001)
+    got = lj.warehouse_export(spark, sf0001, loads=2)
     want = ProductStar(spark, sf0001).fact
     assert got.columns == want.columns
     assert _multiset(got) == _multiset(want)
