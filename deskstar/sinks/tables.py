@@ -45,24 +45,21 @@ def write_bucketed(df: DataFrame, table: str, key: str, n: int = 4) -> None:
 def replace_snapshot(df: DataFrame, table: str, months: list[str], month_col: str = "snapshot_month") -> None:
     """Replace exactly the given months of a month-partitioned table; other months stay.
 
-    Rows outside ``months`` are ignored. Months with rows are swapped in by a dynamic partition
-    overwrite (one atomic job); months that reload empty are dropped through the catalog. Loading
-    the same months twice equals loading once.
+    Rows outside ``months`` are ignored. The given months are dropped through the catalog (a
+    metadata operation that also removes their files), then the new rows are appended in one
+    pass over the input; a month that reloads empty simply stays absent. Loading the same months
+    twice equals loading once, and a run interrupted between the two steps is repaired by
+    rerunning it. Assumes one writer per table at a time.
     """
     spark = df.sparkSession
     rows = df.where(F.col(month_col).isin(*months))
     if not table_exists(spark, table):
         rows.write.format("parquet").partitionBy(month_col).saveAsTable(table)
-    else:
-        cols = spark.table(table).columns
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows.select(*cols).write.insertInto(table, overwrite=True)
-    present = {r[0] for r in spark.table(table).select(month_col).distinct().collect()}
-    loaded = {r[0] for r in rows.select(month_col).distinct().collect()}
+        return
     for m in months:
-        if m in present and m not in loaded:
-            quoted = m.replace("'", "\\'")
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({month_col} = '{quoted}')")
+        quoted = m.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({month_col} = '{quoted}')")
+    rows.select(*spark.table(table).columns).write.insertInto(table)
 
 
 class DuplicateKeyError(ValueError):
