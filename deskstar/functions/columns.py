@@ -181,3 +181,14 @@ def json_payload(*cols: ColumnOrName) -> Column:
     """A row (or the given columns) as JSON text, NULL fields written as JSON null."""
     fields = [_col(c) for c in cols] if cols else [F.col("*")]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def ticket_labels(n: ColumnOrName, first: ColumnOrName, last: ColumnOrName, title: ColumnOrName) -> list[Column]:
+    """Generated ticket labels: ``TKT-`` plus 6 padded digits, full name, email, titles cut to 30 and 50."""
+    return [
+        F.format_string("TKT-%06d", _col(n)).alias("ticket_id"),
+        F.concat_ws(" ", _col(first), _col(last)).alias("customer_name"),
+        F.lower(F.concat(_col(first), F.lit("."), _col(last), F.lit("@example.com"))).alias("customer_email"),
+        F.substring(_col(title), 1, 30).alias("title_30"),
+        F.substring(_col(title), 1, 50).alias("title_50"),
+    ]

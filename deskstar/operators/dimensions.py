@@ -142,14 +142,15 @@ def dim_purchased_products(service: DataFrame) -> DataFrame:
             .select("product_id", "product_name", "purchase_date").distinct())
 
 
-def dim_date(service: DataFrame) -> DataFrame:
+def dim_date(service: DataFrame, grain: str = "day") -> DataFrame:
     """Calendar days on which a ticket was created or resolved, with calendar parts.
 
-    Both timestamp columns are reduced to distinct days before the union, so the shuffle carries
-    at most one row per day and column from each task.
+    ``grain="timestamp"`` keeps the distinct full timestamps instead of days. The distinct runs
+    as a partial aggregate, so each task ships at most one row per day.
     """
-    created = service.select(F.to_date("created_at").alias("full_date"))
-    resolved = service.select(F.to_date("resolved_at").alias("full_date"))
+    to_key = F.to_date if grain == "day" else (lambda c: F.col(c))
+    created = service.select(to_key("created_at").alias("full_date"))
+    resolved = service.select(to_key("resolved_at").alias("full_date"))
     days = created.union(resolved).where(F.col("full_date").isNotNull()).distinct()
     return days.select("full_date", *date_parts("full_date"))
 

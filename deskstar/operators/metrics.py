@@ -256,6 +256,13 @@ def customer_context(customers: DataFrame, service: DataFrame, n: int = 5) -> Da
                     F.coalesce("last_ticket_ids", F.array().cast("array<string>")).alias("last_ticket_ids")))
 
 
+def sorted_counts(df: DataFrame, key: str, by: str = "count", count_col: str = "total") -> DataFrame:
+    """A count summary ordered by count descending (ties by key) or by key ascending (``by="key"``)."""
+    if by == "count":
+        return df.orderBy(F.col(count_col).desc(), F.col(key).asc_nulls_first())
+    return df.orderBy(F.col(key).asc_nulls_first())
+
+
 def preview(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     """The first ``n`` rows by ``order`` (a top-k: each task keeps only its own best ``n``)."""
     return df.orderBy(*order).limit(n)

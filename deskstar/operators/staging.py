@@ -51,7 +51,20 @@ def stg_products(bronze: DataFrame, as_of, require_title: bool = False) -> DataF
 TICKET_CHECKED_TEXT = ("product_id", "date_of_purchase", "customer_satisfaction_rating", "resolution_time_hrs")
 
 
+#: Ticket CSV headers whose normalised form differs from the staged column name.
+HEADER_ALIASES = {"resolution_time_(hrs)": "resolution_time_hrs"}
+
+
+def _snake_case_tickets(bronze: DataFrame) -> DataFrame:
+    """Accept the export with its spaced headers (``Ticket ID``) or already normalised names."""
+    if all(c == c.strip().lower().replace(" ", "_") for c in bronze.columns):
+        return bronze
+    names = [c.strip().lower().replace(" ", "_") for c in bronze.columns]
+    return bronze.toDF(*[HEADER_ALIASES.get(n, n) for n in names])
+
+
 def _trimmed_ticket_fields(bronze: DataFrame) -> DataFrame:
+    bronze = _snake_case_tickets(bronze)
     names = ["ticket_id", "product_purchased", "product_id", "date_of_purchase", "ticket_type",
              "ticket_status", "customer_satisfaction_rating", "resolution_time_hrs", "snapshot_month"]
     return bronze.select(*[blank_to_null(trim_spaces(F.col(n).cast("string"))).alias(n) for n in names])
@@ -107,6 +120,7 @@ def stg_tickets_hashed(bronze: DataFrame, as_of, n: int = 20) -> DataFrame:
     The product id is derived from the product name (:func:`hash_bucket` into 1..n), casts are
     lenient (bad values become NULL, no row is rejected) and resolution hours are NULL.
     """
+    bronze = _snake_case_tickets(bronze)
     rating = strip_whitespace("customer_satisfaction_rating")
     return bronze.where(F.col("ticket_id").isNotNull()).select(
         strip_whitespace("ticket_id").alias("ticket_id"),
