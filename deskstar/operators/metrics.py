@@ -298,3 +298,33 @@ def ticket_volume_anomalies(fact: DataFrame, history_days: int = 28, min_history
     return with_base.withColumn("z_score", z).withColumn(
         "is_anomaly", (F.col("history_days") >= min_history) & (F.abs(F.coalesce("z_score", F.lit(0.0))) > threshold)
     ).orderBy("day")
+
+
+def sla_attainment_weekly(fact: DataFrame, sla_hours: float = 48) -> DataFrame:
+    """Per Monday-started week of resolution and priority: resolved tickets, those resolved
+    within ``sla_hours`` of creation, and the attained share."""
+    resolved = fact.where(F.col("status").isin(*RESOLVED_STATUSES) & F.col("resolved_at").isNotNull()
+                          & F.col("created_at").isNotNull())
+    hours = duration("created_at", "resolved_at", "hour", "fraction")
+    return (resolved.groupBy(date_bucket("resolved_at", "week").alias("week_start"), "priority")
+            .agg(F.count(F.lit(1)).alias("resolved_tickets"),
+                 F.count_if(hours <= F.lit(sla_hours)).alias("within_sla"))
+            .withColumn("attainment", F.col("within_sla") / F.col("resolved_tickets")))
+
+
+def agent_backlog_daily(fact: DataFrame) -> DataFrame:
+    """Open tickets per agent team at the end of each UTC day on which its backlog changed.
+
+    Each ticket adds +1 on its creation day and -1 on its close day; events are summed per
+    (team, day) map-side, and a running total per team over those days gives the backlog. No
+    ticket is paired with days, so the work grows with tickets plus days, not their product.
+    """
+    opened = fact.where(F.col("created_at").isNotNull()).select(
+        "agent_team", F.to_date("created_at").alias("day"), F.lit(1).alias("delta"))
+    closed = fact.where(F.col("created_at").isNotNull() & F.col("closed_at").isNotNull()).select(
+        "agent_team", F.to_date("closed_at").alias("day"), F.lit(-1).alias("delta"))
+    per_day = opened.unionByName(closed).groupBy("agent_team", "day").agg(
+        F.sum("delta").alias("net_change"), F.count_if(F.col("delta") > 0).alias("opened"),
+        F.count_if(F.col("delta") < 0).alias("closed"))
+    w = Window.partitionBy("agent_team").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.withColumn("open_backlog", F.sum("net_change").over(w)).drop("net_change")

@@ -130,6 +130,16 @@ def hash_customer_emails_report(spark: SparkSession, root: str) -> DataFrame:
     return hash_email_md5(acc, "customer_email")
 
 
+def sla_attainment_weekly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly share of resolved tickets per priority resolved within 48 hours."""
+    return metrics.sla_attainment_weekly(_service_fact(spark, root), sla_hours=48)
+
+
+def agent_backlog_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Open tickets per agent team at the end of each day its backlog changed."""
+    return metrics.agent_backlog_daily(_service_fact(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements of the same reports.
 
@@ -216,3 +226,28 @@ SELECT * REPLACE (sha256(customer_email || '{REPORT_SALT}') AS customer_email) F
 HASH_CUSTOMER_EMAILS_SQL = """
 SELECT customer_id, customer_name, md5(customer_email) AS customer_email_hash FROM customer_accounts
 """
+
+SLA_ATTAINMENT_WEEKLY_SQL = f"""
+SELECT CAST(date_trunc('week', CAST(resolved_at AS DATE)) AS DATE) AS week_start, priority,
+       count(*) AS resolved_tickets,
+       count(*) FILTER (WHERE (epoch_us(resolved_at) - epoch_us(created_at)) / 3600000000.0 <= 48) AS within_sla,
+       count(*) FILTER (WHERE (epoch_us(resolved_at) - epoch_us(created_at)) / 3600000000.0 <= 48) / count(*) AS attainment
+FROM {SERVICE_FACT_SQL}
+WHERE status IN ('Closed', 'Resolved') AND resolved_at IS NOT NULL AND created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+AGENT_BACKLOG_DAILY_SQL = f"""
+WITH ev AS (
+  SELECT agent_team, CAST(created_at AS DATE) AS day, 1 AS delta FROM {SERVICE_FACT_SQL} WHERE created_at IS NOT NULL
+  UNION ALL
+  SELECT agent_team, CAST(closed_at AS DATE), -1 FROM {SERVICE_FACT_SQL}
+  WHERE created_at IS NOT NULL AND closed_at IS NOT NULL
+), d AS (
+  SELECT agent_team, day, sum(delta) AS net, count(*) FILTER (WHERE delta > 0) AS opened,
+         count(*) FILTER (WHERE delta < 0) AS closed
+  FROM ev GROUP BY agent_team, day
+)
+SELECT agent_team, day, opened, closed,
+       sum(net) OVER (PARTITION BY agent_team ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open_backlog
+FROM d
+"""

@@ -21,6 +21,8 @@ CASES = [
     (sd.customer_context_report, sd.CUSTOMER_CONTEXT_SQL),
     (sd.mask_customer_emails_report, sd.MASK_CUSTOMER_EMAILS_SQL),
     (sd.hash_customer_emails_report, sd.HASH_CUSTOMER_EMAILS_SQL),
+    (sd.sla_attainment_weekly_report, sd.SLA_ATTAINMENT_WEEKLY_SQL),
+    (sd.agent_backlog_daily_report, sd.AGENT_BACKLOG_DAILY_SQL),
 ]
 ORDERED = [
     (sd.ticket_volume_daily_report, sd.TICKET_VOLUME_DAILY_SQL),
