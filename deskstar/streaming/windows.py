@@ -97,6 +97,19 @@ class ProgressLog(StreamingQueryListener):
         pass
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilling to local disk, checkpointed to the shared
+    folder) unless the session already chose a provider: window state then grows with the number
+    of open windows without pressure on executor heaps."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def price_windows_job(spark: SparkSession, messages: DataFrame, url: str, table: str, checkpoint: str,
                       once: bool = True, create: bool = True, query_name: str = "product_price_windows",
                       size: str = "1 minute", delay: str = "5 seconds") -> tuple[StreamingQuery, ProgressLog]:
@@ -108,6 +121,7 @@ def price_windows_job(spark: SparkSession, messages: DataFrame, url: str, table:
     """
     if create:
         create_window_table(spark, url, table)
+    use_rocksdb_state(spark)
     log = ProgressLog(query_name)
     spark.streams.addListener(log)
     stream = category_price_windows(messages, size, delay)
