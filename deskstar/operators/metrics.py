@@ -119,13 +119,14 @@ def snapshot_counts(bronze: DataFrame) -> DataFrame:
 def table_counts(**tables: DataFrame) -> DataFrame:
     """Row counts side by side, one column ``<name>_count`` per table, in one row.
 
-    Each count is a one-row aggregate; joining one-row frames is a constant-size step.
+    The tables are tagged and unioned (no columns besides the tag are read), and one global
+    aggregate counts each tag, so the result comes from a single job.
     """
-    out = None
+    tagged = None
     for name, df in tables.items():
-        one = df.agg(F.count(F.lit(1)).alias(f"{name}_count"))
-        out = one if out is None else out.crossJoin(one)
-    return out
+        one = df.select(F.lit(name).alias("_table"))
+        tagged = one if tagged is None else tagged.unionByName(one)
+    return tagged.agg(*[F.count_if(F.col("_table") == name).alias(f"{name}_count") for name in tables])
 
 
 def dominant_value(df: DataFrame, col: str, count_name: str = "n_rows") -> DataFrame:
@@ -137,10 +138,13 @@ def dominant_value(df: DataFrame, col: str, count_name: str = "n_rows") -> DataF
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-NULL values of ``col``, each with the number of such values."""
+    """Distinct non-NULL values of ``col``, each with the number of such values.
+
+    The count is a window over the distinct values only (a column's vocabulary), after the
+    distinct has been combined map-side.
+    """
     vals = df.where(F.col(col).isNotNull()).select(col).distinct()
-    n = vals.agg(F.count(F.lit(1)).alias("n_distinct"))
-    return vals.crossJoin(n)
+    return vals.withColumn("n_distinct", F.count(F.lit(1)).over(Window.partitionBy()))
 
 
 def ticket_profile(tickets: DataFrame) -> DataFrame:
