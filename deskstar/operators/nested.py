@@ -15,7 +15,7 @@ NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 def iso_text(as_of) -> F.Column:
     """``as_of`` as ISO 8601 text with a UTC offset, e.g. ``2024-07-01T00:00:00+00:00``."""
-    return F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ssXXX")
+    return F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ssxxx")
 
 
 def _payload(messages: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def test_decode_matches_hand_decoding(spark, request, which):
     for r in nested.decode_products(spark.read.parquet(f"{root}/product_messages.parquet"), "2024-07-01").collect():
         got[(r["topic"], r["partition"], r["offset"])] = (r["id"], r["title"], r["price"], r["description"],
                                                           r["category"], r["image"], r["snapshot_month"])
-        assert r["ingested_at"] == "2024-07-01T00:00:00Z" or r["ingested_at"] == "2024-07-01T00:00:00+00:00"
+        assert r["ingested_at"] == "2024-07-01T00:00:00+00:00"
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and got[k][1:2] == want[k][1:2] and got[k][3:] == want[k][3:], k

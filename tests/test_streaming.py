@@ -71,8 +71,7 @@ def test_topic_to_lake_keeps_first_per_key_and_restarts_cleanly(spark, tmp_path)
     got = sorted((r["id"], r["snapshot_month"], r["title"]) for r in out.collect())
     assert got == [(7, "2024-01", "early"), (7, "2024-02", "t"), (8, "2024-01", "t")]
     assert spark.read.parquet(f"{root}/rejects").count() == 1
-    assert {r["ingested_at"] for r in out.collect()} == {"2024-03-01T00:00:00Z"} or \
-        {r["ingested_at"] for r in out.collect()} == {"2024-03-01T00:00:00+00:00"}
+    assert {r["ingested_at"] for r in out.collect()} == {"2024-03-01T00:00:00+00:00"}
 
 
 def test_tickets_to_bronze_exactly_once(spark, tmp_path):
