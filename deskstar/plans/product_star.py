@@ -354,3 +354,44 @@ SELECT ticket_status AS status, count(*) AS total FROM ticket_export
 WHERE ticket_status IN ('Open', 'Closed', 'Pending Customer Response')
 GROUP BY ticket_status ORDER BY total DESC, status
 """
+
+STG_TICKETS_HASHED_SQL = r"""
+WITH t AS (
+  SELECT *, regexp_replace(customer_satisfaction_rating, '^\s+|\s+$', '', 'g') AS r FROM ticket_export
+  WHERE ticket_id IS NOT NULL
+)
+SELECT regexp_replace(ticket_id, '^\s+|\s+$', '', 'g') AS ticket_id,
+       CASE WHEN product_purchased IS NOT NULL THEN CAST(1 + (CAST(('0x' || substr(md5(lower(
+         regexp_replace(product_purchased, '^\s+|\s+$', '', 'g'))), 1, 8)) AS BIGINT) % 20) AS INTEGER) END AS product_id,
+       regexp_replace(product_purchased, '^\s+|\s+$', '', 'g') AS product_name_raw,
+       CAST(CASE WHEN regexp_full_match(regexp_replace(date_of_purchase, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN try_strptime(regexp_replace(date_of_purchase, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') END AS DATE) AS purchase_date,
+       lower(regexp_replace(ticket_type, '^\s+|\s+$', '', 'g')) AS issue_type,
+       regexp_replace(ticket_status, '^\s+|\s+$', '', 'g') AS ticket_status,
+       CASE WHEN regexp_full_match(r, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(r AS DOUBLE) END AS satisfaction_score,
+       CAST(NULL AS DOUBLE) AS resolution_time_hrs,
+       snapshot_month,
+       TIMESTAMP '2024-07-01 00:00:00' AS updated_at
+FROM t
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = PRODUCT_STAR_CTES_SQL + """
+, monthly AS (
+  SELECT * FROM (
+    SELECT product_id, snapshot_month, product_name, category, price_usd,
+           row_number() OVER (PARTITION BY product_id, snapshot_month
+                              ORDER BY price_usd DESC NULLS LAST, product_name ASC NULLS LAST, category ASC NULLS LAST,
+                                       description ASC NULLS LAST, image_url ASC NULLS LAST) AS rn
+    FROM stg_products) WHERE rn = 1
+), marked AS (
+  SELECT *, row_number() OVER w = 1
+            OR product_name IS DISTINCT FROM lag(product_name) OVER w
+            OR category IS DISTINCT FROM lag(category) OVER w
+            OR price_usd IS DISTINCT FROM lag(price_usd) OVER w AS is_start
+  FROM monthly WINDOW w AS (PARTITION BY product_id ORDER BY snapshot_month ASC NULLS FIRST)
+), starts AS (SELECT * FROM marked WHERE is_start)
+SELECT product_id, product_name, category, price_usd, snapshot_month AS valid_from,
+       lead(snapshot_month) OVER (PARTITION BY product_id ORDER BY snapshot_month ASC NULLS FIRST) AS valid_to,
+       lead(snapshot_month) OVER (PARTITION BY product_id ORDER BY snapshot_month ASC NULLS FIRST) IS NULL AS is_current
+FROM starts
+"""

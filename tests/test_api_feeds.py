@@ -19,6 +19,7 @@ CASES = [
     (af.stg_users_view, af.STG_USERS_SQL),
     (af.dim_users_table, af.DIM_USERS_SQL),
     (af.cart_value_by_category_report, af.CART_VALUE_BY_CATEGORY_SQL),
+    (af.product_review_ticket_rates_report, af.PRODUCT_REVIEW_TICKET_RATES_SQL),
 ]
 
 

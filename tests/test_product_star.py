@@ -21,6 +21,8 @@ CASES = [
     (ps.snapshot_counts_report, ps.SNAPSHOT_COUNTS_SQL),
     (ps.distinct_categories_report, ps.DISTINCT_CATEGORIES_SQL),
     (ps.ticket_profile_report, ps.TICKET_PROFILE_SQL),
+    (ps.stg_tickets_hashed_view, ps.STG_TICKETS_HASHED_SQL),
+    (ps.product_price_history_table, ps.PRODUCT_PRICE_HISTORY_SQL),
 ]
 
 
