@@ -128,7 +128,7 @@ def clustered_ticket_fact(spark: SparkSession, root: str) -> DataFrame:
     """The ticket fact partitioned by purchase month and sorted by category and product."""
     fact = ProductStar(spark, root).fact
     path = run_dir(spark, "clustered_fact")
-    fsink.write_clustered(fact, path, "purchase_month", ["category_id", "product_id"])
+    fsink.write_clustered(fact, path, "purchase_month", ["category_id", "product_id"], tie_breaker="ticket_id")
     return read_partitioned_as(spark, path, fact.schema)
 
 

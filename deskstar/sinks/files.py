@@ -13,12 +13,15 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, cols: list[str], max_records_per_file: int = 5_000_000) -> None:
     """Replace the dataset at ``path``, one folder per value of ``cols`` (NULL in its own folder).
 
-    Rows are first clustered by the partition columns, so each task writes few files per value.
+    Rows are not shuffled by the partition columns: a value holding a large share of the rows
+    would then be written by one task. Each task writes its own file per value it holds, and
+    files are capped at ``max_records_per_file`` rows.
     """
-    df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    (df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(*cols).parquet(path))
 
 
 def append_snapshot(df: DataFrame, path: str, schema=LAKE_PRODUCT_SCHEMA, month_col: str = "snapshot_month") -> None:
@@ -38,13 +41,18 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def write_clustered(df: DataFrame, path: str, partition_col: str, sort_cols: list[str]) -> None:
+def write_clustered(df: DataFrame, path: str, partition_col: str, sort_cols: list[str],
+                    tie_breaker: str | None = None, max_records_per_file: int = 5_000_000) -> None:
     """Partition files by ``partition_col`` and sort rows within each file by ``sort_cols``.
 
-    ``repartition`` by the partition column sends each partition value to one writer task (so each
-    value gets few, large files) and ``sortWithinPartitions`` orders rows for min/max pruning of
-    the sort keys. Readers filtering on ``partition_col`` touch only that folder.
+    Rows are range-partitioned on (partition column, sort columns, ``tie_breaker``): Spark samples
+    the keys to cut balanced ranges, so a month or a product holding a large share of the rows is
+    spread over many tasks (the high-cardinality tie-breaker splits even a single hot key), while
+    each task still writes few files, each sorted for min/max pruning on the sort keys. Readers
+    filtering on ``partition_col`` touch only that folder.
     """
-    (df.repartition(partition_col)
-     .sortWithinPartitions(partition_col, *sort_cols)
-     .write.mode("overwrite").partitionBy(partition_col).parquet(path))
+    keys = [partition_col, *sort_cols] + ([tie_breaker] if tie_breaker else [])
+    (df.repartitionByRange(*keys)
+     .sortWithinPartitions(*keys)
+     .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(partition_col).parquet(path))

@@ -96,6 +96,12 @@ def test_clustered_fact_prunes_months(spark, sf001):
     assert _multiset(got) == _multiset(want)
     plan = got.where(F.col("purchase_month") == F.lit("2024-01-01").cast("date"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "purchase_month" in plan
+    files = {r[0] for r in got.select(F.input_file_name()).distinct().collect()}
+    assert len(files) > 1
+    for f in files:
+        t = pq.ParquetFile(f.replace("file://", "")).read(columns=["category_id", "product_id"]).to_pylist()
+        keys = [(r["category_id"], r["product_id"]) for r in t]
+        assert keys == sorted(keys)
 
 
 def test_create_products_if_absent_keeps_first_load(spark, sf001):
