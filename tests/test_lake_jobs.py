@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from deskstar.operators import cleaning, facts
+from deskstar.operators import cleaning, facts, quality, staging
+from deskstar.operators import dimensions as dims
 from deskstar.plans import lake_jobs as lj
 from deskstar.plans.product_star import ProductStar
 from deskstar.sinks import tables as tsink
@@ -186,22 +187,28 @@ def test_replace_snapshot_months(spark):
     assert sorted(map(tuple, spark.table(table).collect())) == [(1, "2024-01")]
 
 
+def _expected_refresh(t, months):
+    as_of = "2024-07-01 00:00:00"
+    cleaned = cleaning.clean_tickets(t.ticket_export, as_of, keep_month=True)
+    stg_p = staging.stg_products(t.product_snapshots.where(F.col("snapshot_month").isin(*months)), as_of)
+    stg_t = staging.stg_tickets(cleaned.where(F.col("snapshot_month").isin(*months)), as_of)
+    return facts.fact_sales_support(stg_t, dims.dim_product(stg_p, as_of), dims.dim_category(stg_p, as_of), as_of)
+
+
 def test_warehouse_refresh_backfill(spark, sf001):
     db = f"test_refresh_{os.getpid()}"
     t = ProductStar(spark, sf001).tables
-    months = ["2024-01", "2024-02"]
-    out1 = lj.warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, months, fail_on_mart=False)
-    first = _multiset(out1)
-    out2 = lj.warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, months, fail_on_mart=False)
-    assert _multiset(out2) == first
-    assert {r[0] for r in out2.select("snapshot_month").distinct().collect()} <= set(months)
-    cleaned = cleaning.clean_tickets(t.ticket_export, "2024-07-01", keep_month=True)
-    star = ProductStar(spark, sf001, bronze_products=t.product_snapshots.where(F.col("snapshot_month").isin(*months)),
-                       stg_tickets=None)
-    del star
-    from deskstar.operators import staging, dimensions as dims
-    stg_p = staging.stg_products(t.product_snapshots.where(F.col("snapshot_month").isin(*months)), "2024-07-01 00:00:00")
-    stg_t = staging.stg_tickets(cleaned.where(F.col("snapshot_month").isin(*months)), "2024-07-01 00:00:00")
-    want = facts.fact_sales_support(stg_t, dims.dim_product(stg_p, "2024-07-01 00:00:00"),
-                                    dims.dim_category(stg_p, "2024-07-01 00:00:00"), "2024-07-01 00:00:00")
-    assert first == _multiset(want)
+    out1 = lj.warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, ["2024-01"], fail_on_mart=False)
+    assert _multiset(out1) == _multiset(_expected_refresh(t, ["2024-01"]))
+    out2 = lj.warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, ["2024-02"], fail_on_mart=False)
+    both = _multiset(out2)
+    assert both == _multiset(_expected_refresh(t, ["2024-01", "2024-02"]))
+    again = lj.warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, ["2024-01", "2024-02"],
+                                    fail_on_mart=False)
+    assert _multiset(again) == both
+    empty_feb = t.product_snapshots.where(F.col("snapshot_month") != "2024-02")
+    lj.warehouse_refresh_at(spark, empty_feb, t.ticket_export, db, ["2024-02"], fail_on_mart=False)
+    months = {r[0] for r in spark.table(f"{db}.bronze_products").select("snapshot_month").distinct().collect()}
+    assert months == {"2024-01"}
+    with pytest.raises(quality.QualityError):
+        lj.warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, ["2024-01"], fail_on_mart=True)
