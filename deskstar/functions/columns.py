@@ -192,3 +192,19 @@ def ticket_labels(n: ColumnOrName, first: ColumnOrName, last: ColumnOrName, titl
         F.substring(_col(title), 1, 30).alias("title_30"),
         F.substring(_col(title), 1, 50).alias("title_50"),
     ]
+
+
+def business_flags(price: ColumnOrName, status: ColumnOrName, interactions: ColumnOrName,
+                   resolved_statuses: tuple[str, ...] = ("closed",)) -> list[Column]:
+    """Price segment, resolved flag (lower-cased status in ``resolved_statuses``) and complex-issue
+    flag (more than 3 interactions); NULL status or interactions give 0."""
+    return [
+        price_segment(price).alias("price_segment"),
+        flag(F.lower(_col(status)).isin(*resolved_statuses)).alias("is_resolved"),
+        flag(_col(interactions) > 3).alias("is_complex_issue"),
+    ]
+
+
+def review_stats(array: ColumnOrName, field: str = "rating") -> list[Column]:
+    """Entry count (0 for NULL or empty) and mean of ``field`` (NULL when no value) of an array of structs."""
+    return [review_count(array).alias("review_count"), mean_of_field(array, field).alias(f"avg_review_{field}")]

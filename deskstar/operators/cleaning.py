@@ -92,3 +92,8 @@ def clean_tickets(raw: DataFrame, as_of, keep_month: bool = False) -> DataFrame:
     df = drop_blank_rows(dedup_rows(df))
     df = trim_strings(df)
     return df if keep_month else stamp_load(df, as_of).select(*df.columns)
+
+
+def union_snapshots(*dfs: DataFrame) -> DataFrame:
+    """Concatenate snapshot frames by column name, keeping duplicates (see :func:`union_all`)."""
+    return union_all(*dfs)

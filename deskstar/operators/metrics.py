@@ -95,6 +95,26 @@ def ticket_volume(fact: DataFrame, unit: str = "day") -> DataFrame:
     return out.orderBy(name) if unit == "day" else out
 
 
+def tickets_by_priority(fact: DataFrame) -> DataFrame:
+    """Ticket count per priority value as stored (NULL its own row)."""
+    return count_by(fact, "priority", "priority")
+
+
+def tickets_by_agent(fact: DataFrame) -> DataFrame:
+    """Ticket count per agent, unassigned tickets as the NULL row."""
+    return count_by(fact, "agent", "agent_id")
+
+
+def ticket_volume_daily(fact: DataFrame) -> DataFrame:
+    """Tickets created per UTC day, by day."""
+    return ticket_volume(fact, "day")
+
+
+def ticket_volume_weekly(fact: DataFrame) -> DataFrame:
+    """Tickets created per Monday-started week."""
+    return ticket_volume(fact, "week")
+
+
 def avg_resolution_time(fact: DataFrame) -> DataFrame:
     """Mean seconds (with fractions) from creation to resolution over rows with both times."""
     secs = duration("created_at", "resolved_at", "second", "fraction")
@@ -137,6 +157,11 @@ def dominant_value(df: DataFrame, col: str, count_name: str = "n_rows") -> DataF
     return best.select(F.col(f"b.{col}").alias(col), F.col(f"b.{count_name}").alias(count_name))
 
 
+def dominant_snapshot(decoded: DataFrame) -> DataFrame:
+    """The most frequent snapshot month of a batch of decoded messages, earliest winning a tie."""
+    return dominant_value(decoded, "snapshot_month")
+
+
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-NULL values of ``col``, each with the number of such values.
 

@@ -29,6 +29,11 @@ def check_unique(df: DataFrame, cols: list[str] | str, count_name: str = "n_rows
     return src.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
+def check_unique_combination(df: DataFrame, cols: list[str], count_name: str = "n_rows") -> DataFrame:
+    """Composite keys held by two or more rows; NULLs compare equal to each other."""
+    return check_unique(df, list(cols), count_name)
+
+
 def check_accepted_values(df: DataFrame, col: str, values, count_name: str = "n_rows") -> DataFrame:
     """Non-NULL values outside the accepted list (exact comparison), with their row counts."""
     return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values))
@@ -94,6 +99,22 @@ def check_not_empty(df: DataFrame, name: str = "table") -> DataFrame:
             .where(F.col("n") == 0).select(F.lit(f"{name} is empty").alias("reason")))
 
 
+def check_written(spark: SparkSession, path: str, required: str = "id") -> DataFrame:
+    """Reread a written dataset: one row per problem (missing, empty, or lacking ``required``)."""
+    from deskstar.session import path_exists
+
+    problems = []
+    if not path_exists(spark, path):
+        problems.append(f"{path} was not written")
+    else:
+        stored = spark.read.parquet(path)
+        if required not in stored.columns:
+            problems.append(f"{path} lacks column {required}")
+        elif check_not_empty(stored).count():
+            problems.append(f"{path} is empty")
+    return spark.createDataFrame([(p,) for p in problems], "reason string")
+
+
 def check_no_future_dates(df: DataFrame, col: str, as_of, key: str = "ticket_id") -> DataFrame:
     """Rows whose date lies after the UTC date of ``as_of`` (NULL dates pass)."""
     today = F.to_date(F.lit(as_of).cast("timestamp"))

@@ -26,22 +26,22 @@ def _service_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def tickets_by_priority_report(spark: SparkSession, root: str) -> DataFrame:
     """Ticket count per priority as stored."""
-    return metrics.count_by(_service_fact(spark, root), "priority", "priority")
+    return metrics.tickets_by_priority(_service_fact(spark, root))
 
 
 def tickets_by_agent_report(spark: SparkSession, root: str) -> DataFrame:
     """Ticket count per agent; unassigned tickets form the NULL row."""
-    return metrics.count_by(_service_fact(spark, root), "agent", "agent_id")
+    return metrics.tickets_by_agent(_service_fact(spark, root))
 
 
 def ticket_volume_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Tickets created per UTC day, by day."""
-    return metrics.ticket_volume(_service_fact(spark, root), "day")
+    return metrics.ticket_volume_daily(_service_fact(spark, root))
 
 
 def ticket_volume_weekly_report(spark: SparkSession, root: str) -> DataFrame:
     """Tickets created per Monday-started week."""
-    return metrics.ticket_volume(_service_fact(spark, root), "week")
+    return metrics.ticket_volume_weekly(_service_fact(spark, root))
 
 
 def ticket_volume_anomalies_report(spark: SparkSession, root: str) -> DataFrame:

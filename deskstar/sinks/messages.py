@@ -50,3 +50,8 @@ def publish(messages: DataFrame, sink) -> None:
          .save())
     else:
         messages.write.mode("append").parquet(sink)
+
+
+def publish_json(df: DataFrame, sink, month: str, topic: str = "products") -> None:
+    """Publish each row as one month-tagged JSON message (see :func:`product_messages_frame`)."""
+    publish(product_messages_frame(df, month, topic), sink)

@@ -146,3 +146,17 @@ def read_windows(spark: SparkSession, url: str, table: str) -> DataFrame:
                     F.col("WINDOW_END").cast("timestamp").alias("window_end"),
                     F.col("TOTAL_PRODUCTS").cast("long").alias("total_products"),
                     F.col("AVG_PRICE").cast("double").alias("avg_price"))
+
+
+def jdbc_upsert(stream: DataFrame, url: str, table: str, keys: list[str], checkpoint: str,
+                interval: str = "10 seconds", batch_size: int = 100) -> StreamingQuery:
+    """Continuously upsert a stream's rows into a database table keyed by ``keys``.
+
+    Each micro-batch is loaded into a staging table and merged in one database statement, so a
+    replayed batch after a restart rewrites the same rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        jdbc.merge_upsert(batch, url, table, keys, batch_size=batch_size)
+
+    return run_checkpointed(stream, write, checkpoint, interval=interval)

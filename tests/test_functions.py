@@ -140,3 +140,16 @@ def test_dim_date_grains(spark):
                                "created_at timestamp, resolved_at timestamp")
     assert dims.dim_date(df).count() == 2
     assert dims.dim_date(df, grain="timestamp").count() == 3
+
+
+def test_inventory_helpers(spark, tmp_path):
+    df = spark.createDataFrame([(19.0, "CLOSED", 4), (150.0, None, None)], "p double, s string, i int")
+    rows = df.select(*C.business_flags("p", "s", "i")).collect()
+    assert [tuple(r) for r in rows] == [("economy", 1, 1), ("premium", 0, 0)]
+    from deskstar.operators import quality
+    dup = spark.createDataFrame([(1, None), (1, None), (2, "a")], "a int, b string")
+    assert [tuple(r) for r in quality.check_unique_combination(dup, ["a", "b"]).collect()] == [(1, None, 2)]
+    assert quality.check_written(spark, str(tmp_path / "nothing")).count() == 1
+    dup.write.parquet(str(tmp_path / "w"))
+    assert quality.check_written(spark, str(tmp_path / "w"), "a").count() == 0
+    assert quality.check_written(spark, str(tmp_path / "w"), "id").count() == 1
