@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskstar.operators import dimensions as dims
 from deskstar.operators import facts, metrics, staging
-from deskstar.session import DEFAULT_AS_OF
+from deskstar.session import DEFAULT_AS_OF, run_dir
 from deskstar.sources.tables import Tables
 
 
@@ -60,9 +60,12 @@ def stg_products_view(spark: SparkSession, root: str) -> DataFrame:
     return ProductStar(spark, root).stg_products
 
 
-def stg_tickets_view(spark: SparkSession, root: str) -> DataFrame:
-    """Silver tickets of the export (rows failing their types are quarantined, not returned)."""
-    return ProductStar(spark, root).stg_tickets
+def stg_tickets_view(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Silver tickets of the export; rows whose values fail their types are written to the
+    quarantine folder (with the reason) instead of being returned."""
+    good, rejects = staging.stg_tickets_split(Tables(spark, root).ticket_export, DEFAULT_AS_OF)
+    rejects.write.mode("overwrite").parquet(quarantine or run_dir(spark, "ticket_quarantine"))
+    return good
 
 
 def stg_tickets_hashed_view(spark: SparkSession, root: str) -> DataFrame:

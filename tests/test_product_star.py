@@ -44,3 +44,12 @@ def test_category_kpis_ordered(spark, request, which):
 def test_tickets_by_valid_status_ordered(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(ps.tickets_by_valid_status_report(spark, root), root, ps.TICKETS_BY_VALID_STATUS_SQL, ordered=True)
+
+
+def test_quarantine_holds_the_rejected_rows(spark, sf001, tmp_path):
+    good = ps.stg_tickets_view(spark, sf001, quarantine=str(tmp_path / "q"))
+    bad = spark.read.parquet(str(tmp_path / "q"))
+    with_id = spark.read.parquet(f"{sf001}/ticket_export.parquet").where(
+        "nullif(trim(BOTH '  ' FROM ticket_id), '') IS NOT NULL")
+    assert good.count() + bad.count() == with_id.count()
+    assert bad.count() > 0 and bad.where("reject_reason IS NULL").count() == 0

@@ -86,3 +86,15 @@ def test_anomalies_flag_a_spike(spark):
     out = {r["day"].isoformat(): r["is_anomaly"] for r in sd.metrics.ticket_volume_anomalies(df).collect()}
     assert out["2024-01-29"] is True
     assert not any(v for k, v in out.items() if k != "2024-01-29")
+
+
+def test_masking_works_on_a_stream(spark, sf0001):
+    src = spark.read.parquet(f"{sf0001}/service_tickets.parquet")
+    stream = spark.readStream.schema(src.schema).option("pathGlobFilter", "service_tickets.parquet").parquet(sf0001)
+    q = (sd.mask_customer_emails_frame(stream, "pepper").writeStream.format("memory").queryName("masked_stream")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("masked_stream")
+    want = sd.mask_customer_emails_frame(src, "pepper")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.where(F.col("customer_email").contains("@")).count() == 0
