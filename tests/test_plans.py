@@ -46,3 +46,21 @@ def test_month_snapshot_prunes_partitions(spark, sf0001, tmp_path):
     assert df.select("snapshot_month").distinct().collect() == [("2024-02",)]
     assert df.count() == spark.read.parquet(f"{sf0001}/product_snapshots.parquet").where(
         F.col("snapshot_month") == "2024-02").count()
+
+
+@pytest.mark.parametrize("job", [product_star.category_kpis_report, product_star.dim_category_table,
+                                 service_desk.customer_context_report, sampling.weighted_product_sample_report],
+                         ids=lambda j: j.__name__)
+def test_results_ignore_partition_count(spark, sf0001, job):
+    def rows():
+        return sorted(map(repr, job(spark, sf0001).collect()))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = rows()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many

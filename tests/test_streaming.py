@@ -28,7 +28,8 @@ def _write_batches(spark, folder, batches):
         for item in batch:
             rows.append((off, *item))
             off += 1
-        _messages(spark, rows).write.mode("append").parquet(folder)
+        # One file per batch, so one file per trigger replays the batches in their order.
+        _messages(spark, rows).coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_late_rows_and_open_windows(spark, tmp_path):
