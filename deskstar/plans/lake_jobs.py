@@ -150,7 +150,7 @@ def warehouse_export(spark: SparkSession, root: str, url: str | None = None,
     """
     fact = ProductStar(spark, root).fact
     if url is None:
-        url = f"jdbc:derby:{run_dir(spark, 'warehouse')}/db;create=true"
+        url = jdbc.embedded_derby_url(spark, run_dir(spark, "warehouse"))
         jdbc.execute(spark, url, [
             f"CREATE TABLE {table} (ticket_id CLOB, product_id INT, category_id INT, purchase_date DATE, "
             "purchase_month DATE, product_name CLOB, category CLOB, price_usd DOUBLE, "
