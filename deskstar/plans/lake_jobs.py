@@ -38,12 +38,14 @@ def _scratch_database(spark: SparkSession, name: str) -> str:
 def clean_and_store_tickets(raw: DataFrame, as_of, target: str) -> DataFrame:
     """Clean a ticket export (:func:`deskstar.operators.cleaning.clean_tickets`) and write it.
 
-    An empty result fails the job before anything is written (the check reads one row at most).
+    An empty result fails the job before anything is written. Cleaning leaves no row only when the
+    export has no row with a non-empty value, so the gate is a scan that stops at the first such
+    row instead of a second run of the cleaning plan.
     """
-    cleaned = cleaning.clean_tickets(raw, as_of)
-    if quality.check_not_empty(cleaned, "cleaned tickets").count():
+    probe = cleaning.drop_blank_rows(cleaning.blanks_to_null(raw))
+    if quality.check_not_empty(probe, "cleaned tickets").count():
         raise EmptyInputError("no ticket rows remain after cleaning; nothing written")
-    fsink.write_parquet(cleaned, target)
+    fsink.write_parquet(cleaning.clean_tickets(raw, as_of), target)
     return raw.sparkSession.read.parquet(target)
 
 
