@@ -1,7 +1,9 @@
 """Dashboard and business KPIs over the ticket facts, plus summaries and profiles.
 
-Every aggregate here is algebraic or a mergeable sketch, so Spark combines it map-side before
-the shuffle: a hot product, customer or agent costs one partial row per task, not a hot reducer.
+Every aggregate here combines map-side before the shuffle (sums, counts and means; mergeable
+sketches for approximate distincts and quantiles; exact distinct counts, which Spark splits into
+two aggregation phases), so a hot product, customer or agent costs one partial row per task, not
+a hot reducer.
 """
 
 from __future__ import annotations
@@ -30,15 +32,22 @@ def monthly_category_performance(tickets: DataFrame, products: DataFrame) -> Dat
     """Per ticket month and product category: mean hours, mean satisfaction, ticket count.
 
     Tickets left-join the product dimension (one row per product), so unknown products form the
-    NULL category instead of vanishing. Adaptive execution splits the hot-product partition.
+    NULL category instead of vanishing. Because the dimension is unique per product, tickets are
+    first reduced to sums and counts per (month, product), map-side; only that reduced table is
+    joined and rolled up to categories, so a product holding a large share of tickets is one row
+    per month by the time it reaches the join.
     """
+    per_product = tickets.groupBy("snapshot_month", "product_id").agg(
+        F.sum("resolution_time_hrs").alias("_h_sum"), F.count("resolution_time_hrs").alias("_h_n"),
+        F.sum("satisfaction_score").alias("_s_sum"), F.count("satisfaction_score").alias("_s_n"),
+        F.count(F.lit(1)).alias("_n"))
     p = products.select("product_id", "category")
     return (
-        tickets.join(p, "product_id", "left")
+        per_product.join(p, "product_id", "left")
         .groupBy("snapshot_month", "category")
-        .agg(F.avg("resolution_time_hrs").alias("avg_resolution_time"),
-             F.avg("satisfaction_score").alias("avg_satisfaction"),
-             F.count(F.lit(1)).alias("total_tickets"))
+        .agg((F.sum("_h_sum") / F.nullif(F.sum("_h_n"), F.lit(0))).alias("avg_resolution_time"),
+             (F.sum("_s_sum") / F.nullif(F.sum("_s_n"), F.lit(0))).alias("avg_satisfaction"),
+             F.sum("_n").alias("total_tickets"))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskstar.functions.columns import parse_iso_date
 from deskstar.operators import cleaning, dimensions as dims, facts, quality, staging
 from deskstar.plans.product_star import ProductStar
-from deskstar.plans.quality_checks import product_star_checks
+from deskstar.plans.quality_checks import materialized_star, product_star_checks
 from deskstar.schemas import TICKET_EXPORT_SCHEMA
 from deskstar.session import DEFAULT_AS_OF, materialize, run_dir
 from deskstar.sinks import files as fsink
@@ -286,8 +286,8 @@ def nested_elt_job_at(spark: SparkSession, products: DataFrame, users: DataFrame
     stg_t = staging.stg_tickets(stored["bronze_tickets"], as_of)
     for name, df in (("stg_products", stg_p), ("stg_users", stg_u), ("stg_tickets", stg_t)):
         tsink.publish_layer(df, "silver", f"{database}_{name}")
-    star = ProductStar(spark, "", as_of, bronze_products=stored["bronze_products"], stg_products=stg_p,
-                       stg_tickets=stg_t)
+    star = materialized_star(ProductStar(spark, "", as_of, bronze_products=stored["bronze_products"],
+                                         stg_products=stg_p, stg_tickets=stg_t))
     report = quality.quality_report(product_star_checks(star), store=report_store)
     if report_store:
         report.write.mode("overwrite").parquet(f"{report_store}/report")

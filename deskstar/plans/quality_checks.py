@@ -208,6 +208,19 @@ def write_under_contract(df: DataFrame, path: str, schema=LAKE_PRODUCT_SCHEMA,
     writer.parquet(path)
 
 
+def materialized_star(star: ProductStar) -> ProductStar:
+    """The same star with staging, dimensions and fact each computed once and stored.
+
+    Every quality check reads one of these models; without this each check would rebuild them.
+    The bronze table is read as it is.
+    """
+    models = {name: materialize(getattr(star, name))
+              for name in ("stg_products", "stg_tickets", "dim_product", "dim_category")}
+    models["bronze_products"] = star.bronze_products
+    staged = ProductStar(star.spark, star.root, star.as_of, **models)
+    return ProductStar(star.spark, star.root, star.as_of, fact=materialize(staged.fact), **models)
+
+
 def quality_report_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                        store: str | None = None, fail_on_mart: bool = False) -> DataFrame:
     """Run every product-star check, store each one's failing rows and grade them by layer.
@@ -216,12 +229,7 @@ def quality_report_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     :class:`deskstar.operators.quality.QualityError` after the failing rows are stored.
     """
     store = store or run_dir(spark, "quality_report")
-    built = ProductStar(spark, root, as_of)
-    # Every check reads one of these models; compute each once instead of once per check.
-    models = {name: materialize(getattr(built, name))
-              for name in ("stg_products", "stg_tickets", "dim_product", "dim_category")}
-    star = ProductStar(spark, root, as_of, **models)
-    star = ProductStar(spark, root, as_of, fact=materialize(star.fact), **models)
+    star = materialized_star(ProductStar(spark, root, as_of))
     report = quality.quality_report(product_star_checks(star), store=f"{store}/failures")
     report.write.mode("overwrite").parquet(f"{store}/report")
     out = spark.read.parquet(f"{store}/report")
