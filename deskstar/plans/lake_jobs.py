@@ -225,7 +225,7 @@ def warehouse_refresh_at(spark: SparkSession, products: DataFrame, tickets: Data
     stg_t = staging.stg_tickets(spark.table(f"`{database}`.bronze_tickets"), as_of)
     tsink.publish_layer(stg_p, "silver", f"{database}_stg_products")
     # The staging views feed dimensions, fact and several checks: compute them once.
-    stg_p, stg_t = materialize(stg_p), materialize(stg_t)
+    stg_p, stg_t = materialize(stg_p, "stg_products"), materialize(stg_t, "stg_tickets")
     tsink.publish_layer(stg_t, "silver", f"{database}_stg_tickets")
     tsink.publish_layer(dims.dim_product(stg_p, as_of), "gold", "dim_product", database)
     tsink.publish_layer(dims.dim_category(stg_p, as_of), "gold", "dim_category", database)

@@ -214,11 +214,11 @@ def materialized_star(star: ProductStar) -> ProductStar:
     Every quality check reads one of these models; without this each check would rebuild them.
     The bronze table is read as it is.
     """
-    models = {name: materialize(getattr(star, name))
+    models = {name: materialize(getattr(star, name), name)
               for name in ("stg_products", "stg_tickets", "dim_product", "dim_category")}
     models["bronze_products"] = star.bronze_products
     staged = ProductStar(star.spark, star.root, star.as_of, **models)
-    return ProductStar(star.spark, star.root, star.as_of, fact=materialize(staged.fact), **models)
+    return ProductStar(star.spark, star.root, star.as_of, fact=materialize(staged.fact, "fact"), **models)
 
 
 def quality_report_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,

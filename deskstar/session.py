@@ -99,11 +99,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage, keeping the result in the shared scratch folder.
+def materialize(df, name: str = "table"):
+    """Compute ``df`` once and cut its lineage: write it as Parquet to a new folder in the shared
+    scratch folder and read it back.
 
-    A reliable checkpoint survives lost executors (unlike a local checkpoint) and lets several
-    later jobs read the same stored rows instead of recomputing the plan each time.
+    The stored copy survives lost executors (unlike a cache or a local checkpoint), and later
+    jobs reading it get column pruning and filter pushdown instead of recomputing the plan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, f"materialized/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
