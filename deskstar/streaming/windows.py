@@ -112,12 +112,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def price_windows_job(spark: SparkSession, messages: DataFrame, url: str, table: str, checkpoint: str,
                       once: bool = True, create: bool = True, query_name: str = "product_price_windows",
-                      size: str = "1 minute", delay: str = "5 seconds") -> tuple[StreamingQuery, ProgressLog]:
+                      size: str = "1 minute", delay: str = "5 seconds",
+                      state_partitions: int | None = None) -> tuple[StreamingQuery, ProgressLog]:
     """Window the product topic stream and upsert closed windows into ``table``; checkpointed.
 
     Returns the query and a progress log whose rows count the messages the watermark dropped.
     With ``once`` the query drains what is available and stops; otherwise it keeps running with a
-    10-second trigger (offsets and state are checkpointed on every batch).
+    10-second trigger (offsets and state are checkpointed on every batch). ``state_partitions``
+    fixes the number of state partitions when the checkpoint is first created (default: the
+    cluster's default parallelism); a restart keeps the number recorded in the checkpoint.
     """
     if create:
         create_window_table(spark, url, table)
@@ -128,11 +131,19 @@ def price_windows_job(spark: SparkSession, messages: DataFrame, url: str, table:
     query = (stream.writeStream.queryName(query_name).outputMode("append")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(upsert_windows(url, table)))
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    trigger = {"processingTime": "10 seconds"} if not once else {"processingTime": "0 seconds"}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        # The query copies the session settings when it starts.
+        running = query.trigger(**trigger).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     if not once:
-        return query.trigger(processingTime="10 seconds").start(), log
+        return running, log
     # A bounded drain: run back to back until the source is exhausted, including the batch without
     # new data that emits the windows closed by the last watermark advance, then stop.
-    running = query.trigger(processingTime="0 seconds").start()
     running.processAllAvailable()
     running.stop()
     return running, log
