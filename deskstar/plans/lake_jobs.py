@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskstar.functions.columns import parse_iso_date
 from deskstar.operators import cleaning, dimensions as dims, facts, quality, staging
-from deskstar.plans.product_star import ProductStar
+from deskstar.plans.product_star import DIM_PRODUCT_BASIC_SQL, FACT_SALES_SUPPORT_SQL, ProductStar
 from deskstar.plans.quality_checks import materialized_star, product_star_checks
 from deskstar.schemas import TICKET_EXPORT_SCHEMA
 from deskstar.session import DEFAULT_AS_OF, materialize, run_dir
@@ -294,3 +294,54 @@ def nested_elt_job_at(spark: SparkSession, products: DataFrame, users: DataFrame
     counts = metrics.table_counts(**{name: df for name, df in stored.items()})
     stack = "stack(4, " + ", ".join(f"'{n}', `{n}_count`" for n in stored) + ") AS (table_name, n_rows)"
     return counts.select(F.expr(stack))
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of the stored results.
+
+
+#: The 20 export columns.
+_EXPORT_COLS = (
+    "ticket_id, customer_name, customer_email, customer_age, customer_gender, product_purchased, product_id, "
+    "category, price_usd, date_of_purchase, ticket_type, ticket_subject, ticket_description, ticket_status, "
+    "resolution, resolution_time_hrs, customer_satisfaction_rating, channel, order_id, snapshot_month")
+_COLS = [c.strip() for c in _EXPORT_COLS.split(",")]
+_NOT_BLANK = "NOT (" + " AND ".join(f"{c} IS NULL" for c in _COLS) + ")"
+#: Unicode white space, as Python's str.strip removes it.
+_WS = r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+TICKET_LAKE_JOB_SQL = "SELECT ticket_status AS status, count(*) AS total FROM ticket_export GROUP BY ticket_status"
+
+TICKETS_PARTITIONED_BY_STATUS_SQL = f"""
+SELECT * REPLACE (CAST(CASE WHEN regexp_full_match(date_of_purchase, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                            THEN try_strptime(date_of_purchase, '%Y-%m-%d') END AS TIMESTAMP) AS date_of_purchase)
+FROM ticket_export
+"""
+
+TICKET_CSV_ROUND_TRIP_SQL = ("SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _COLS)
+                             + f" FROM ticket_export WHERE {_NOT_BLANK}")
+
+TICKET_CLEANING_JOB_SQL = ("SELECT " + ", ".join(
+    f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') AS {c}" for c in _COLS[:-1])
+    + ", '2024-07' AS snapshot_month FROM (SELECT DISTINCT "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in _COLS) + f" FROM ticket_export) WHERE {_NOT_BLANK}")
+
+SERVICE_STAR_JOB_SQL = """
+SELECT ticket_id, customer_id, agent AS agent_id, product_id, created_at, resolved_at, first_response_time,
+       time_to_resolution, customer_satisfaction_rating, status, priority
+FROM (SELECT DISTINCT * FROM service_tickets)
+"""
+
+BUCKETED_SERVICE_TICKETS_SQL = "SELECT * FROM service_tickets"
+CLUSTERED_TICKET_FACT_SQL = FACT_SALES_SUPPORT_SQL
+WAREHOUSE_EXPORT_SQL = FACT_SALES_SUPPORT_SQL
+CREATE_PRODUCTS_IF_ABSENT_SQL = DIM_PRODUCT_BASIC_SQL
+
+JOIN_PRODUCTS_TICKETS_SQL = f"""
+WITH tickets AS ({TICKET_CLEANING_JOB_SQL})
+SELECT t.ticket_id, CAST(t.product_id AS BIGINT) AS product_id, p.title, p.price, t.category AS category_x,
+       p.category AS category_y, t.snapshot_month AS snapshot_month_x, p.snapshot_month AS snapshot_month_y,
+       t.ticket_status
+FROM tickets t JOIN product_snapshots p
+  ON regexp_full_match(t.product_id, '[+-]?[0-9]+') AND TRY_CAST(t.product_id AS BIGINT) = p.id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskstar.operators import cleaning, facts, quality, staging
 from deskstar.operators import dimensions as dims
 from deskstar.plans import lake_jobs as lj
+from deskstar.plans import product_star as star_plans
 from deskstar.plans.product_star import ProductStar
 from deskstar.sinks import tables as tsink
 from tests.oracle import _rows, duck
@@ -212,3 +213,25 @@ def test_warehouse_refresh_backfill(spark, sf001):
     assert months == {"2024-01"}
     with pytest.raises(quality.QualityError):
         lj.warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, ["2024-01"], fail_on_mart=True)
+
+
+SQL_CASES = [
+    (lj.ticket_lake_job, lj.TICKET_LAKE_JOB_SQL),
+    (lj.tickets_partitioned_by_status, lj.TICKETS_PARTITIONED_BY_STATUS_SQL),
+    (lj.ticket_csv_round_trip, lj.TICKET_CSV_ROUND_TRIP_SQL),
+    (lj.ticket_cleaning_job, lj.TICKET_CLEANING_JOB_SQL),
+    (lj.service_star_job, lj.SERVICE_STAR_JOB_SQL),
+    (lj.bucketed_service_tickets, lj.BUCKETED_SERVICE_TICKETS_SQL),
+    (lj.clustered_ticket_fact, lj.CLUSTERED_TICKET_FACT_SQL),
+    (lj.create_products_if_absent, lj.CREATE_PRODUCTS_IF_ABSENT_SQL),
+    (star_plans.join_products_tickets_report, lj.JOIN_PRODUCTS_TICKETS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_jobs_match_sql(spark, request, which, job, sql):
+    from tests.oracle import assert_same
+
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
