@@ -98,3 +98,30 @@ def test_masking_works_on_a_stream(spark, sf0001):
     want = sd.mask_customer_emails_frame(src, "pepper")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.where(F.col("customer_email").contains("@")).count() == 0
+
+
+def test_customer_context_with_a_hot_customer(spark):
+    import datetime as dt
+    import random
+
+    # Made-up history: customer 1 holds most tickets, with repeated ids and tied times.
+    rnd = random.Random(5)
+    rows = []
+    for i in range(3000):
+        cust = 1 if i % 10 else 2 + i % 7
+        t = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randrange(2000))
+        rows.append((f"T{rnd.randrange(2500):05d}", cust, t))
+    service = spark.createDataFrame(rows, "ticket_id string, customer_id long, created_at timestamp")
+    customers = spark.createDataFrame([(c,) for c in range(1, 12)], "customer_id long")
+    got = {r["customer_id"]: (r["context"], r["n_tickets"], r["last_ticket_ids"])
+           for r in sd.metrics.customer_context(customers, service, n=5).collect()}
+    latest = {}
+    for tid, cust, t in rows:
+        key = (cust, tid)
+        latest[key] = max(latest.get(key, t), t)
+    for c in range(1, 12):
+        hist = sorted(((t, tid) for (cc, tid), t in latest.items() if cc == c), reverse=True)
+        if not hist:
+            assert got[c] == ("new", 0, [])
+        else:
+            assert got[c] == ("returning", len(hist), [tid for _, tid in hist[:5]])

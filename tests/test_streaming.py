@@ -83,3 +83,14 @@ def test_tickets_to_bronze_exactly_once(spark, tmp_path):
     src.write.option("maxRecordsPerFile", 10).parquet(topic)
     out = streams.tickets_to_bronze_at(spark, topic, str(tmp_path / "run"), files_per_batch=1, runs=2)
     assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_union_product_sources_keeps_both_sides(spark, sf0001):
+    out = streams.union_product_sources(spark, sf0001)
+    lake = spark.read.parquet(f"{sf0001}/product_snapshots.parquet").count()
+    counts = {r["source"]: r["count"] for r in out.groupBy("source").count().collect()}
+    assert counts["lake"] == lake and counts["topic"] > 0
+    assert out.columns == ["id", "title", "price", "description", "category", "image", "snapshot_month",
+                           "ingested_at", "source"]
+    topic = out.where("source = 'topic'")
+    assert topic.count() == topic.select("id", "snapshot_month").distinct().count()
