@@ -94,3 +94,13 @@ def test_union_product_sources_keeps_both_sides(spark, sf0001):
                            "ingested_at", "source"]
     topic = out.where("source = 'topic'")
     assert topic.count() == topic.select("id", "snapshot_month").distinct().count()
+
+
+def test_ticket_rows_from_json_messages(spark):
+    from deskstar.streaming.landing import ticket_rows
+
+    rows = [tuple(f"{c}-{i}" for c in TICKET_EXPORT_SCHEMA.fieldNames()) for i in range(3)] + [tuple([None] * 20)]
+    src = spark.createDataFrame(rows, TICKET_EXPORT_SCHEMA)
+    msgs = src.select(F.to_json(F.struct("*")).cast("binary").alias("value"))
+    back = ticket_rows(msgs)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
