@@ -345,3 +345,25 @@ SELECT t.ticket_id, CAST(t.product_id AS BIGINT) AS product_id, p.title, p.price
 FROM tickets t JOIN product_snapshots p
   ON regexp_full_match(t.product_id, '[+-]?[0-9]+') AND TRY_CAST(t.product_id AS BIGINT) = p.id
 """
+
+_SERVICE_REST = [
+    "customer_id", "agent", "agent_team", "agent_role", "product_id", "product_name", "category", "purchase_date",
+    "created_at", "first_interaction_at", "resolved_at", "closed_at", "first_response_time", "time_to_resolution",
+    "customer_satisfaction_rating", "status", "priority", "customer_name", "customer_email", "customer_age", "gender",
+    "cost_of_acquisition", "revenue_generated", "nps_score", "total_interactions", "user_id", "customer_lifetime_value",
+]
+
+FCT_TICKET_METRICS_SQL = f"""
+SELECT ticket_id, customer_id, status,
+       CAST(trunc((epoch_us(closed_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS resolution_time_sec,
+       CASE WHEN total_interactions > 3 THEN 1 ELSE 0 END AS is_complex_issue, customer_lifetime_value
+FROM (
+  SELECT k.*, row_number() OVER (
+           PARTITION BY ticket_id
+           ORDER BY closed_at IS NOT NULL DESC, resolved_at IS NOT NULL DESC,
+                    coalesce(closed_at, resolved_at) DESC NULLS LAST, created_at DESC NULLS LAST,
+                    {", ".join(f"{c} ASC NULLS LAST" for c in _SERVICE_REST)}) AS rn
+  FROM (SELECT s.*, a.customer_lifetime_value
+        FROM service_tickets s JOIN customer_accounts a ON s.customer_id = a.customer_id) k
+) WHERE rn = 1
+"""
