@@ -367,3 +367,17 @@ FROM (
         FROM service_tickets s JOIN customer_accounts a ON s.customer_id = a.customer_id) k
 ) WHERE rn = 1
 """
+
+_MONTH_LIST = ", ".join(f"'{m}'" for m in REFRESH_MONTHS)
+
+#: Export rows cleaned as by the cleaning job, but keeping each row's own (stripped) month.
+CLEANED_TICKETS_OWN_MONTH_SQL = ("SELECT " + ", ".join(
+    f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') AS {c}" for c in _COLS)
+    + " FROM (SELECT DISTINCT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _COLS)
+    + f" FROM ticket_export) WHERE {_NOT_BLANK}")
+
+WAREHOUSE_REFRESH_SQL = (FACT_SALES_SUPPORT_SQL
+    .replace("FROM product_snapshots",
+             f"FROM (SELECT * FROM product_snapshots WHERE snapshot_month IN ({_MONTH_LIST}))")
+    .replace("FROM ticket_export",
+             f"FROM ({CLEANED_TICKETS_OWN_MONTH_SQL}) WHERE snapshot_month IN ({_MONTH_LIST})"))

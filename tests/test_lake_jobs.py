@@ -226,6 +226,7 @@ SQL_CASES = [
     (lj.create_products_if_absent, lj.CREATE_PRODUCTS_IF_ABSENT_SQL),
     (star_plans.join_products_tickets_report, lj.JOIN_PRODUCTS_TICKETS_SQL),
     (lj.fct_ticket_metrics_job, lj.FCT_TICKET_METRICS_SQL),
+    (lj.warehouse_refresh, lj.WAREHOUSE_REFRESH_SQL),
 ]
 
 
