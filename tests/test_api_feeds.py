@@ -20,6 +20,8 @@ CASES = [
     (af.dim_users_table, af.DIM_USERS_SQL),
     (af.cart_value_by_category_report, af.CART_VALUE_BY_CATEGORY_SQL),
     (af.product_review_ticket_rates_report, af.PRODUCT_REVIEW_TICKET_RATES_SQL),
+    (af.decode_product_messages_job, af.DECODE_PRODUCT_MESSAGES_SQL),
+    (af.dominant_snapshot_report, af.DOMINANT_SNAPSHOT_SQL),
 ]
 
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from deskstar.plans import streams
@@ -104,3 +106,15 @@ def test_ticket_rows_from_json_messages(spark):
     msgs = src.select(F.to_json(F.struct("*")).cast("binary").alias("value"))
     back = ticket_rows(msgs)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [(streams.topic_to_lake_job, streams.TOPIC_TO_LAKE_SQL),
+                                     (streams.union_product_sources, streams.UNION_PRODUCT_SOURCES_SQL)],
+                         ids=["topic_to_lake", "union_product_sources"])
+def test_drained_lake_matches_sql(spark, request, which, job, sql):
+    from tests.oracle import assert_same
+
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
