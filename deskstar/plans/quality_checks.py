@@ -336,3 +336,11 @@ SELECT table_name, newest_load,
             ELSE 'pass' END AS status
 FROM loads
 """
+
+CONTRACT_CHECK_SQL = """
+SELECT 'null_violation' AS kind, column_name, n_rows FROM (
+  SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS n_rows FROM product_snapshots
+  UNION ALL
+  SELECT 'snapshot_month', count(*) FILTER (WHERE snapshot_month IS NULL) FROM product_snapshots
+) WHERE n_rows > 0
+"""

@@ -251,3 +251,23 @@ SELECT agent_team, day, opened, closed,
        sum(net) OVER (PARTITION BY agent_team ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open_backlog
 FROM d
 """
+
+TICKET_VOLUME_ANOMALIES_SQL = f"""
+WITH daily AS (
+  SELECT CAST(created_at AS DATE) AS day, count(*) AS total_tickets FROM {SERVICE_FACT_SQL}
+  WHERE created_at IS NOT NULL GROUP BY 1
+), base AS (
+  SELECT day, total_tickets,
+         count(total_tickets) OVER w AS history_days,
+         avg(total_tickets) OVER w AS baseline_mean,
+         stddev_samp(total_tickets) OVER w AS baseline_std
+  FROM daily
+  WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+), z AS (
+  SELECT *, (total_tickets - baseline_mean)
+            / greatest(coalesce(baseline_std, 0.0), sqrt(baseline_mean), 1.0) AS z_score FROM base
+)
+SELECT day, total_tickets, history_days, baseline_mean, baseline_std, z_score,
+       history_days >= 7 AND abs(coalesce(z_score, 0.0)) > 3.0 AS is_anomaly
+FROM z ORDER BY day
+"""

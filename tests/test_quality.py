@@ -25,6 +25,7 @@ CASES = [
     (qc.email_validity_check, qc.EMAIL_VALIDITY_SQL),
     (qc.business_rule_checks, qc.BUSINESS_RULE_CHECKS_SQL),
     (qc.freshness_check, qc.FRESHNESS_SQL),
+    (qc.contract_check, qc.CONTRACT_CHECK_SQL),
 ]
 
 

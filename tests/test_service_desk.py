@@ -26,6 +26,7 @@ CASES = [
 ]
 ORDERED = [
     (sd.ticket_volume_daily_report, sd.TICKET_VOLUME_DAILY_SQL),
+    (sd.ticket_volume_anomalies_report, sd.TICKET_VOLUME_ANOMALIES_SQL),
     (sd.latest_tickets_report, sd.LATEST_TICKETS_SQL),
 ]
 
