@@ -344,3 +344,22 @@ SELECT 'null_violation' AS kind, column_name, n_rows FROM (
   SELECT 'snapshot_month', count(*) FILTER (WHERE snapshot_month IS NULL) FROM product_snapshots
 ) WHERE n_rows > 0
 """
+
+_REPORT_CHECKS = [
+    ("duplicate_ticket_ids", "staging", DUPLICATE_TICKET_IDS_SQL),
+    ("satisfaction_range_check", "staging", SATISFACTION_RANGE_SQL),
+    ("positive_price_check", "staging", POSITIVE_PRICE_SQL),
+    ("ticket_product_relationship", "staging", TICKET_PRODUCT_RELATIONSHIP_SQL),
+    ("duplicate_product_snapshots", "staging", DUPLICATE_PRODUCT_SNAPSHOTS_SQL),
+    ("not_null_checks", "mart", NOT_NULL_CHECKS_SQL),
+    ("accepted_status_check", "mart", ACCEPTED_STATUS_CHECK_SQL),
+    ("orphan_fact_rows", "mart", ORPHAN_FACT_ROWS_SQL),
+    ("future_dates_check", "mart", FUTURE_DATES_SQL),
+    ("satisfaction_mean_check", "mart", SATISFACTION_MEAN_SQL),
+]
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, '{layer}' AS layer, failures, "
+    f"CASE WHEN failures = 0 THEN 'pass' ELSE '{'warn' if layer == 'staging' else 'fail'}' END AS status "
+    f"FROM (SELECT count(*) AS failures FROM ({sql}))"
+    for name, layer, sql in _REPORT_CHECKS)

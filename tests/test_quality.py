@@ -26,6 +26,7 @@ CASES = [
     (qc.business_rule_checks, qc.BUSINESS_RULE_CHECKS_SQL),
     (qc.freshness_check, qc.FRESHNESS_SQL),
     (qc.contract_check, qc.CONTRACT_CHECK_SQL),
+    (qc.quality_report, qc.QUALITY_REPORT_SQL),
 ]
 
 
