@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstar.functions.columns import parse_iso_date
-from deskstar.operators import cleaning, dimensions as dims, facts, quality, staging
+from deskstar.operators import cleaning, dimensions as dims, facts, metrics, quality, staging
 from deskstar.plans.product_star import DIM_PRODUCT_BASIC_SQL, FACT_SALES_SUPPORT_SQL, ProductStar
 from deskstar.plans.quality_checks import materialized_star, product_star_checks
 from deskstar.schemas import TICKET_EXPORT_SCHEMA
@@ -98,7 +98,7 @@ def ticket_lake_job_at(spark: SparkSession, source: str, root: str, fmt: str = "
     landed = spark.read.parquet(f"{root}/raw")
     fsink.write_parquet(typed_ticket_copy(landed), f"{root}/typed")
     typed = spark.read.parquet(f"{root}/typed")
-    summary = typed.groupBy(F.col("ticket_status").alias("status")).agg(F.count(F.lit(1)).alias("total"))
+    summary = metrics.tickets_by_status(typed)
     fsink.write_parquet(summary, f"{root}/status_summary")
     return spark.read.parquet(f"{root}/status_summary")
 

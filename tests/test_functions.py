@@ -153,3 +153,38 @@ def test_inventory_helpers(spark, tmp_path):
     dup.write.parquet(str(tmp_path / "w"))
     assert quality.check_written(spark, str(tmp_path / "w"), "a").count() == 0
     assert quality.check_written(spark, str(tmp_path / "w"), "id").count() == 1
+
+
+def test_cleaning_steps(spark):
+    import pytest as _pytest
+
+    from deskstar.operators import cleaning
+
+    df = spark.createDataFrame([(1, "2024-01-01 10:00:00", 3), (1, "bad", 1), (2, None, 2)],
+                               "k int, ts string, o int")
+    first = cleaning.dedup_keep_first(df, ["k"], [F.col("o").asc()]).collect()
+    assert sorted((r["k"], r["o"]) for r in first) == [(1, 1), (2, 2)]
+    parsed = cleaning.parse_timestamps(df, ["ts", "absent"]).collect()
+    assert [r["ts"] is None for r in parsed] == [False, True, True]
+    stamped = cleaning.stamp_load(df, "2024-03-15 12:00:00", loaded_col="loaded_at").first()
+    assert stamped["snapshot_month"] == "2024-03" and stamped["loaded_at"].month == 3
+    with _pytest.raises(ValueError):
+        cleaning.normalize_columns(spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int"))
+    assert cleaning.normalize_columns(spark.createDataFrame([(1,)], "` Resolution Time (hrs) ` int")).columns == [
+        "resolution_time_(hrs)"]
+
+
+def test_freshness_overrides(spark):
+    from deskstar.operators import quality
+
+    loads = {
+        "recent": spark.createDataFrame([(dt.datetime(2024, 6, 30, 20),)], "t timestamp"),
+        "stale": spark.createDataFrame([(dt.datetime(2024, 6, 29, 0),)], "t timestamp"),
+        "empty": spark.createDataFrame([], "t timestamp"),
+        "skipped": spark.createDataFrame([(dt.datetime(2020, 1, 1),)], "t timestamp"),
+    }
+    out = {r["table_name"]: r for r in quality.check_freshness(
+        spark, loads, "2024-07-01 00:00:00", overrides={"skipped": None, "stale": (100, 200)}).collect()}
+    assert set(out) == {"recent", "stale", "empty"}
+    assert (out["recent"]["status"], out["stale"]["status"], out["empty"]["status"]) == ("pass", "pass", "error")
+    assert out["recent"]["age_hours"] == pytest.approx(4.0)

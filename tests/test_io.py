@@ -62,3 +62,14 @@ def test_contract_guarded_append(spark, tmp_path):
     write_under_contract(ok.where(F.col("id") == 1), lake)
     back = spark.read.parquet(lake)
     assert back.count() == 3 and {r[0] for r in back.select("snapshot_month").distinct().collect()} == {"2024-01", "2024-02"}
+
+
+def test_bounded_topic_parquet_and_cache(spark, sf0001):
+    from deskstar.sources.topics import read_topic_bounded
+
+    topic = read_topic_bounded(spark, f"{sf0001}/product_messages.parquet")
+    assert topic.columns == ["key", "value", "topic", "partition", "offset", "timestamp"]
+    both = fsrc.read_parquet(spark, f"{sf0001}/api_users.parquet", f"{sf0001}/api_users.parquet")
+    cached = fsrc.cache_table(both)
+    assert cached.count() == 2 * spark.read.parquet(f"{sf0001}/api_users.parquet").count()
+    cached.unpersist()
