@@ -118,3 +118,23 @@ def test_drained_lake_matches_sql(spark, request, which, job, sql):
 
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+def test_continuous_jdbc_upsert_replaces_by_key(spark, tmp_path):
+    from deskstar.sinks import jdbc
+    from deskstar.streaming.windows import jdbc_upsert
+
+    url = jdbc.embedded_derby_url(spark, str(tmp_path / "db"))
+    jdbc.execute(spark, url, ["CREATE TABLE KV (k INT NOT NULL PRIMARY KEY, v VARCHAR(32))"])
+    src = str(tmp_path / "src")
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").coalesce(1).write.parquet(src)
+    schema = spark.read.parquet(src).schema
+    for extra in ([], [(2, "c"), (3, "d")]):
+        if extra:
+            spark.createDataFrame(extra, "k int, v string").coalesce(1).write.mode("append").parquet(src)
+        q = jdbc_upsert(spark.readStream.schema(schema).parquet(src), url, "KV", ["k"], str(tmp_path / "cp"),
+                        interval="1 second")
+        q.processAllAvailable()
+        q.stop()
+    rows = sorted((r[0], r[1]) for r in jdbc.read_table(spark, url, "KV").collect())
+    assert rows == [(1, "a"), (2, "c"), (3, "d")]
