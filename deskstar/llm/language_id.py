@@ -15,11 +15,12 @@ SAMPLE_ROWS, WORDS_PER_LANGUAGE, LONGEST_GRAM = 20_000, 20_000, 4
 #: Added to every count, so that a word unknown to one language does not rule it out.
 SMOOTHING = 0.5
 #: Distinct words whose scores one Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 class BackoffModel:
-    """Log frequencies per language of words and of character n-grams."""
+    """Log frequencies per language of words and of character n-grams. Broadcast, one object serves
+    all tasks of a Python worker and remembers the scores of the words it met."""
 
     def __init__(self, counts: list[tuple[str, str, int]], longest: int = LONGEST_GRAM):
         self.languages = sorted({lang for lang, _, _ in counts})
@@ -32,6 +33,8 @@ class BackoffModel:
                 for i in range(len(padded) - size + 1):
                     tables[size][padded[i:i + size]][column[lang]] += n
         self.tables = [self._logs(t) for t in tables]
+        self.row_of: dict[str, int] = {}
+        self.rows = np.zeros((1024, len(self.languages)), dtype=np.float32)
 
     @staticmethod
     def _logs(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -50,9 +53,23 @@ class BackoffModel:
             grams = self.tables[size]
             known = [grams[g] for g in (padded[i:i + size] for i in range(len(padded) - size + 1)) if g in grams]
             if known:
-                return np.mean(known, axis=0)
+                return sum(known) / len(known)
         return np.zeros(len(self.languages), dtype=np.float32)
 
+    def log_odds(self, words: list[str]) -> np.ndarray:
+        """Sum of the words' scores."""
+        if len(self.row_of) > REMEMBERED:
+            self.row_of.clear()
+        for word in set(words):
+            if word in self.row_of:
+                continue
+            row = self.row_of[word] = len(self.row_of)
+            if row == len(self.rows):
+                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+            self.rows[row] = self.score(word)
+        rows = np.fromiter(map(self.row_of.__getitem__, words), dtype=np.int64, count=len(words))
+        return self.rows[rows].sum(axis=0, dtype=np.float64)
+
 
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, words: int = WORDS_PER_LANGUAGE) -> BackoffModel:
     """Fit the model on documents with ``doc_id, text, lang``; rows with a NULL text or language
@@ -80,8 +97,6 @@ def identify_languages(docs: DataFrame, model: BackoffModel) -> DataFrame:
         import regex
 
         model, letters = shared.value, regex.compile(r"\p{L}+").findall
-        row_of: dict[str, int] = {}
-        scores = np.zeros((1024, len(model.languages)), dtype=np.float32)
         for batch in batches:
             languages, sure = [], []
             for value in batch.column("text"):
@@ -90,15 +105,7 @@ def identify_languages(docs: DataFrame, model: BackoffModel) -> DataFrame:
                     languages.append("und")
                     sure.append(0.0)
                     continue
-                if len(row_of) > REMEMBERED:
-                    row_of.clear()
-                for word in set(words) - row_of.keys():
-                    row = row_of[word] = len(row_of)
-                    if row == len(scores):
-                        scores = np.concatenate([scores, np.zeros_like(scores)])
-                    scores[row] = model.score(word)
-                rows = np.fromiter(map(row_of.__getitem__, words), dtype=np.int64, count=len(words))
-                logs = scores[rows].sum(axis=0, dtype=np.float64)
+                logs = model.log_odds(words)
                 best = int(np.argmax(logs))
                 languages.append(model.languages[best])
                 sure.append(float(1 / np.exp(logs - logs[best]).sum()))

@@ -18,8 +18,9 @@ from deskstar.session import materialize
 #: Tokens per training sequence, and the id that closes every document.
 WINDOW, END_ID = 4096, 2
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000
 
+_CLOSING = frozenset(",.;:!?")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -27,24 +28,37 @@ class _WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The tokenizer drops white space and never joins text across it, so a text's ids are those of
-    its words in a row; each distinct word is encoded once.
+    its words in a row; each distinct word is encoded once. It also splits a word before closing
+    punctuation and may ignore case, so most words share the ids of a plainer one. Broadcast, one
+    object serves all tasks of a Python worker.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.ignores_case = '"Lowercase"' in definition
+
+    def plainer(self, word: str) -> tuple[str, str]:
+        """A word with the same ids but for those of the closing punctuation, which comes second."""
+        end = ""
+        if word[-1:] in _CLOSING and word[-2:-1].isascii() and word[-2:-1].isalnum():
+            word, end = word[:-1], word[-1]
+        return (word.lower() if self.ignores_case and word.isascii() and word.isalpha() else word), end
 
     def learn(self, texts: list[list[str]]) -> None:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = list(set().union(*texts) - self.keys())
-        for i in range(0, len(new), 20_000):
-            words = new[i:i + 20_000]
+        new = {word: self.plainer(word) for word in set().union(*texts) if word not in self}
+        plain = [part for part in {part for parts in new.values() for part in parts} if part not in self]
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        for i in range(0, len(plain), 20_000):
+            words = plain[i:i + 20_000]
             for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
                 self[word] = array("I", found.ids).tobytes()
+        for word, (start, end) in new.items():
+            self[word] = self[start] + self[end]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -53,14 +67,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end
     Returns ``doc_id, start, length, doc_tokens, ids``: a piece's first position in its document,
     its number of ids, the document's number of ids and the ids as little-endian unsigned 32-bit
     bytes. A NULL or empty text gives the end id alone; repeated rows give repeated pieces; other
-    columns are not read. ``tokenizer_file`` must describe a tokenizer that drops white space.
+    columns are not read. ``tokenizer_file`` must describe a tokenizer that
+    drops white space and separates letters and digits from punctuation.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast(_WordIds(f.read()))
     end = np.uint32(end_id).tobytes()
 
     def cut(batches):
-        words = _WordIds(definition.value)
+        words = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)

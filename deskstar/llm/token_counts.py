@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct pre-tokens whose counts one Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -28,7 +28,8 @@ def byte_symbols() -> list[str]:
 
 
 class PairMerger:
-    """Counts the symbols that are left of a text when no pair can be merged any more."""
+    """Counts the symbols that are left of a text when no pair can be merged any more. Broadcast,
+    one object serves all tasks of a Python worker, and ``known`` keeps its counts."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
@@ -40,6 +41,17 @@ class PairMerger:
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
         self.none = len(pairs)
+        self.specials = sorted((t["content"] for t in definition.get("added_tokens", [])), key=len, reverse=True)
+        self.known: dict[str, int] = {}
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Count the pre-tokens that are not known yet."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [word for word in set().union(*texts) if word not in self.known]
+        for i in range(0, len(new), 50_000):
+            words = new[i:i + 50_000]
+            self.known.update(zip(words, self.count([w.encode() for w in words]).tolist()))
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """Symbols left of each word. All words are merged together: in every round, each word's
@@ -76,16 +88,14 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
     empty: 0 bytes, 0 tokens. Other columns are not read.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(json.load(f))
+        shared = docs.sparkSession.sparkContext.broadcast(PairMerger(json.load(f)))
 
     def count(batches):
         import regex
 
-        merger = PairMerger(shared.value)
-        special = [regex.escape(t["content"]) for t in shared.value.get("added_tokens", [])]
-        specials = regex.compile("|".join(sorted(special, key=len, reverse=True))) if special else None
+        merger = shared.value
+        specials = regex.compile("|".join(map(regex.escape, merger.specials))) if merger.specials else None
         split = regex.compile(PRE_TOKEN).findall
-        known: dict[str, int] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
@@ -99,13 +109,8 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
                     else:
                         found.append(split(text))
                         n_special.append(0)
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = list(set().union(*found) - known.keys())
-                for i in range(0, len(new), 50_000):
-                    words = new[i:i + 50_000]
-                    known.update(zip(words, merger.count([w.encode() for w in words]).tolist()))
-                tokens = [sum(map(known.__getitem__, words)) + n for words, n in zip(found, n_special)]
+                merger.learn(found)
+                tokens = [sum(map(merger.known.__getitem__, words)) + n for words, n in zip(found, n_special)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(t.encode()) for t in texts], pa.int64()),
                      pa.array(tokens, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
