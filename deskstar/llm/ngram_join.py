@@ -98,7 +98,7 @@ def _subset_links(sets: DataFrame, most: int, similar: tuple[int, int]) -> DataF
 
     def name(batches):
         for batch in batches:
-            names, docs, sides = [], [], []
+            names, docs, sides = [np.array([], dtype=np.int64)], [], []
             for doc, grams in zip(batch.column("doc_id").to_pylist(), batch.column("grams")):
                 mixed = _mixed(np.array(grams.as_py(), dtype=np.int64).view(np.uint64) * np.uint64(7))
                 n = len(mixed)
@@ -106,14 +106,14 @@ def _subset_links(sets: DataFrame, most: int, similar: tuple[int, int]) -> DataF
                     size = needed_overlap(n, m, similar)
                     if size > min(n, m):
                         continue
-                    out = np.array(list(combinations(range(n), n - size)), dtype=np.int64).reshape(-1, n - size)
+                    out = np.array(list(combinations(range(n), n - size)), dtype=np.int64).reshape(comb(n, size), n - size)
                     with np.errstate(over="ignore"):
                         subsets = mixed.sum(dtype=np.uint64) - mixed[out].sum(axis=1, dtype=np.uint64)
                         subsets = _mixed(subsets + np.uint64(min(n, m) * 1000 + max(n, m)))
                     names.append(subsets.view(np.int64))
                     docs += [doc] * len(subsets)
                     sides += [(n > m) - (n < m)] * len(subsets)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names) if names else [], pa.int64()), pa.array(docs, pa.int64()),
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names), pa.int64()), pa.array(docs, pa.int64()),
                                               pa.array(sides, pa.int32())], names=["name", "doc", "side"])
 
     named = sets.where(F.col("n") <= most).select("doc_id", "grams").mapInArrow(name, "name long, doc long, side int")
