@@ -206,8 +206,15 @@ def _pairs_across(lists: DataFrame, most: int, similar: tuple[int, int]) -> Data
     """Candidate pairs of different groups that meet in a list early enough to be similar. Lists are
     first paired by group, so that members of one group never meet."""
     p, q = similar
-    groups = lists.select("gram", "group").distinct()
-    met = (groups.join(groups.select("gram", F.col("group").alias("other")), "gram").where("group < other"))
+    # What a group's members have at best decides whether any of them could be similar.
+    at_best = (F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("pos")).alias("left"))
+    x, y = (lists.groupBy("gram", "group").agg(*at_best).alias(name) for name in "xy")
+    col = F.col
+    met = (x.join(y, (col("x.gram") == col("y.gram")) & (col("x.group") < col("y.group"))
+                  & (q * col("x.most") >= p * col("y.least")) & (q * col("y.most") >= p * col("x.least"))
+                  & (F.greatest("x.most", "y.most") > most)
+                  & ((p + q) * F.least("x.left", "y.left") >= p * (col("x.least") + col("y.least"))))
+           .select("x.gram", "x.group", col("y.group").alias("other")))
     side = lambda name, group: lists.select("gram", F.col("group").alias(group), F.col("doc").alias(name),
                                             F.col("n").alias(f"n_{name}"), (F.col("n") - F.col("pos")).alias(f"left_{name}"))
     total = F.col("n_a") + F.col("n_b")

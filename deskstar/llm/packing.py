@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import heapq
+import json
 import os
-from array import array
+import re
 
 import numpy as np
 import pandas as pd
@@ -20,45 +21,62 @@ WINDOW, END_ID = 4096, 2
 #: Distinct words whose ids one Python worker remembers.
 REMEMBERED_WORDS = 1_500_000
 
-_CLOSING = frozenset(",.;:!?")
+#: A comma or full stop that follows another mark is one token piece with it.
+_JOINED_MARKS = re.compile(r"[,.] (?<=[^\w ][,.] |_[,.] )")
+#: Words that are one token piece each in any normal form.
+_LATIN = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-class _WordIds(dict):
-    """Token ids of white-space separated words, as little-endian 32-bit bytes.
+class _WordIds:
+    """Token ids of texts, as little-endian 32-bit bytes, put together from those of their words.
 
-    The tokenizer drops white space and never joins text across it, so a text's ids are those of
-    its words in a row; each distinct word is encoded once. It also splits a word before closing
-    punctuation and may ignore case, so most words share the ids of a plainer one. Broadcast, one
+    The tokenizer drops white space and never joins text across it, so each distinct word is
+    encoded once. It also splits a word from punctuation and may ignore case. Plain words of
+    letters are encoded together and told apart by the tokens that end a word. Broadcast, one
     object serves all tasks of a Python worker.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.ignores_case = '"Lowercase"' in definition
-
-    def plainer(self, word: str) -> tuple[str, str]:
-        """A word with the same ids but for those of the closing punctuation, which comes second."""
-        end = ""
-        if word[-1:] in _CLOSING and word[-2:-1].isascii() and word[-2:-1].isalnum():
-            word, end = word[:-1], word[-1]
-        return (word.lower() if self.ignores_case and word.isascii() and word.isalpha() else word), end
-
-    def learn(self, texts: list[list[str]]) -> None:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = {word: self.plainer(word) for word in set().union(*texts) if word not in self}
-        plain = [part for part in {part for parts in new.values() for part in parts} if part not in self]
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        if suffix:
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def words(self, text: str | None) -> list[str]:
+        """Words of a text, in the spelling and with the splits that leave the fewest distinct ones."""
+        text = (text or "").replace("\n", " ")
+        if self.ignores_case and "<" not in text and "Σ" not in text:  # special tokens and the two small sigmas
+            text = text.lower()
+        if not _JOINED_MARKS.search(text):
+            text = text.replace(", ", " , ").replace(". ", " . ")
+        return text.split(" ")
+
+    def encode(self, words: list[str]) -> None:
+        together = [w for w in words if _LATIN.fullmatch(w)] if self.ends.any() else []
+        for i in range(0, len(together), 2000):
+            part = together[i:i + 2000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
+            data = ids.tobytes()
+            self.known.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+        alone = [w for w in words if w not in self.known]
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def ids(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts that are given as lists of words."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for i in range(0, len(plain), 20_000):
-            words = plain[i:i + 20_000]
-            for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self[word] = array("I", found.ids).tobytes()
-        for word, (start, end) in new.items():
-            self[word] = self[start] + self[end]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        known = self.known
+        self.encode([word for word in set().union(*texts) if word not in known])
+        return [b"".join([known[word] for word in text]) for text in texts]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -79,11 +97,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                texts = [(t or "").replace("\n", " ").split(" ") for t in part.column("text").to_pylist()]
-                words.learn(texts)
+                texts = [words.words(t) for t in part.column("text").to_pylist()]
                 rows = []
-                for doc, text in zip(part.column("doc_id").to_pylist(), texts):
-                    ids = b"".join(map(words.__getitem__, text)) + end
+                for doc, ids in zip(part.column("doc_id").to_pylist(), words.ids(texts)):
+                    ids += end
                     n = len(ids) // 4
                     rows += [(doc, s, min(window, n - s), n, ids[4 * s:4 * (s + window)]) for s in range(0, n, window)]
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
