@@ -19,7 +19,7 @@ from deskstar.session import materialize
 #: Tokens per training sequence, and the id that closes every document.
 WINDOW, END_ID = 4096, 2
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 
 #: A comma or full stop that follows another mark is one token piece with it.
 _JOINED_MARKS = re.compile(r"[,.] (?<=[^\w ][,.] |_[,.] )")
