@@ -62,18 +62,18 @@ def typed_cast(c: ColumnOrName, type_name: str, strict: bool = False) -> Column:
 def is_integer_text(c: ColumnOrName) -> Column:
     """Optional minus and digits that fit a 32-bit integer."""
     c = _col(c)
-    return c.rlike(r"^-?[0-9]+$") & c.try_cast("int").isNotNull()
+    return c.rlike(r"^-?[0-9]+\z") & c.try_cast("int").isNotNull()
 
 
 def is_decimal_text(c: ColumnOrName) -> Column:
     """A plain decimal number: optional sign, digits, optional fraction."""
-    return _col(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    return _col(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:
     """A strict ``yyyy-MM-dd`` calendar date, else NULL (``2024-02-30`` and ``15/03/2024`` fail)."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_timestamp(c: ColumnOrName, fmt: str | None = None) -> Column:

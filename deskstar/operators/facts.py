@@ -26,9 +26,11 @@ def _ticket_product_category(tickets: DataFrame, dim_prod: DataFrame, dim_cat: D
     run time is broadcast (no shuffle of tickets at all), otherwise the sort-merge join has its
     skewed partitions split. The category dimension holds one row per category.
     """
-    t = tickets.alias("t")
+    t = tickets.where(F.col("product_id").isNotNull()).alias("t")
     p = dim_prod.select("product_id", "product_name", "category", "price_usd", "price_segment").alias("p")
     c = dim_cat.select("category_id", "category_name").alias("c")
+    # NULL keys match nothing; left in, they would all be shuffled to one task.
+    p = p.where(F.col("p.category").isNotNull())
     return t.join(p, F.col("t.product_id") == F.col("p.product_id"), "inner").join(
         c, F.col("p.category") == F.col("c.category_name"), "inner")
 
@@ -80,11 +82,12 @@ def join_products_tickets(products: DataFrame, tickets: DataFrame) -> DataFrame:
     Ticket product ids are text; only an optional sign and digits match. Clashing names take
     ``_x`` (ticket side) and ``_y`` (product side).
     """
-    pid = F.when(F.col("product_id").rlike(r"^[+-]?[0-9]+$"), F.col("product_id").try_cast("long"))
+    pid = F.when(F.col("product_id").rlike(r"^[+-]?[0-9]+\z"), F.col("product_id").try_cast("long"))
     t = tickets.select("ticket_id", pid.alias("product_id"), F.col("category").alias("category_x"),
                        F.col("snapshot_month").alias("snapshot_month_x"), "ticket_status")
     p = products.select(F.col("id"), "title", "price", F.col("category").alias("category_y"),
                         F.col("snapshot_month").alias("snapshot_month_y"))
+    t, p = t.where(F.col("product_id").isNotNull()), p.where(F.col("id").isNotNull())
     return t.join(p, t.product_id == p.id, "inner").select(
         "ticket_id", "product_id", "title", "price", "category_x", "category_y",
         "snapshot_month_x", "snapshot_month_y", "ticket_status")
@@ -127,7 +130,6 @@ def latest_ticket_versions(service: DataFrame) -> DataFrame:
     """
     order = [
         F.col("closed_at").isNotNull().desc(),
-        F.col("resolved_at").isNotNull().desc(),
         F.coalesce("closed_at", "resolved_at").desc_nulls_last(),
         F.col("created_at").desc_nulls_last(),
     ]
@@ -145,7 +147,7 @@ def fct_ticket_metrics(service: DataFrame, customers: DataFrame) -> DataFrame:
     ``resolution_time_sec`` counts whole seconds from creation to close.
     """
     acc = customers.select("customer_id", "customer_lifetime_value")
-    known = service.join(acc, "customer_id", "inner")
+    known = service.where(F.col("customer_id").isNotNull()).join(acc, "customer_id", "inner")
     return latest_ticket_versions(known).select(
         "ticket_id", "customer_id", "status",
         duration("created_at", "closed_at", "second", "whole").alias("resolution_time_sec"),

@@ -350,6 +350,27 @@ def sla_attainment_weekly(fact: DataFrame, sla_hours: float = 48) -> DataFrame:
             .withColumn("attainment", F.col("within_sla") / F.col("resolved_tickets")))
 
 
+def sla_targets_by_priority(service: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per priority in lower case: resolved tickets, those resolved within the priority's target
+    hours, and their share; the last two are NULL without a target.
+
+    Each ticket counts once, by its last resolution. Targets are one row per priority.
+    """
+    priority = F.lower("priority")
+    last = F.struct("resolved_at", "created_at")
+    versions = service.where(F.col("created_at").isNotNull() & F.col("resolved_at").isNotNull()).select(
+        "ticket_id", last.alias("last"), F.struct(priority.isNull().alias("none"), priority.alias("name")).alias("priority"))
+    order = Window.partitionBy("ticket_id").orderBy(F.desc("last"), "priority")
+    once = versions.withColumn("_n", F.row_number().over(order)).where("_n = 1").select("last.*", F.col("priority.name").alias("priority"))
+    limits = targets.groupBy(priority.alias("target_priority")).agg(F.min("target_hours").alias("target_hours"))
+    taken = F.unix_micros("resolved_at") - F.unix_micros("created_at")
+    met = F.count_if(taken <= F.col("target_hours").cast("long") * 3_600_000_000)
+    return (once.join(limits, F.col("priority") == F.col("target_priority"), "left")
+            .groupBy("priority", "target_hours").agg(F.count("*").alias("resolved_tickets"), met.alias("met"))
+            .withColumn("within_target", F.when(F.col("target_hours").isNotNull(), F.col("met"))).drop("met")
+            .withColumn("attained_share", F.col("within_target") / F.col("resolved_tickets")))
+
+
 def agent_backlog_daily(fact: DataFrame) -> DataFrame:
     """Open tickets per agent team at the end of each UTC day on which its backlog changed.
 

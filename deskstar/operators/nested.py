@@ -20,7 +20,10 @@ def iso_text(as_of) -> F.Column:
 
 def _payload(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
-    is_object = F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
+    # The parser stops after the first value: inside an array or another object, what follows it shows.
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.get_json_object(F.concat(F.lit('{"_v":'), text, F.lit(',"_end":1}')), "$._end") == "1"))
+    is_object = F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone, F.lit(False))
     return messages.select("*", text.alias("_text"), is_object.alias("_ok"),
                            F.from_json(text, PRODUCT_PAYLOAD_TEXT_SCHEMA).alias("_p"))
 

@@ -112,8 +112,10 @@ def tickets_partitioned_by_status(spark: SparkSession, root: str) -> DataFrame:
     """The typed ticket copy written partitioned by status (overwriting), read back."""
     typed = typed_ticket_copy(Tables(spark, root).ticket_export)
     path = run_dir(spark, "tickets_by_status")
-    fsink.write_partitioned(typed, path, ["ticket_status"])
-    return read_partitioned_as(spark, path, typed.schema)
+    # A folder name cannot tell an empty status from NULL, so the files keep the status as well.
+    fsink.write_partitioned(typed.withColumn("_status", F.col("ticket_status")), path, ["ticket_status"])
+    stored = spark.read.parquet(path).drop("ticket_status").withColumnRenamed("_status", "ticket_status")
+    return stored.select(*typed.columns)
 
 
 def read_partitioned_as(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -360,7 +362,7 @@ SELECT ticket_id, customer_id, status,
 FROM (
   SELECT k.*, row_number() OVER (
            PARTITION BY ticket_id
-           ORDER BY closed_at IS NOT NULL DESC, resolved_at IS NOT NULL DESC,
+           ORDER BY closed_at IS NOT NULL DESC,
                     coalesce(closed_at, resolved_at) DESC NULLS LAST, created_at DESC NULLS LAST,
                     {", ".join(f"{c} ASC NULLS LAST" for c in _SERVICE_REST)}) AS rn
   FROM (SELECT s.*, a.customer_lifetime_value

@@ -178,10 +178,14 @@ def business_rule_checks(spark: SparkSession, root: str) -> DataFrame:
     return roi.unionByName(slow)
 
 
+#: A date and time with an offset from UTC.
+ISO_WITH_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+
+
 def freshness_check(spark: SparkSession, root: str) -> DataFrame:
     """Age of the newest load of the lake table and of the product topic."""
     t = Tables(spark, root)
-    lake = t.product_snapshots.select(F.try_to_timestamp("ingested_at").alias("loaded"))
+    lake = t.product_snapshots.select(F.when(F.col("ingested_at").rlike(ISO_WITH_OFFSET), F.try_to_timestamp("ingested_at")).alias("loaded"))
     topic = t.product_messages.select(F.col("timestamp").alias("loaded"))
     return quality.check_freshness(spark, {"product_snapshots": lake, "product_messages": topic},
                                    DEFAULT_AS_OF, warn_hours=12, error_hours=24)
@@ -222,10 +226,10 @@ def materialized_star(star: ProductStar) -> ProductStar:
 
 
 def quality_report_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                       store: str | None = None, fail_on_mart: bool = False) -> DataFrame:
+                       store: str | None = None, fail_on_mart: bool = True) -> DataFrame:
     """Run every product-star check, store each one's failing rows and grade them by layer.
 
-    The report is read back from storage. With ``fail_on_mart`` a failing mart check raises
+    The report is read back from storage. Unless ``fail_on_mart`` is off, a failing mart check raises
     :class:`deskstar.operators.quality.QualityError` after the failing rows are stored.
     """
     store = store or run_dir(spark, "quality_report")
@@ -238,7 +242,7 @@ def quality_report_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The graded quality report of the product star, with failing rows stored."""
-    return quality_report_job(spark, root)
+    return quality_report_job(spark, root, fail_on_mart=False)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -132,12 +132,18 @@ def hash_customer_emails_report(spark: SparkSession, root: str) -> DataFrame:
 
 def sla_attainment_weekly_report(spark: SparkSession, root: str) -> DataFrame:
     """Weekly share of resolved tickets per priority resolved within 48 hours."""
-    return metrics.sla_attainment_weekly(_service_fact(spark, root), sla_hours=48)
+    return metrics.sla_attainment_weekly(facts.latest_ticket_versions(_service(spark, root)), sla_hours=48)
 
 
 def agent_backlog_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Open tickets per agent team at the end of each day its backlog changed."""
-    return metrics.agent_backlog_daily(_service_fact(spark, root))
+    return metrics.agent_backlog_daily(facts.latest_ticket_versions(_service(spark, root)))
+
+
+def sla_targets_by_priority_report(spark: SparkSession, root: str) -> DataFrame:
+    """Share of resolved tickets that met the resolution target of their priority."""
+    t = Tables(spark, root)
+    return metrics.sla_targets_by_priority(t.service_tickets, t.sla_targets)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -227,20 +233,42 @@ HASH_CUSTOMER_EMAILS_SQL = """
 SELECT customer_id, customer_name, md5(customer_email) AS customer_email_hash FROM customer_accounts
 """
 
+#: One version per ticket: the last closed one, else the last resolved one.
+LATEST_VERSIONS_SQL = """(
+SELECT * FROM service_tickets
+QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY closed_at IS NOT NULL DESC,
+        coalesce(closed_at, resolved_at) DESC NULLS LAST, created_at DESC NULLS LAST, {rest}) = 1)""".format(
+    rest=", ".join(f"{c} ASC NULLS LAST" for c in (
+        "customer_id", "agent", "agent_team", "agent_role", "product_id", "product_name", "category", "purchase_date",
+        "created_at", "first_interaction_at", "resolved_at", "closed_at", "first_response_time", "time_to_resolution",
+        "customer_satisfaction_rating", "status", "priority")))
+
+SLA_TARGETS_BY_PRIORITY_SQL = """
+WITH t AS (
+  SELECT lower(priority) AS priority, created_at, resolved_at FROM service_tickets
+  WHERE created_at IS NOT NULL AND resolved_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY resolved_at DESC, created_at DESC, lower(priority) ASC NULLS LAST) = 1
+), s AS (SELECT lower(priority) AS priority, min(target_hours) AS target_hours FROM sla_targets GROUP BY 1)
+SELECT t.priority, any_value(target_hours) AS target_hours, count(*) AS resolved_tickets,
+       CASE WHEN any_value(target_hours) IS NOT NULL
+            THEN count(*) FILTER (WHERE epoch_us(resolved_at) - epoch_us(created_at) <= target_hours * 3600000000) END AS within_target,
+       within_target / resolved_tickets AS attained_share
+FROM t LEFT JOIN s ON t.priority = s.priority GROUP BY t.priority
+"""
 SLA_ATTAINMENT_WEEKLY_SQL = f"""
 SELECT CAST(date_trunc('week', CAST(resolved_at AS DATE)) AS DATE) AS week_start, priority,
        count(*) AS resolved_tickets,
        count(*) FILTER (WHERE (epoch_us(resolved_at) - epoch_us(created_at)) / 3600000000.0 <= 48) AS within_sla,
        count(*) FILTER (WHERE (epoch_us(resolved_at) - epoch_us(created_at)) / 3600000000.0 <= 48) / count(*) AS attainment
-FROM {SERVICE_FACT_SQL}
+FROM {LATEST_VERSIONS_SQL}
 WHERE status IN ('Closed', 'Resolved') AND resolved_at IS NOT NULL AND created_at IS NOT NULL
 GROUP BY 1, 2
 """
 AGENT_BACKLOG_DAILY_SQL = f"""
 WITH ev AS (
-  SELECT agent_team, CAST(created_at AS DATE) AS day, 1 AS delta FROM {SERVICE_FACT_SQL} WHERE created_at IS NOT NULL
+  SELECT agent_team, CAST(created_at AS DATE) AS day, 1 AS delta FROM {LATEST_VERSIONS_SQL} WHERE created_at IS NOT NULL
   UNION ALL
-  SELECT agent_team, CAST(closed_at AS DATE), -1 FROM {SERVICE_FACT_SQL}
+  SELECT agent_team, CAST(closed_at AS DATE), -1 FROM {LATEST_VERSIONS_SQL}
   WHERE created_at IS NOT NULL AND closed_at IS NOT NULL
 ), d AS (
   SELECT agent_team, day, sum(delta) AS net, count(*) FILTER (WHERE delta > 0) AS opened,

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from deskstar.operators.nested import window_payload
 from deskstar.sinks import jdbc
 
-WINDOW_KEYS = ["category", "window_start", "window_end"]
+WINDOW_KEYS = ["category_hash", "window_start", "window_end"]
 
 
 def with_event_time(stream: DataFrame, col: str = "ts", delay: str = "5 seconds") -> DataFrame:
@@ -40,9 +40,9 @@ def category_price_windows(messages: DataFrame, size: str = "1 minute", delay: s
 def create_window_table(spark: SparkSession, url: str, table: str) -> None:
     """The keyed sink table of window results (idempotent to call once per database)."""
     jdbc.execute(spark, url, [
-        f"CREATE TABLE {table} (category VARCHAR(512) NOT NULL, window_start TIMESTAMP NOT NULL, "
+        f"CREATE TABLE {table} (category_hash VARCHAR(64) NOT NULL, category CLOB, window_start TIMESTAMP NOT NULL, "
         "window_end TIMESTAMP NOT NULL, total_products BIGINT, avg_price DOUBLE, "
-        "PRIMARY KEY (category, window_start, window_end))"])
+        "PRIMARY KEY (category_hash, window_start, window_end))"])
 
 
 def upsert_windows(url: str, table: str):
@@ -52,8 +52,9 @@ def upsert_windows(url: str, table: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        jdbc.merge_upsert(batch.select("category", "window_start", "window_end", "total_products", "avg_price"),
-                          url, table, WINDOW_KEYS, batch_size=100)
+        keyed = batch.select(F.sha2("category", 256).alias("category_hash"), "category", "window_start", "window_end",
+                             "total_products", "avg_price")
+        jdbc.merge_upsert(keyed, url, table, WINDOW_KEYS, batch_size=100, long_text=("category",))
 
     return write
 

@@ -144,7 +144,7 @@ SELECT ticket_id, customer_id, status,
        CASE WHEN total_interactions > 3 THEN 1 ELSE 0 END AS is_complex_issue, customer_lifetime_value
 FROM (
   SELECT s.*, a.customer_lifetime_value, row_number() OVER (PARTITION BY ticket_id ORDER BY closed_at IS NOT NULL DESC,
-         resolved_at IS NOT NULL DESC, coalesce(closed_at, resolved_at) DESC NULLS LAST,
+         coalesce(closed_at, resolved_at) DESC NULLS LAST,
          created_at DESC NULLS LAST) AS rn
   FROM (SELECT DISTINCT * FROM service_tickets) s JOIN customer_accounts a USING (customer_id)
 ) v
