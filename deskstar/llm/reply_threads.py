@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from deskstar.session import materialize
 
+_BLANK = " \t\r\n"
 _MARKS = r"^(?:\x20?>)+\x20?"
 
 
 def _passage(lines: Column, level: int) -> Column:
     """The lines with exactly ``level`` quote marks, without the marks."""
     marks = lambda line: F.char_length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", ""))
-    return F.trim(F.array_join(F.transform(F.filter(lines, lambda x: marks(x) == level), lambda x: F.regexp_replace(x, _MARKS, "")), "\n"))
+    own = F.filter(lines, lambda x: marks(x) == level)
+    return F.btrim(F.array_join(F.transform(own, lambda x: F.regexp_replace(x, _MARKS, "")), "\n"), F.lit(_BLANK))
 
 
 def _name(*passages: str) -> Column:
@@ -36,7 +38,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     lines = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
     levels = F.array_max(F.transform(lines, lambda x: F.char_length(F.regexp_replace(F.regexp_extract(x, _MARKS, 0), "[^>]", ""))))
     parsed = (messages.where(F.col("message_id").isNotNull())
-              .select("message_id", levels.alias("quote_levels"), F.regexp_replace(_passage(lines, 0), r"(?:^|\n)[^\n]* wrote:$", "").alias("text"),
+              .select("message_id", levels.alias("quote_levels"), F.btrim(F.regexp_replace(_passage(lines, 0), r"(?:^|\n)[^\n]* wrote:$", ""), F.lit(_BLANK)).alias("text"),
                       _passage(lines, 1).alias("quoted"), _passage(lines, 2).alias("quoted_before")))
     parsed = materialize(parsed.withColumns({
         "own": _name("text"), "own_context": _name("text", "quoted"),
