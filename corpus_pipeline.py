@@ -43,7 +43,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Lay the documents out so that every stretch has the sources' target weights."""
-    return source_mixing.in_mixed_order(materialize(source_mixing.mix_sources(docs), "mixed"))
+    return source_mixing.in_mixed_order(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskstar.llm.choose import small
 from deskstar.llm.ranks import rank_within
 from deskstar.session import materialize
 
@@ -185,5 +186,12 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """Documents as packed pieces with their token ids: ``token_pieces`` followed by ``pack``."""
-    return pack(materialize(token_pieces(docs, tokenizer_file, window, end_id), "token_pieces"), window)
+    """Documents as packed pieces with their token ids: ``token_pieces`` followed by ``pack``.
+
+    Pieces are packed without their ids, which join their places afterwards.
+    """
+    numbered = token_pieces(docs, tokenizer_file, window, end_id).withColumn("_piece", F.monotonically_increasing_id())
+    stored = materialize(numbered, "token_pieces")
+    places = materialize(pack(stored.select("_piece", "doc_id", "start", "length"), window)
+                         .select("_piece", "sequence_id", "offset"), "places")
+    return stored.join(small(places), "_piece").drop("_piece")

@@ -9,7 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskstar.llm.choose import small
 from deskstar.llm.ranks import rank_within
+from deskstar.session import materialize
 
 #: Documents per block, and the exponent that turns sources' sizes into weights when none are given:
 #: under 1, small sources come more often than their size says.
@@ -119,10 +121,13 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block: int = BLOCK
     return ranked.withColumn("position", position("source", "_rank")).drop("_rank")
 
 
-def in_mixed_order(mixed: DataFrame) -> DataFrame:
-    """The rows of ``mix_sources`` laid out by ``position``, so that reading them in file order gives
-    the mixture; the column itself is dropped."""
-    parts = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = max(1, mixed.count())
-    part = F.floor(F.col("position") * parts / total).cast("int")
-    return mixed.repartitionById(parts, part).sortWithinPartitions("position").drop("position")
+def in_mixed_order(docs: DataFrame, weights: dict | None = None, block: int = BLOCK) -> DataFrame:
+    """The rows of ``docs`` laid out as ``mix_sources`` places them, so that reading them in file order
+    gives the mixture. Rows that repeat a ``doc_id`` stay together; rows without one come first."""
+    mixed = mix_sources(docs.select("doc_id", "source"), weights, block)
+    places = materialize(mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("_place")), "places")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = places.agg(F.max("_place")).first()[0] or 0
+    part = F.floor(F.coalesce("_place", F.lit(0)) * parts / (last + 1)).cast("int")
+    placed = docs.join(small(places), F.col("doc_id") == F.col("_id"), "left")
+    return placed.repartitionById(parts, part).sortWithinPartitions("_place").drop("_id", "_place")

@@ -63,7 +63,8 @@ def test_mixture_keeps_its_weights(spark):
     for source, weight in weights.items():
         had = np.cumsum([r.source == source for r in mixed[:until_first_runs_out]])[3::4] / 4
         assert np.abs(had - weight * np.arange(1, len(had) + 1)).max() < 1
-    assert source_mixing.in_mixed_order(source_mixing.mix_sources(docs)).count() == 5000
+    laid_out = [r.doc_id for r in source_mixing.in_mixed_order(docs, weights, block=4).collect()]
+    assert laid_out == [r.doc_id for r in mixed]
 
 
 def test_replies_are_linked_through_quotes(spark):
