@@ -73,7 +73,7 @@ def test_contract_check_and_guarded_write(spark, tmp_path):
 
 def test_quality_report_grades_and_stores(spark, sf001, tmp_path):
     store = str(tmp_path / "q")
-    report = {r["check_name"]: r for r in qc.quality_report_job(spark, sf001, store=store).collect()}
+    report = {r["check_name"]: r for r in qc.quality_report_job(spark, sf001, store=store, fail_on_mart=False).collect()}
     assert len(report) == 10
     for name, row in report.items():
         stored = spark.read.parquet(f"{store}/failures/{name}").count()
@@ -82,4 +82,4 @@ def test_quality_report_grades_and_stores(spark, sf001, tmp_path):
         assert row["status"] == expected
     assert report["orphan_fact_rows"]["failures"] == 0
     with pytest.raises(quality.QualityError):
-        qc.quality_report_job(spark, sf001, store=str(tmp_path / "q2"), fail_on_mart=True)
+        qc.quality_report_job(spark, sf001, store=str(tmp_path / "q2"))
