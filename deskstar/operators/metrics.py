@@ -174,11 +174,10 @@ def dominant_snapshot(decoded: DataFrame) -> DataFrame:
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct non-NULL values of ``col``, each with the number of such values.
 
-    The count is a window over the distinct values only (a column's vocabulary), after the
-    distinct has been combined map-side.
+    The number comes from an aggregate of one row, so the values themselves stay spread over tasks.
     """
     vals = df.where(F.col(col).isNotNull()).select(col).distinct()
-    return vals.withColumn("n_distinct", F.count(F.lit(1)).over(Window.partitionBy()))
+    return vals.withColumn("n_distinct", vals.agg(F.count(F.lit(1))).scalar())
 
 
 def ticket_profile(tickets: DataFrame) -> DataFrame:
@@ -306,6 +305,13 @@ def preview(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def newest_rows(df: DataFrame, time: str, n: int) -> DataFrame:
+    """All rows that have one of the ``n`` newest distinct times (NULL is the oldest). They include
+    the ``n`` newest rows, also after exact repeats are removed."""
+    times = df.select(F.col(time).alias("_time")).distinct().orderBy(F.col("_time").desc_nulls_last()).limit(n)
+    return df.join(F.broadcast(times), F.col(time).eqNullSafe(F.col("_time")), "left_semi")
+
+
 def latest_tickets(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most recently created tickets, newest first."""
     cols = fact.select("ticket_id", "created_at", "status", "priority", "agent")

@@ -196,15 +196,12 @@ def bucketed_service_tickets(spark: SparkSession, root: str, table: str | None =
 def fct_ticket_metrics_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Incremental ticket metrics: upsert the latest version of each ticket by ticket id.
 
-    Each load writes a new version folder and becomes current; loading the same rows twice
-    leaves the same table.
+    Each load into ``store`` writes a new version, which becomes current; loading the same rows
+    twice leaves the same table.
     """
     t = Tables(spark, root)
-    batch = facts.fct_ticket_metrics(t.service_tickets, t.customer_accounts)
-    store = store or run_dir(spark, "ticket_metrics")
-    tsink.upsert_by_key(spark, None, batch, "ticket_id", f"{store}/v1")
-    tsink.upsert_by_key(spark, f"{store}/v1", batch, "ticket_id", f"{store}/v2")
-    return spark.read.parquet(f"{store}/v2")
+    batch = materialize(facts.fct_ticket_metrics(t.service_tickets, t.customer_accounts), "ticket_metrics_batch")
+    return tsink.upsert_store(batch, "ticket_id", store or run_dir(spark, "ticket_metrics"))
 
 
 # --- warehouse refresh ----------------------------------------------------------------------------

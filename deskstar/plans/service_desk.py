@@ -101,7 +101,8 @@ def fct_ticket_times_table(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_tickets_report(spark: SparkSession, root: str) -> DataFrame:
     """The ten most recently created tickets."""
-    return metrics.latest_tickets(_service_fact(spark, root), n=10)
+    newest = metrics.newest_rows(_service(spark, root), "created_at", 10)
+    return metrics.latest_tickets(facts.service_silver(newest), n=10)
 
 
 def customer_context_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,9 +3,13 @@ bucketed tables and layer publication."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskstar.session import path_exists
+
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
@@ -45,21 +49,28 @@ def write_bucketed(df: DataFrame, table: str, key: str, n: int = 4) -> None:
 def replace_snapshot(df: DataFrame, table: str, months: list[str], month_col: str = "snapshot_month") -> None:
     """Replace exactly the given months of a month-partitioned table; other months stay.
 
-    Rows outside ``months`` are ignored. The given months are dropped through the catalog (a
-    metadata operation that also removes their files), then the new rows are appended in one
-    pass over the input; a month that reloads empty simply stays absent. Loading the same months
-    twice equals loading once, and a run interrupted between the two steps is repaired by
-    rerunning it. Assumes one writer per table at a time.
+    Rows outside ``months`` are ignored. Months with new rows are overwritten in one write, which
+    replaces their files only once all new ones are complete; then months that reload empty are
+    dropped. A failed write leaves the old months readable, and loading the same months twice
+    equals loading once. Assumes one writer per table at a time.
     """
     spark = df.sparkSession
     rows = df.where(F.col(month_col).isin(*months))
     if not table_exists(spark, table):
         rows.write.format("parquet").partitionBy(month_col).saveAsTable(table)
         return
-    for m in months:
+    filled = {r[0] for r in rows.select(month_col).distinct().collect()}
+    # Inserts into catalog tables take this mode from the session only.
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+    for m in set(months) - filled:
         quoted = m.replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({month_col} = '{quoted}')")
-    rows.select(*spark.table(table).columns).write.insertInto(table)
 
 
 class DuplicateKeyError(ValueError):
@@ -84,6 +95,31 @@ def upsert_by_key(spark: SparkSession, current: str | None, updates: DataFrame,
     return spark.read.parquet(target)
 
 
+def current_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    """Number and folder of the version that readers of a store use; ``(0, None)`` for a new store."""
+    if not path_exists(spark, f"{store}/versions/_SUCCESS"):
+        return 0, None
+    last = spark.read.parquet(f"{store}/versions").orderBy(F.desc("version")).first()
+    return last["version"], f"{store}/{last['folder']}"
+
+
+def upsert_store(updates: DataFrame, key: str, store: str) -> DataFrame:
+    """Upsert into a store that keeps each load as a version, and switch readers to the new one.
+
+    The new version is written to a folder of its own, then an entry in the store's ``versions``
+    table makes it current. A load that fails before that leaves the store as it was and can be
+    run again. ``updates`` is read more than once, so pass a stored table. Assumes one writer per
+    store at a time.
+    """
+    spark = updates.sparkSession
+    number, current = current_version(spark, store)
+    folder = f"data/{number + 1}-{uuid.uuid4().hex[:10]}"
+    merged = upsert_by_key(spark, current, updates, key, f"{store}/{folder}")
+    entry = spark.createDataFrame([(number + 1, folder)], "version long, folder string")
+    entry.coalesce(1).write.mode("append").parquet(f"{store}/versions")
+    return merged
+
+
 def publish_layer(df: DataFrame, layer: str, name: str, database: str | None = None) -> str:
     """Expose a silver model as a temporary view, or store a gold model as a table; return its name."""
     if layer == "silver":

@@ -176,6 +176,36 @@ def test_upsert_replaces_by_key(spark, tmp_path):
     assert sorted(map(tuple, v2.collect())) == [(1, "a"), (2, "c"), (3, "d")]
 
 
+def test_upsert_store_across_loads(spark, tmp_path):
+    store = str(tmp_path / "store")
+    load = lambda rows: tsink.upsert_store(spark.createDataFrame(rows, "k int, v string"), "k", store)
+    load([(1, "a"), (2, "b")])
+    with pytest.raises(tsink.DuplicateKeyError):
+        load([(3, "x"), (3, "y")])
+    for _ in range(2):
+        load([(2, "c"), (3, "d")])
+    number, folder = tsink.current_version(spark, store)
+    assert number == 3
+    assert sorted(map(tuple, spark.read.parquet(folder).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_ticket_metrics_second_load(spark, sf001, tmp_path):
+    first = lj.fct_ticket_metrics_job(spark, sf001, str(tmp_path / "store"))
+    second = lj.fct_ticket_metrics_job(spark, sf001, str(tmp_path / "store"))
+    assert second.count() == first.count() and second.exceptAll(first).isEmpty()
+
+
+def test_failed_replacement_keeps_old_months(spark):
+    table = f"test_failed_{os.getpid()}.t"
+    tsink.ensure_database(spark, table.split(".")[0])
+    rows = spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "id int, snapshot_month string")
+    tsink.replace_snapshot(rows, table, ["2024-01", "2024-02"])
+    broken = rows.withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("made up for the test")).cast("int")).otherwise(7))
+    with pytest.raises(Exception, match="made up for the test"):
+        tsink.replace_snapshot(broken, table, ["2024-01", "2024-02"])
+    assert sorted(map(tuple, spark.table(table).collect())) == [(1, "2024-01"), (2, "2024-02")]
+
+
 def test_replace_snapshot_months(spark):
     db = f"test_snap_{os.getpid()}"
     tsink.ensure_database(spark, db)
