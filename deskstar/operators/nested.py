@@ -64,7 +64,7 @@ def decode_products(messages: DataFrame, as_of) -> DataFrame:
 
 
 def window_payload(messages: DataFrame) -> DataFrame:
-    """Category, price and broker time of each product message, for event-time windows.
+    """Category, price, broker time and offset of each product message, for event-time windows.
 
     Price is a JSON number or numeric text, else NULL; a missing or NULL category is ``unknown``;
     messages that are not JSON objects are skipped.
@@ -73,7 +73,7 @@ def window_payload(messages: DataFrame) -> DataFrame:
     price = F.when(F.col("_p.price").rlike(NUMBER_TEXT), F.trim("_p.price").try_cast("double"))
     return p.where("_ok").select(
         F.coalesce(F.col("_p.category"), F.lit("unknown")).alias("category"),
-        price.alias("price"), F.col("timestamp").alias("ts"))
+        price.alias("price"), F.col("timestamp").alias("ts"), "topic", "partition", "offset")
 
 
 def flatten_json(df: DataFrame, sep: str = ".") -> DataFrame:

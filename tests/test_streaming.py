@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deskstar.plans import streams
 from deskstar.schemas import TICKET_EXPORT_SCHEMA
+from deskstar.streaming import late
 from deskstar.streaming.windows import category_price_windows
 
 BASE = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -138,3 +139,27 @@ def test_continuous_jdbc_upsert_replaces_by_key(spark, tmp_path):
         q.stop()
     rows = sorted((r[0], r[1]) for r in jdbc.read_table(spark, url, "KV").collect())
     assert rows == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_every_late_message_is_stored_once(spark, tmp_path):
+    # Made-up messages: five come too late for minute 0, one of them without a price; minute 1 is still open.
+    toy = {"price": 2.0, "category": "toys"}
+    batches = [[(10, toy), (50, toy)], [(66, "not json")],
+               [(5, toy), (5, toy), (20, {"price": "3"}), (59, toy), (30, {"category": "toys"}), (61, toy)], [(0, toy)]]
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "run")
+    start = 0
+    for batch in batches:
+        _messages(spark, [(start + i, *m) for i, m in enumerate(batch)]).write.mode("append").parquet(topic)
+        start += len(batch)
+        folder = streams.late_messages_at(spark, topic, root)
+    streams.late_messages_at(spark, topic, root)
+    again = spark.read.parquet(topic).where(F.col("offset").between(3, 8))
+    late.land_late_messages(again, 2, folder)
+
+    got = late.read_late_messages(spark, folder)
+    assert sorted((r["offset"], r["category"], r["price"], r["batch_id"]) for r in got.collect()) == [
+        (3, "toys", 2.0, 2), (4, "toys", 2.0, 2), (5, "unknown", 3.0, 2), (6, "toys", 2.0, 2), (9, "toys", 2.0, 3)]
+    assert {(r["window_start"], r["window_end"]) for r in got.collect()} == {(BASE, BASE + dt.timedelta(minutes=1))}
+    counts = late.late_counts(spark, folder).orderBy("batch_id").collect()
+    mark = BASE + dt.timedelta(seconds=61)
+    assert [tuple(r) for r in counts] == [(0, 2, 0, None), (1, 1, 0, BASE + dt.timedelta(seconds=45)), (2, 6, 4, mark), (3, 1, 1, mark)]
