@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -16,64 +19,39 @@ from deskstar.session import materialize
 #: Documents per block, and the exponent that turns sources' sizes into weights when none are given:
 #: under 1, small sources come more often than their size says.
 BLOCK, EVENNESS = 16, 0.5
-#: Slots after which a schedule repeats: weights are kept to one part in this number.
-CYCLE = 10_000
 
 
-def cycle(shares: list[int]) -> list[np.ndarray]:
-    """Slots of each source in a cycle of ``sum(shares)`` slots, by earliest deadline first.
+def block_slots(blocks: list[int], weights: list[float]) -> list[np.ndarray]:
+    """The slots of each source's blocks, by earliest deadline first.
 
-    Block ``i`` of a source with weight ``w`` may run from slot ``floor(i / w)`` and must have run
-    by ``ceil((i + 1) / w)``, so at any slot ``t`` a source has had less than one block more or
-    less than ``w * t``.
+    Block ``i`` of a source with share ``w`` of the weights may run from slot ``floor(i / w)`` and
+    must have run by ``ceil((i + 1) / w)``, so at any slot ``t`` a source has had less than one block
+    more or less than ``w * t``, however long the schedule is: shares are exact fractions. They hold
+    until a source has no block left; from there on the others share its slots in proportion to their
+    weights. No block is left out or repeated.
     """
-    length = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source in range(len(shares))]
-    ready: list[tuple[int, int]] = []
-    for slot in range(length):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * length // shares[source]), source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        if len(slots[source]) < shares[source]:
-            heapq.heappush(waiting, (len(slots[source]) * length // shares[source], source))
-    return [np.array(s, dtype=np.int64) for s in slots]
-
-
-def whole_shares(weights: list[float], length: int) -> list[int]:
-    """Whole numbers of slots, one at least, that add up to ``length`` and are closest to the weights."""
-    spare, total = length - len(weights), sum(weights)
-    exact = [spare * w / total for w in weights]
-    shares = [int(x) for x in exact]
-    for i in sorted(range(len(weights)), key=lambda i: shares[i] - exact[i])[:spare - sum(shares)]:
-        shares[i] += 1
-    return [1 + s for s in shares]
-
-
-def block_slots(blocks: dict, weights: dict) -> dict:
-    """When each source's blocks come: per source a list of ``(first block, first slot, cycle
-    length, slots in the cycle)``.
-
-    The weights hold until a source has no block left; from there on the others share its slots in
-    proportion to their weights. No block is left out or repeated.
-    """
-    left, done, start = dict(blocks), dict.fromkeys(blocks, 0), 0
-    plan: dict = {source: [] for source in blocks}
-    while left:
-        sources = list(left)
-        length = max(CYCLE, 20 * len(sources))
-        slots = dict(zip(sources, cycle(whole_shares([weights[s] for s in sources], length))))
-        end = min(left[s] // len(x) * length + int(x[left[s] % len(x)]) for s, x in slots.items())
-        for source, x in slots.items():
-            plan[source].append((done[source], start, length, x))
-            taken = end // length * len(x) + int(np.searchsorted(x, end % length))
-            done[source] += taken
-            left[source] -= taken
-        left = {s: n for s, n in left.items() if n}
-        start += end
-    return plan
+    exact = [Fraction(str(float(w))) for w in weights]
+    scale = math.lcm(*[w.denominator for w in exact])
+    parts = [int(w * scale) for w in exact]
+    left, order = {s: n for s, n in enumerate(blocks) if n}, array("i")
+    while len(left) > 1:
+        total, had, slot = sum(parts[s] for s in left), dict.fromkeys(left, 0), 0
+        waiting, ready = [(0, s) for s in left], []
+        while True:
+            while waiting and waiting[0][0] <= slot:
+                _, source = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(had[source] + 1) * total // parts[source]), source))
+            _, source = heapq.heappop(ready)
+            order.append(source)
+            had[source] += 1
+            slot += 1
+            if had[source] == left[source]:
+                break
+            heapq.heappush(waiting, (had[source] * total // parts[source], source))
+        left = {s: n - had[s] for s, n in left.items() if n > had[s]}
+    for source, n in left.items():
+        order.extend(array("i", [source]) * n)
+    return np.split(np.argsort(np.array(order, dtype=np.int32), kind="stable"), np.cumsum(blocks)[:-1])
 
 
 def mix_sources(docs: DataFrame, weights: dict | None = None, block: int = BLOCK) -> DataFrame:
@@ -84,28 +62,19 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block: int = BLOCK
     source is cut into blocks of ``block`` documents by ``doc_id``. ``weights`` maps every source
     (None for rows without one) to a positive number; by default a source weighs its number of
     rows to the power ``EVENNESS``. No row is dropped or repeated, repeated rows included. The
-    driver holds one count per source.
+    driver gets one count per source and holds one slot number per block.
     """
     ranked = rank_within(docs, "source", [F.col("doc_id")], "_rank")
     rows = {r[0]: r[1] for r in docs.groupBy("source").count().collect()}
     weights = weights or {source: n ** EVENNESS for source, n in rows.items()}
     order = sorted(rows, key=lambda s: (s is None, s))
-    plan = block_slots({s: -(-rows[s] // block) for s in order}, weights)
-
-    def slot_of(source, number: np.ndarray) -> np.ndarray:
-        phases = plan[source]
-        phase = np.searchsorted([p[0] for p in phases], number, side="right") - 1
-        slot = np.empty(len(number), dtype=np.int64)
-        for i in np.unique(phase):
-            first, start, length, slots = phases[i]
-            turn, k = np.divmod(number[phase == i] - first, len(slots))
-            slot[phase == i] = start + turn * length + slots[k]
-        return slot
+    slots = dict(zip(order, block_slots([-(-rows[s] // block) for s in order], [weights[s] for s in order])))
 
     # A source's last block may be short; what comes after it moves up.
-    short = sorted((int(slot_of(s, np.array([(n - 1) // block]))[0]), -n % block) for s, n in rows.items())
+    short = sorted((int(slots[s][-1]), -n % block) for s, n in rows.items())
     short_slots = np.array([s for s, _ in short], dtype=np.int64)
     missing = np.concatenate([[0], np.cumsum([m for _, m in short])]).astype(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     @F.pandas_udf("long")
     def position(source: pd.Series, rank: pd.Series) -> pd.Series:
@@ -114,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block: int = BLOCK
         for code, name in enumerate(names):
             here = codes == code
             number, within = np.divmod(rank.to_numpy()[here], block)
-            slot = slot_of(None if pd.isna(name) else name, number)
+            slot = shared.value[None if pd.isna(name) else name][number]
             out[here] = slot * block + within - missing[np.searchsorted(short_slots, slot)]
         return pd.Series(out)
 

@@ -67,6 +67,14 @@ def test_mixture_keeps_its_weights(spark):
     assert laid_out == [r.doc_id for r in mixed]
 
 
+def test_long_mixtures_keep_uneven_weights(spark):
+    docs = spark.range(140_000).select(F.col("id").alias("doc_id"), (F.col("id") % 7).cast("string").alias("source"))
+    mixed = source_mixing.mix_sources(docs, dict.fromkeys("0123456", 1.0), block=1).orderBy("position").toPandas()
+    for source in "0123456":
+        had = np.cumsum(mixed["source"] == source)
+        assert np.abs(had - np.arange(1, len(had) + 1) / 7).max() < 1
+
+
 def test_replies_are_linked_through_quotes(spark):
     # Made-up mail: two threads, one with a common first line, and a quote of nothing known.
     rows = [(1, "Is the shop open?"), (2, "Yes.\n\nAnn wrote:\n> Is the  SHOP open?"), (3, "Thanks\n\nBo wrote:\n> Yes.\n> > Is the shop open?"),
