@@ -21,12 +21,14 @@ from deskstar.session import materialize
 WINDOW, END_ID = 4096, 2
 #: Distinct words whose ids one Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
+#: Pieces that are packed together where sequences follow an order of the documents.
+STRETCH = 4096
 
 #: A comma or full stop that follows another mark is one token piece with it.
 _JOINED_MARKS = re.compile(r"[,.] (?<=[^\w ][,.] |_[,.] )")
 #: Words that are one token piece each in any normal form.
 _LATIN = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, position long"
 
 
 class _WordIds:
@@ -85,8 +87,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end
 
     Returns ``doc_id, start, length, doc_tokens, ids``: a piece's first position in its document,
     its number of ids, the document's number of ids and the ids as little-endian unsigned 32-bit
-    bytes. A NULL or empty text gives the end id alone; repeated rows give repeated pieces; other
-    columns are not read. ``tokenizer_file`` must describe a tokenizer that
+    bytes, and ``position`` if ``docs`` has it. A NULL or empty text gives the end id alone; repeated
+    rows give repeated pieces; other columns are not read. ``tokenizer_file`` must describe a tokenizer that
     drops white space and separates letters and digits from punctuation.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -100,15 +102,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end
                 part = batch.slice(at, 512)
                 texts = [words.words(t) for t in part.column("text").to_pylist()]
                 rows = []
-                for doc, ids in zip(part.column("doc_id").to_pylist(), words.ids(texts)):
+                for doc, place, ids in zip(part.column("doc_id").to_pylist(), part.column("position").to_pylist(), words.ids(texts)):
                     ids += end
                     n = len(ids) // 4
-                    rows += [(doc, s, min(window, n - s), n, ids[4 * s:4 * (s + window)]) for s in range(0, n, window)]
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                    rows += [(doc, s, min(window, n - s), n, ids[4 * s:4 * (s + window)], place) for s in range(0, n, window)]
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 names=["doc_id", "start", "length", "doc_tokens", "ids"])
+                                                 names=["doc_id", "start", "length", "doc_tokens", "ids", "position"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    position = F.col("position") if "position" in docs.columns else F.lit(None)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text", position.cast("long").alias("position")).mapInArrow(cut, _PIECES)
+    return pieces if "position" in docs.columns else pieces.drop("position")
 
 
 def place_lengths(histogram: dict[int, int], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
@@ -153,6 +157,13 @@ def place_lengths(histogram: dict[int, int], window: int = WINDOW) -> list[tuple
     return placed
 
 
+def _places(placed: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces by their number in the order of ``place_lengths``."""
+    row = placed[np.searchsorted(placed[:, 0], piece, side="right") - 1]
+    pack_no, slot = np.divmod(piece - row[:, 0], row[:, 2])
+    return row[:, 3] + pack_no, row[:, 4] + slot * row[:, 1]
+
+
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Assign every piece a training sequence: adds ``sequence_id`` and ``offset`` (its first
     position there; pieces lie without gaps from 0).
@@ -175,23 +186,53 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         placed, first = shared.value
-        piece = first[length.to_numpy()] + rank.to_numpy()
-        row = placed[np.searchsorted(placed[:, 0], piece, side="right") - 1]
-        pack_no, slot = np.divmod(piece - row[:, 0], row[:, 2])
-        return pd.DataFrame({"sequence_id": row[:, 3] + pack_no, "offset": row[:, 4] + slot * row[:, 1]})
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), _places(placed, first[length.to_numpy()] + rank.to_numpy()))))
 
     return (ranked.withColumn("_place", place("length", "_rank"))
             .withColumns({"sequence_id": F.col("_place.sequence_id"), "offset": F.col("_place.offset")})
             .drop("_shortness", "_rank", "_place"))
 
 
+def pack_in_order(pieces: DataFrame, window: int = WINDOW, stretch: int = STRETCH) -> DataFrame:
+    """Like ``pack``, with sequences that follow the pieces' ``position``.
+
+    Every ``stretch`` pieces in that order are packed by themselves, so any run of sequences holds
+    the documents of the same part of the order, in its mixture. Each stretch leaves one or a few
+    sequences partly filled. ``pieces`` needs ``_piece, position, start, length``, with ``_piece``
+    unique. Returns ``_piece, sequence_id, offset``.
+    """
+    ranked = rank_within(pieces.select("_piece", "position", "start", "length", F.lit(0).alias("_all")), "_all",
+                         [F.col("position"), F.col("start"), F.col("_piece")], "_rank")
+
+    def place(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_rank").sort_values("length", ascending=False, kind="stable")
+        lengths, counts = np.unique(rows["length"], return_counts=True)
+        placed = np.array(place_lengths(dict(zip(lengths.tolist(), counts.tolist())), window), dtype=np.int64)
+        sequence, offset = _places(placed, np.arange(len(rows)))
+        # Sequences are numbered in the order of their first pieces.
+        opens = offset == 0
+        number = np.empty(opens.sum(), dtype=np.int64)
+        number[sequence[opens][np.argsort(rows["_rank"].to_numpy()[opens])]] = np.arange(len(number))
+        return pd.DataFrame({"_piece": rows["_piece"], "_stretch": rows["_stretch"], "_number": number[sequence], "offset": offset})
+
+    stretches = ranked.select("_piece", "length", "_rank", F.floor(F.col("_rank") / stretch).alias("_stretch")).groupBy("_stretch")
+    placed = materialize(stretches.applyInPandas(place, "_piece long, _stretch long, _number long, offset long"), "stretches")
+    sizes = sorted(tuple(r) for r in placed.groupBy("_stretch").agg(F.max("_number") + 1).collect())
+    firsts = np.cumsum([0, *[n for _, n in sizes]]).tolist()
+    starts = pieces.sparkSession.createDataFrame([(s, first) for (s, _), first in zip(sizes, firsts)], "_stretch long, _first long")
+    return placed.join(F.broadcast(starts), "_stretch").select("_piece", (F.col("_first") + F.col("_number")).alias("sequence_id"), "offset")
+
+
 def packed_sequences(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """Documents as packed pieces with their token ids: ``token_pieces`` followed by ``pack``.
+    """Documents as packed pieces with their token ids: ``token_pieces`` followed by ``pack``, or by
+    ``pack_in_order`` if ``docs`` has a ``position``.
 
     Pieces are packed without their ids, which join their places afterwards.
     """
     numbered = token_pieces(docs, tokenizer_file, window, end_id).withColumn("_piece", F.monotonically_increasing_id())
     stored = materialize(numbered, "token_pieces")
-    places = materialize(pack(stored.select("_piece", "doc_id", "start", "length"), window)
-                         .select("_piece", "sequence_id", "offset"), "places")
-    return stored.join(small(places), "_piece").drop("_piece")
+    if "position" in docs.columns:
+        packed = pack_in_order(stored, window)
+    else:
+        packed = pack(stored.select("_piece", "doc_id", "start", "length"), window).select("_piece", "sequence_id", "offset")
+    return stored.drop("position").join(small(materialize(packed, "places")), "_piece").drop("_piece")

@@ -92,11 +92,11 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block: int = BLOCK
 
 def in_mixed_order(docs: DataFrame, weights: dict | None = None, block: int = BLOCK) -> DataFrame:
     """The rows of ``docs`` laid out as ``mix_sources`` places them, so that reading them in file order
-    gives the mixture. Rows that repeat a ``doc_id`` stay together; rows without one come first."""
+    gives the mixture, with their ``position``. Rows that repeat a ``doc_id`` stay together; rows without one come first."""
     mixed = mix_sources(docs.select("doc_id", "source"), weights, block)
-    places = materialize(mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("_place")), "places")
+    places = materialize(mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("position")), "places")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = places.agg(F.max("_place")).first()[0] or 0
-    part = F.floor(F.coalesce("_place", F.lit(0)) * parts / (last + 1)).cast("int")
+    last = places.agg(F.max("position")).first()[0] or 0
+    part = F.floor(F.coalesce("position", F.lit(0)) * parts / (last + 1)).cast("int")
     placed = docs.join(small(places), F.col("doc_id") == F.col("_id"), "left")
-    return placed.repartitionById(parts, part).sortWithinPartitions("_place").drop("_id", "_place")
+    return placed.repartitionById(parts, part).sortWithinPartitions("position").drop("_id")
