@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled documents that the model is fitted on (about as many, chosen by a hash of the id), the
-#: most frequent words kept per language, and the longest character n-gram.
+#: Labelled documents per language that the model is fitted on (about as many, chosen by a hash of the
+#: id; all of a language with fewer), the most frequent words kept per language, and the longest character n-gram.
 SAMPLE_ROWS, WORDS_PER_LANGUAGE, LONGEST_GRAM = 20_000, 20_000, 4
 #: Added to every count, so that a word unknown to one language does not rule it out.
 SMOOTHING = 0.5
@@ -73,10 +73,12 @@ class BackoffModel:
 
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, words: int = WORDS_PER_LANGUAGE) -> BackoffModel:
     """Fit the model on documents with ``doc_id, text, lang``; rows with a NULL text or language
-    teach nothing. Only the kept words and their counts reach the driver."""
+    teach nothing. A language with at most ``sample_rows`` documents is used whole, however large the
+    table is. Only the kept words and their counts reach the driver."""
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    share = min(1.0, sample_rows / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    share = F.least(F.lit(1.0), sample_rows / F.count("*")) * (1 << 40)
+    shares = usable.groupBy("lang").agg(share.alias("share"))
+    sample = usable.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share"))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
     counts = sample.select("lang", word).groupBy("lang", "word").count()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
