@@ -9,18 +9,47 @@ from deskstar.session import materialize
 
 _BLANK = " \t\r\n"
 _MARKS = r"^(?:\x20?>)+\x20?"
+#: Lines that follow each other with the same quote marks, or with none.
+_PASSAGES = r"(?md)^((?:\x20?>)*+)[^\n]*+(?:\n\1(?!\x20?>)[^\n]*+)*+"
+#: The line that introduces a quote.
+_INTRODUCTION = r"(?:^|\n)[^\n]* wrote:\s*$"
 
 
-def _passage(lines: Column, level: int) -> Column:
-    """The lines with exactly ``level`` quote marks, without the marks."""
-    marks = lambda line: F.char_length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", ""))
-    own = F.filter(lines, lambda x: marks(x) == level)
-    return F.btrim(F.array_join(F.transform(own, lambda x: F.regexp_replace(x, _MARKS, "")), "\n"), F.lit(_BLANK))
+def _marks(line: Column) -> Column:
+    """The number of quote marks that a line begins with."""
+    return F.char_length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", ""))
 
 
-def _name(*passages: str) -> Column:
-    """A hash of passages that ignores case and white space."""
-    return F.sha2(F.concat_ws("\n", *[F.trim(F.regexp_replace(F.lower(p), r"[\s\x{00A0}]+", " ")) for p in passages]), 256)
+def _plain(text: Column) -> Column:
+    """A text without differences of case and white space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[\s\x{00A0}]+", " "))
+
+
+def _passages(text: Column) -> Column:
+    """The passages of a message in their order: ``level`` (quote marks) and ``parts``, the plain
+    text of the whole passage followed by that of each paragraph."""
+    def passage(found: Column) -> Column:
+        bare = F.regexp_replace(F.regexp_replace(found, r"(?md)^(?:\x20?>)++\x20?", ""), _INTRODUCTION, "")
+        paragraphs = F.split(bare, r"\n[\s\x{00A0}]*\n")
+        return F.struct(_marks(found).alias("level"), F.transform(F.concat(F.array(bare), paragraphs), _plain).alias("parts"))
+    return F.filter(F.transform(F.regexp_extract_all(text, F.lit(_PASSAGES), F.lit(0)), passage), lambda p: p["parts"][0] != "")
+
+
+def _names(passages: Column) -> Column:
+    """What each passage can be recognised by, as ``level, length, name``: its text, each of its
+    paragraphs, and its text with what it quotes itself."""
+    def named(p: Column, i: Column) -> Column:
+        below = F.get(passages, i + 1)
+        both = F.when(below["level"] == p["level"] + 1, F.concat(p["parts"][0], F.lit("\n"), below["parts"][0]))
+        texts = F.array_distinct(F.filter(F.concat(p["parts"], F.array(both)), lambda t: t != ""))
+        return F.transform(texts, lambda t: F.struct(p["level"].alias("level"), F.char_length(t).alias("length"), F.unhex(F.md5(t)).alias("name")))
+    return F.array_distinct(F.flatten(F.transform(passages, named)))
+
+
+def _first_before(names: DataFrame) -> DataFrame:
+    """Add ``found`` to the rows of quotes: the first message that has their name as its own, if it is earlier."""
+    first = names.where("own").groupBy("name").agg(F.min("message_id").alias("found"))
+    return names.where("not own").join(first, "name").where("found < message_id")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -29,39 +58,35 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Returns ``conversation_id, position, message_id, parent_id, text, quote_levels``: the text
     without quotes and without the line that introduces them, the message it answers, the first
-    message of the conversation and the number of replies from there. A quote names its message by
-    the quoted text and by what that message quoted itself, or else by the quoted text alone; if
-    several messages have that name, the first is meant. Messages that quote nothing, or nothing
-    known or earlier, begin a conversation, NULL and empty texts among them. Repeated rows give
-    repeated rows; rows with a NULL id are left out, as nothing could refer to them.
+    message of the conversation and the number of replies from there. Every quoted passage, and
+    every paragraph of it, names the first message that has it as its own text or paragraph.
+    The passages with the fewest quote marks that name a message decide, the longest of them first,
+    as it says most; a passage counts together with what it quoted itself if both are known.
+    Messages that quote nothing, or nothing known or earlier, begin a conversation, NULL and empty
+    texts among them. Repeated rows give repeated rows; rows with a NULL id are left out, as nothing
+    could refer to them.
     """
     lines = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
-    levels = F.array_max(F.transform(lines, lambda x: F.char_length(F.regexp_replace(F.regexp_extract(x, _MARKS, 0), "[^>]", ""))))
-    parsed = (messages.where(F.col("message_id").isNotNull())
-              .select("message_id", levels.alias("quote_levels"), F.btrim(F.regexp_replace(_passage(lines, 0), r"(?:^|\n)[^\n]* wrote:$", ""), F.lit(_BLANK)).alias("text"),
-                      _passage(lines, 1).alias("quoted"), _passage(lines, 2).alias("quoted_before")))
-    parsed = materialize(parsed.withColumns({
-        "own": _name("text"), "own_context": _name("text", "quoted"),
-        "answers": F.when(F.col("quoted") != "", _name("quoted")),
-        "answers_context": F.when(F.col("quoted") != "", _name("quoted", "quoted_before"))}).drop("quoted", "quoted_before"), "messages")
-
-    first = lambda name: parsed.where("text != ''").groupBy(F.col(name).alias("name")).agg(F.min("message_id").alias(f"by_{name}"))
-    asked = parsed.select("message_id", "answers", "answers_context").where("answers is not null")
-    found = (asked.join(first("own_context"), F.col("answers_context") == F.col("name"), "left").drop("name")
-             .join(first("own"), F.col("answers") == F.col("name"), "left").drop("name"))
-    earlier = lambda name: F.when(F.col(name) < F.col("message_id"), F.col(name))
-    parents = materialize(found.groupBy("message_id").agg(F.min(F.coalesce(earlier("by_own_context"), earlier("by_own"))).alias("parent_id"))
-                          .where("parent_id is not null"), "parents")
-
-    # Every message looks up twice as far in each round, until all have reached a first message.
-    reached = parents.select("message_id", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("steps"))
-    while True:
+    own = F.array_join(F.filter(lines, lambda x: _marks(x) == 0), "\n")
+    parsed = materialize(messages.where(F.col("message_id").isNotNull()).select(
+        "message_id", F.array_max(F.transform(lines, _marks)).alias("quote_levels"),
+        F.btrim(F.regexp_replace(F.btrim(own, F.lit(_BLANK)), r"(?:^|\n)[^\n]* wrote:$", ""), F.lit(_BLANK)).alias("text"),
+        _passages(F.col("text")).alias("passages")).withColumn("names", _names(F.col("passages"))).drop("passages"), "messages")
+
+    names = parsed.select("message_id", F.explode("names").alias("n")).select(
+        "message_id", (F.col("n.level") == 0).alias("own"), "n.level", "n.length", "n.name")
+    best = F.min(F.struct("level", (-F.col("length")).alias("length"), (-F.col("found")).alias("found")))
+    parents = materialize(_first_before(names).where("found is not null").groupBy("message_id").agg(best.alias("best"))
+                          .select("message_id", (-F.col("best.found")).alias("parent_id")), "parents")
+
+    # Every message looks up twice as far in each round, until it has reached a first message.
+    reached = parents.select("message_id", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("steps"), F.lit(True).alias("moved"))
+    while not reached.where("moved").isEmpty():
         above = reached.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"))
-        reached = materialize(reached.join(above, "up", "left").select(
+        further = reached.where("moved").join(above, "up", "left").select(
             "message_id", F.coalesce("next", "up").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            F.col("next").isNotNull().alias("moved")), "reached")
-        if reached.where("moved").isEmpty():
-            break
+            F.col("next").isNotNull().alias("moved"))
+        reached = materialize(further.unionByName(reached.where("not moved")), "reached")
     places = reached.select("message_id", "up", "steps").join(parents, "message_id")
     return (parsed.select("message_id", "text", "quote_levels").join(places, "message_id", "left")
             .select(F.coalesce("up", "message_id").alias("conversation_id"), F.coalesce("steps", F.lit(0)).alias("position"),

@@ -84,3 +84,15 @@ def test_replies_are_linked_through_quotes(spark):
     assert got[2] == (1, 1, 1, "Yes.", 1) and got[3] == (1, 2, 2, "Thanks", 2)
     assert got[4][:3] == (4, 0, None) and got[5][2] == 4 and got[6][:3] == (6, 0, None) and got[7][3] == ""
     assert len(got) == len(rows)
+
+
+def parents_of(spark, rows):
+    return {r.message_id: r.parent_id for r in link_replies(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+
+
+def test_each_quoted_passage_finds_its_message(spark):
+    # Made-up mail: one paragraph of several, answers between quotes, two quoted messages, and only deeper quotes known.
+    rows = [(1, "The lamp is broken.\n\nIt was blue.\n\nBye"), (2, "Which one?\n> It was blue."), (3, "A second matter"),
+            (4, "> The lamp is broken.\nSorry!\n\n> Bye\nBye"), (5, "Both\n> It was blue.\n\n> A second matter"),
+            (6, "Late\n> lost\n> > lost too\n> > > Which one?"), (7, "Ann wrote:\n> Both\n>\n> Bo wrote:\n> > A second matter\nFine")]
+    assert parents_of(spark, rows) == {1: None, 2: 1, 3: None, 4: 1, 5: 3, 6: 2, 7: 5}
