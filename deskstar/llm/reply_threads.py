@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskstar.session import materialize
@@ -46,10 +46,27 @@ def _names(passages: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(passages, named)))
 
 
-def _first_before(names: DataFrame) -> DataFrame:
-    """Add ``found`` to the rows of quotes: the first message that has their name as its own, if it is earlier."""
-    first = names.where("own").groupBy("name").agg(F.min("message_id").alias("found"))
-    return names.where("not own").join(first, "name").where("found < message_id")
+def _latest_before(names: DataFrame) -> DataFrame:
+    """Add ``found`` to the rows of quotes: the latest earlier message that has their name as its own.
+
+    Rows are sorted by name and message over all tasks, so a name of any frequency spreads over many;
+    each task carries the last message forward, and hands it to the next one where a name goes on.
+    """
+    keys = ["name", "message_id", "own"]
+    stored = materialize(names.repartitionByRange(*keys).withColumn("part", F.spark_partition_id()), "names")
+    source = F.when(F.col("own"), F.col("message_id"))
+    ends = stored.groupBy("part").agg(F.max(F.struct("name", source.alias("id"))).alias("end"), F.min("name").alias("first")).collect()
+    carried, last = [], None
+    for part, end, first in sorted(ends, key=lambda r: r[0]):
+        if last and last[0] == first and last[1] is not None:
+            carried.append((part, *last))
+        before = last[1] if last and last[0] == end["name"] else None
+        last = (end["name"], before if end["id"] is None else end["id"])
+    ids = names.schema["message_id"].dataType.simpleString()
+    handed = names.sparkSession.createDataFrame(carried, f"part int, name binary, handed {ids}")
+    run = Window.partitionBy("part", "name").orderBy("message_id", "own").rowsBetween(Window.unboundedPreceding, 0)
+    return (stored.withColumn("found", F.last(source, ignorenulls=True).over(run)).where("not own")
+            .join(F.broadcast(handed), ["part", "name"], "left").withColumn("found", F.coalesce("found", "handed")))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -59,7 +76,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Returns ``conversation_id, position, message_id, parent_id, text, quote_levels``: the text
     without quotes and without the line that introduces them, the message it answers, the first
     message of the conversation and the number of replies from there. Every quoted passage, and
-    every paragraph of it, names the first message that has it as its own text or paragraph.
+    every paragraph of it, names the latest earlier message that has it as its own text or paragraph.
     The passages with the fewest quote marks that name a message decide, the longest of them first,
     as it says most; a passage counts together with what it quoted itself if both are known.
     Messages that quote nothing, or nothing known or earlier, begin a conversation, NULL and empty
@@ -76,7 +93,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     names = parsed.select("message_id", F.explode("names").alias("n")).select(
         "message_id", (F.col("n.level") == 0).alias("own"), "n.level", "n.length", "n.name")
     best = F.min(F.struct("level", (-F.col("length")).alias("length"), (-F.col("found")).alias("found")))
-    parents = materialize(_first_before(names).where("found is not null").groupBy("message_id").agg(best.alias("best"))
+    parents = materialize(_latest_before(names).where("found is not null").groupBy("message_id").agg(best.alias("best"))
                           .select("message_id", (-F.col("best.found")).alias("parent_id")), "parents")
 
     # Every message looks up twice as far in each round, until it has reached a first message.

@@ -96,3 +96,9 @@ def test_each_quoted_passage_finds_its_message(spark):
             (4, "> The lamp is broken.\nSorry!\n\n> Bye\nBye"), (5, "Both\n> It was blue.\n\n> A second matter"),
             (6, "Late\n> lost\n> > lost too\n> > > Which one?"), (7, "Ann wrote:\n> Both\n>\n> Bo wrote:\n> > A second matter\nFine")]
     assert parents_of(spark, rows) == {1: None, 2: 1, 3: None, 4: 1, 5: 3, 6: 2, 7: 5}
+
+
+def test_replies_follow_the_latest_message_of_a_name(spark):
+    # Made-up mail: conversations that are copies of each other.
+    rows = [row for i in range(0, 3000, 3) for row in ((i, "Hello"), (i + 1, "Hi\n> Hello"), (i + 2, "Thanks\n> Hi\n> > Hello"))]
+    assert parents_of(spark, rows) == {i: i - 1 if i % 3 else None for i in range(3000)}
