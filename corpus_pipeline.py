@@ -7,7 +7,7 @@ interleaved, and the texts are packed into training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstar.llm import ngram_join, packing, quality_votes, secret_scan, source_mixing
@@ -16,11 +16,16 @@ from deskstar.llm.queries import tokenizer_file
 from deskstar.session import materialize, run_dir
 
 
+def _content(text: Column) -> Column:
+    """A hash of a text, for decisions that depend on the text alone: ids may repeat or be missing."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality_votes.judge_quality(docs)
-    poor = materialize(judged.where("not kept").select("doc_id"), "poor")
-    return docs.join(small(poor), "doc_id", "left_anti").select(docs.columns)
+    judged = quality_votes.judge_quality(docs.select(_content(F.col("text")).alias("doc_id"), "text"))
+    poor = materialize(judged.where("not kept").select(F.col("doc_id").alias("_blob")).distinct(), "poor")
+    return docs.join(small(poor), _content(F.col("text")) == F.col("_blob"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,11 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace every secret by the name of its kind."""
     found = secret_scan.scan_versions(docs.select(F.col("doc_id").alias("path"), "text"), run_dir(spark, "secret_ledger"))
-    found = materialize(found.where(F.size("findings") > 0).select(F.col("path").alias("_path"), F.col("findings").alias("_findings"))
-                        .dropDuplicates(["_path"]), "secrets")
+    found = materialize(found.where(F.size("findings") > 0).select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings"))
+                        .dropDuplicates(["_blob"]), "secrets")
     masked = secret_scan.redact(F.col("text"), F.col("_findings"))
-    joined = docs.join(small(found), F.col("doc_id") == F.col("_path"), "left")
-    changed = F.col("_path").isNotNull()
+    joined = docs.join(small(found), _content(F.col("text")) == F.col("_blob"), "left")
+    changed = F.col("_blob").isNotNull()
     return (joined.withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns))
 

@@ -72,7 +72,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         unseen = unseen.join(spark.read.parquet(kept).select("blob"), "blob", "left_anti")
     # One holder of each unseen content is scanned. The two hashes tell versions of a path apart.
     holders = unseen.withColumnRenamed("blob", "unseen_blob").hint("shuffle_hash")
-    holds = (F.col("path") == F.col("first_path")) & (F.sha2("text", 256) == F.col("unseen_blob"))
+    holds = F.col("path").eqNullSafe(F.col("first_path")) & (F.sha2("text", 256) == F.col("unseen_blob"))
     scanned = (texts.join(holders, holds)
                .select(F.col("unseen_blob").alias("blob"), secrets_in(F.col("text"), rules).alias("findings"))
                .dropDuplicates(["blob"]))
