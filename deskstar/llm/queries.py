@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskstar.llm import (language_id, ngram_join, packing, personal_data, quality_votes, secret_scan, source_mixing, spans,
-                          token_counts, vector_search)
+from deskstar.llm import (language_id, ngram_join, packing, periodic_runs, personal_data, quality_votes, secret_scan, source_mixing,
+                          spans, target_draw, token_counts, vector_search)
 from deskstar.session import materialize, run_dir
 
 
@@ -88,3 +88,26 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.token_counts(_read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the 5 % drawn by it."""
+    drawn = target_draw.draw_like_target(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """For every document its number of runs, the one with the most periods, and checksums of all runs
+    and of the text with each run cut down to one period."""
+    def most_periods(best: Column, run: Column) -> Column:
+        more = best["length"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    found = periodic_runs.find_runs(docs)
+    none = F.lit(None).cast(found.schema["runs"].dataType.elementType)
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.withColumn("best", F.aggregate("runs", none, most_periods)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
