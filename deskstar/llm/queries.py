@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskstar.llm import (language_id, ngram_join, packing, periodic_runs, personal_data, quality_votes, secret_scan, source_mixing,
-                          spans, target_draw, token_counts, vector_search)
+from deskstar.llm import (class_model, language_id, ngram_join, packing, periodic_runs, personal_data, quality_votes, secret_scan,
+                          source_mixing, spans, target_draw, token_counts, vector_search)
 from deskstar.session import materialize, run_dir
 
 
@@ -111,3 +111,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of word classes; a seventh is held out of training."""
+    held_out = language_id.held_out(F.col("doc_id"), 7, 2)
+    return class_model.score_texts(_read(spark, root, "documents"), ~held_out).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
