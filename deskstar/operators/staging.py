@@ -70,20 +70,39 @@ def _trimmed_ticket_fields(bronze: DataFrame) -> DataFrame:
     return bronze.select(*[blank_to_null(trim_spaces(F.col(n).cast("string"))).alias(n) for n in names])
 
 
-def _ticket_type_errors(t: DataFrame) -> F.Column:
-    """Text naming the first value of a row that fails its type, NULL for a clean row."""
-    checks = [
-        ("product_id", is_integer_text("product_id")),
-        ("date_of_purchase", parse_iso_date("date_of_purchase").isNotNull()),
-        ("customer_satisfaction_rating", is_decimal_text("customer_satisfaction_rating")),
-        ("resolution_time_hrs", is_decimal_text("resolution_time_hrs")),
+def _type_checks() -> list[tuple[str, str, F.Column]]:
+    """Typed values of the export: raw column, staged column, and whether the value has the type."""
+    return [
+        ("product_id", "product_id", is_integer_text("product_id")),
+        ("date_of_purchase", "purchase_date", parse_iso_date("date_of_purchase").isNotNull()),
+        ("customer_satisfaction_rating", "satisfaction_score", is_decimal_text("customer_satisfaction_rating")),
+        ("resolution_time_hrs", "resolution_time_hrs", is_decimal_text("resolution_time_hrs")),
     ]
+
+
+def _ticket_type_errors() -> F.Column:
+    """Text naming the first value of a row that fails its type, NULL for a clean row."""
     out = F.lit(None).cast("string")
-    for name, ok in reversed(checks):
+    for name, _, ok in reversed(_type_checks()):
         out = F.when(F.col(name).isNotNull() & ~ok, F.lit(f"bad {name}")).otherwise(out)
     return out
 
 
+def _staged_ticket_columns(as_of, typed: dict[str, F.Column]) -> list[F.Column]:
+    return [
+        F.col("ticket_id"),
+        typed["product_id"].alias("product_id"),
+        F.col("product_purchased").alias("product_name_raw"),
+        typed["purchase_date"].alias("purchase_date"),
+        F.lower("ticket_type").alias("issue_type"),
+        F.col("ticket_status"),
+        typed["satisfaction_score"].alias("satisfaction_score"),
+        typed["resolution_time_hrs"].alias("resolution_time_hrs"),
+        F.col("snapshot_month"),
+        _as_of(as_of).alias("updated_at"),
+    ]
+
+
 def stg_tickets_split(bronze: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """Silver tickets and the quarantined rows, from one pass over the export.
 
@@ -92,19 +111,13 @@ def stg_tickets_split(bronze: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     hours) is quarantined with the reason instead of failing the job.
     """
     t = _trimmed_ticket_fields(bronze).where(F.col("ticket_id").isNotNull())
-    t = t.withColumn("_reject", _ticket_type_errors(t))
-    good = t.where(F.col("_reject").isNull()).select(
-        "ticket_id",
-        F.col("product_id").cast("int").alias("product_id"),
-        F.col("product_purchased").alias("product_name_raw"),
-        parse_iso_date("date_of_purchase").alias("purchase_date"),
-        F.lower("ticket_type").alias("issue_type"),
-        "ticket_status",
-        F.col("customer_satisfaction_rating").cast("double").alias("satisfaction_score"),
-        F.col("resolution_time_hrs").cast("double").alias("resolution_time_hrs"),
-        "snapshot_month",
-        _as_of(as_of).alias("updated_at"),
-    )
+    t = t.withColumn("_reject", _ticket_type_errors())
+    good = t.where(F.col("_reject").isNull()).select(*_staged_ticket_columns(as_of, {
+        "product_id": F.col("product_id").cast("int"),
+        "purchase_date": parse_iso_date("date_of_purchase"),
+        "satisfaction_score": F.col("customer_satisfaction_rating").cast("double"),
+        "resolution_time_hrs": F.col("resolution_time_hrs").cast("double"),
+    }))
     rejects = t.where(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reject_reason")
     return good, rejects
 
@@ -114,6 +127,25 @@ def stg_tickets(bronze: DataFrame, as_of) -> DataFrame:
     return stg_tickets_split(bronze, as_of)[0]
 
 
+def recover_tickets(bronze: DataFrame, as_of) -> DataFrame:
+    """The tickets that :func:`stg_tickets_split` quarantines, with every value that can be read.
+
+    Columns are those of the silver tickets, a value that fails its type being NULL, and
+    ``failed_columns`` names these. A product id written as a decimal number without a fraction
+    (``21.0``) is read as that whole number, and named as well.
+    """
+    t = _trimmed_ticket_fields(bronze).where(F.col("ticket_id").isNotNull())
+    whole = F.when(F.col("product_id").rlike(r"^-?[0-9]+\.0+\z"), F.regexp_replace("product_id", r"\.0+\z", "")).otherwise(F.col("product_id"))
+    number = lambda name: F.when(is_decimal_text(name), F.col(name).try_cast("double"))
+    failed = F.array_compact(F.array(*[F.when(F.col(raw).isNotNull() & ~ok, F.lit(staged)) for raw, staged, ok in _type_checks()]))
+    return t.where(_ticket_type_errors().isNotNull()).select(*_staged_ticket_columns(as_of, {
+        "product_id": F.when(is_integer_text(whole), whole.try_cast("int")),
+        "purchase_date": parse_iso_date("date_of_purchase"),
+        "satisfaction_score": number("customer_satisfaction_rating"),
+        "resolution_time_hrs": number("resolution_time_hrs"),
+    }), failed.alias("failed_columns"))
+
+
 def stg_tickets_hashed(bronze: DataFrame, as_of, n: int = 20) -> DataFrame:
     """Silver tickets for exports without a trustworthy product id.
 

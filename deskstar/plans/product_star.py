@@ -68,6 +68,13 @@ def stg_tickets_view(spark: SparkSession, root: str, quarantine: str | None = No
     return good
 
 
+def recovered_tickets_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The quarantined tickets with all their readable values, stored apart from the quarantine."""
+    store = store or run_dir(spark, "recovered_tickets")
+    staging.recover_tickets(Tables(spark, root).ticket_export, DEFAULT_AS_OF).write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
+
+
 def stg_tickets_hashed_view(spark: SparkSession, root: str) -> DataFrame:
     """Silver tickets with product ids derived from product names (for exports without ids)."""
     return staging.stg_tickets_hashed(Tables(spark, root).ticket_export, DEFAULT_AS_OF, n=20)
@@ -398,3 +405,26 @@ SELECT product_id, product_name, category, price_usd, snapshot_month AS valid_fr
        lead(snapshot_month) OVER (PARTITION BY product_id ORDER BY snapshot_month ASC NULLS FIRST) IS NULL AS is_current
 FROM starts
 """
+
+RECOVERED_TICKETS_SQL = PRODUCT_STAR_CTES_SQL.rstrip().rstrip(",") + r""",
+checked AS (
+  SELECT *, regexp_replace(product_id, '^(-?[0-9]+)\.0+$', '\1') AS whole,
+         product_id IS NULL OR regexp_full_match(product_id, '-?[0-9]+') AND try_cast(product_id AS INTEGER) IS NOT NULL AS id_ok,
+         date_of_purchase IS NULL OR regexp_full_match(date_of_purchase, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           AND try_strptime(date_of_purchase, '%Y-%m-%d') IS NOT NULL AS date_ok,
+         regexp_full_match(rating, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AS rating_ok,
+         regexp_full_match(hours, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AS hours_ok
+  FROM t0 WHERE ticket_id IS NOT NULL
+)
+SELECT ticket_id, CASE WHEN regexp_full_match(whole, '-?[0-9]+') THEN try_cast(whole AS INTEGER) END AS product_id,
+       product_purchased AS product_name_raw,
+       CASE WHEN date_ok THEN CAST(try_strptime(date_of_purchase, '%Y-%m-%d') AS DATE) END AS purchase_date,
+       lower(ticket_type) AS issue_type, ticket_status,
+       CASE WHEN rating_ok THEN CAST(rating AS DOUBLE) END AS satisfaction_score,
+       CASE WHEN hours_ok THEN CAST(hours AS DOUBLE) END AS resolution_time_hrs,
+       snapshot_month, TIMESTAMP '2024-07-01 00:00:00' AS updated_at,
+       [x FOR x IN [CASE WHEN NOT id_ok THEN 'product_id' END, CASE WHEN NOT date_ok THEN 'purchase_date' END,
+                    CASE WHEN NOT rating_ok THEN 'satisfaction_score' END,
+                    CASE WHEN NOT hours_ok THEN 'resolution_time_hrs' END] IF x IS NOT NULL] AS failed_columns
+FROM checked WHERE NOT (coalesce(id_ok, true) AND coalesce(date_ok, true) AND coalesce(rating_ok, true) AND coalesce(hours_ok, true))
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskstar.functions.privacy import hash_email_md5, mask_email, register_mask_function
 from deskstar.operators import dimensions as dims
-from deskstar.operators import facts, metrics
+from deskstar.operators import facts, history, metrics
 from deskstar.operators.quality import check_group_total
 from deskstar.sources.tables import Tables
 
@@ -147,6 +147,11 @@ def sla_targets_by_priority_report(spark: SparkSession, root: str) -> DataFrame:
     return metrics.sla_targets_by_priority(t.service_tickets, t.sla_targets)
 
 
+def ticket_history_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticket what was known of its customer and product at creation, and whether it ran late."""
+    return history.ticket_history_at_creation(_service(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements of the same reports.
 
@@ -300,3 +305,22 @@ SELECT day, total_tickets, history_days, baseline_mean, baseline_std, z_score,
        history_days >= 7 AND abs(coalesce(z_score, 0.0)) > 3.0 AS is_anomaly
 FROM z ORDER BY day
 """
+
+TICKET_HISTORY_SQL = """
+WITH t AS (
+  SELECT ticket_id, min(customer_id) AS customer_id, min(product_id) AS product_id, min(created_at) AS created_at,
+         max(resolved_at) AS resolved_at
+  FROM service_tickets GROUP BY ticket_id HAVING min(created_at) IS NOT NULL
+), c AS (
+  SELECT a.ticket_id, count(*) AS n, count(*) FILTER (WHERE b.resolved_at IS NULL OR b.resolved_at > a.created_at) AS n_open,
+         max(b.created_at) AS last
+  FROM t a JOIN t b ON a.customer_id = b.customer_id AND b.created_at < a.created_at GROUP BY 1
+), p AS (
+  SELECT a.ticket_id, count(*) AS n FROM t a JOIN t b ON a.product_id = b.product_id
+   AND b.created_at < a.created_at AND b.created_at >= a.created_at - INTERVAL 720 HOURS GROUP BY 1
+)
+SELECT ticket_id, customer_id, product_id, created_at, coalesce(c.n, 0) AS customer_tickets, coalesce(c.n_open, 0) AS customer_open_tickets,
+       (epoch_us(created_at) - epoch_us(c.last)) / 3600000000.0 AS hours_since_last, coalesce(p.n, 0) AS product_tickets_30d,
+       CAST(epoch_us(resolved_at) - epoch_us(created_at) > 48 * 3600000000 AS INTEGER) AS resolved_late
+FROM t LEFT JOIN c USING (ticket_id) LEFT JOIN p USING (ticket_id)
+"""
