@@ -45,6 +45,11 @@ def drop_blank_rows(df: DataFrame) -> DataFrame:
     return df.dropna(how="all")
 
 
+def drop_empty_rows(df: DataFrame) -> DataFrame:
+    """Drop rows in which every column is NULL or empty text."""
+    return df.where(F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in df.columns]) != "")
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Remove exact repeated rows (one shuffle on the whole row; repeats combine map-side)."""
     return df.dropDuplicates()
@@ -82,15 +87,16 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def clean_tickets(raw: DataFrame, as_of, keep_month: bool = False) -> DataFrame:
     """Clean one ticket export into the load-ready file.
 
-    In this order: empty text is NULL; headers are normalised; exact repeats are removed; all-NULL
-    rows are removed; text is stripped of Unicode white space (a value left empty stays empty);
+    Rows without any text are removed; then, in this order: empty text is NULL; headers are
+    normalised; exact repeats are removed; text is stripped of Unicode white space (a value left empty stays empty);
     the load month of ``as_of`` is stamped on every row, unless ``keep_month`` keeps each row's
     own month. Repeats are removed before stripping, so rows that differed only in padding all
     survive.
     """
-    df = normalize_columns(blanks_to_null(raw))
-    df = drop_blank_rows(dedup_rows(df))
-    df = trim_strings(df)
+    # Empty rows go first, while the columns are as they were read: over a filter on the converted columns,
+    # the optimizer would derive a condition for every subset of them.
+    df = normalize_columns(blanks_to_null(drop_empty_rows(raw)))
+    df = trim_strings(dedup_rows(df))
     return df if keep_month else stamp_load(df, as_of).select(*df.columns)
 
 

@@ -26,7 +26,7 @@ class EmptyInputError(RuntimeError):
     """Raised when a job would publish an empty table."""
 
 
-def _scratch_database(spark: SparkSession, name: str) -> str:
+def scratch_database(spark: SparkSession, name: str) -> str:
     """A new catalog database for one run, with its managed tables under the shared scratch folder."""
     db = f"deskstar_{name}_{uuid.uuid4().hex[:10]}"
     tsink.ensure_database(spark, db, run_dir(spark, f"{name}_db"))
@@ -42,7 +42,7 @@ def clean_and_store_tickets(raw: DataFrame, as_of, target: str) -> DataFrame:
     export has no row with a non-empty value, so the gate is a scan that stops at the first such
     row instead of a second run of the cleaning plan.
     """
-    probe = cleaning.drop_blank_rows(cleaning.blanks_to_null(raw))
+    probe = cleaning.drop_empty_rows(raw)
     if quality.check_not_empty(probe, "cleaned tickets").count():
         raise EmptyInputError("no ticket rows remain after cleaning; nothing written")
     fsink.write_parquet(cleaning.clean_tickets(raw, as_of), target)
@@ -138,7 +138,7 @@ def clustered_ticket_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def create_products_if_absent(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Create the basic product dimension table only if absent; a second load changes nothing."""
-    table = table or f"{_scratch_database(spark, 'products')}.dim_product_basic"
+    table = table or f"{scratch_database(spark, 'products')}.dim_product_basic"
     lake = Tables(spark, root).product_snapshots
     tsink.create_table_if_absent(dims.dim_product_basic(lake, DEFAULT_AS_OF), table)
     tsink.create_table_if_absent(dims.dim_product_basic(lake, "2024-08-01 00:00:00"), table)
@@ -152,7 +152,7 @@ def warehouse_export(spark: SparkSession, root: str, url: str | None = None,
     By default the warehouse is an embedded Derby database in the shared scratch folder (no server);
     its text columns are CLOBs, the type Spark binds text parameters to for Derby.
     """
-    fact = ProductStar(spark, root).fact
+    fact = materialize(ProductStar(spark, root).fact, "exported_fact")
     if url is None:
         url = jdbc.embedded_derby_url(spark, run_dir(spark, "warehouse"))
         jdbc.execute(spark, url, [
@@ -163,7 +163,8 @@ def warehouse_export(spark: SparkSession, root: str, url: str | None = None,
             "updated_at TIMESTAMP)"])
     for _ in range(loads):
         jdbc.export_truncate_load(fact, url, table)
-    back = jdbc.read_table(spark, url, table)
+    parts = jdbc.range_conditions(fact, ["product_id", "purchase_date"], spark.sparkContext.defaultParallelism)
+    back = jdbc.read_table(spark, url, table, conditions=parts)
     return back.select(*[F.col(c.upper()).cast(f.dataType).alias(c) for c, f in zip(fact.columns, fact.schema.fields)])
 
 
@@ -188,7 +189,7 @@ def service_star_job(spark: SparkSession, root: str) -> DataFrame:
 
 def bucketed_service_tickets(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Service tickets saved as a table bucketed on customer id into 4 buckets, read back."""
-    table = table or f"{_scratch_database(spark, 'service')}.service_tickets_bucketed"
+    table = table or f"{scratch_database(spark, 'service')}.service_tickets_bucketed"
     tsink.write_bucketed(Tables(spark, root).service_tickets, table, "customer_id", 4)
     return spark.table(table)
 
@@ -254,7 +255,7 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     status-case and future-date defects).
     """
     t = Tables(spark, root)
-    db = _scratch_database(spark, "warehouse")
+    db = scratch_database(spark, "warehouse")
     store = run_dir(spark, "warehouse_quality")
     return warehouse_refresh_at(spark, t.product_snapshots, t.ticket_export, db, REFRESH_MONTHS,
                                 DEFAULT_AS_OF, fail_on_mart=False, report_store=store)

@@ -28,7 +28,6 @@ def build_session(master: str = "local[*]", app: str = "deskstar", shuffle_parti
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.constraintPropagation.enabled", "false")
         .getOrCreate()
     )
     prepare(spark)
@@ -45,9 +44,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    # The cleaning steps project 20 text columns through NULL-aware expressions and filter on all of
-    # them at once; inferring constraints over such plans grows combinatorially in the optimizer.
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return spark
 
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskstar.session import path_exists
+from deskstar.session import path_exists, run_dir
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -49,25 +49,24 @@ def write_bucketed(df: DataFrame, table: str, key: str, n: int = 4) -> None:
 def replace_snapshot(df: DataFrame, table: str, months: list[str], month_col: str = "snapshot_month") -> None:
     """Replace exactly the given months of a month-partitioned table; other months stay.
 
-    Rows outside ``months`` are ignored. Months with new rows are overwritten in one write, which
-    replaces their files only once all new ones are complete; then months that reload empty are
-    dropped. A failed write leaves the old months readable, and loading the same months twice
-    equals loading once. Assumes one writer per table at a time.
+    Rows outside ``months`` are ignored. The new rows are stored once first. Months with new rows are
+    overwritten in one write, which replaces their files only once all new ones are complete; then
+    months that reload empty are dropped. A failed write leaves the old months readable, and loading
+    the same months twice equals loading once. Assumes one writer per table at a time.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, run_dir(df.sparkSession, "new_months")
     rows = df.where(F.col(month_col).isin(*months))
     if not table_exists(spark, table):
         rows.write.format("parquet").partitionBy(month_col).saveAsTable(table)
         return
-    filled = {r[0] for r in rows.select(month_col).distinct().collect()}
-    # Inserts into catalog tables take this mode from the session only.
-    mode = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(mode)
-    spark.conf.set(mode, "dynamic")
-    try:
-        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(mode, before)
+    rows.write.parquet(path)
+    filled = {r[0] for r in spark.read.schema(df.schema).parquet(path).select(month_col).distinct().collect()}
+    # Inserts into catalog tables take this mode from the session only, so they get a session of their own.
+    writer = spark.newSession()
+    writer.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    writer.read.schema(df.schema).parquet(path).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
     for m in set(months) - filled:
         quoted = m.replace("'", "\\'")
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({month_col} = '{quoted}')")
@@ -77,6 +76,16 @@ class DuplicateKeyError(ValueError):
     """Raised when an upsert batch holds the same key twice."""
 
 
+def _merged(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
+    """``current`` rows whose key is not updated, plus all updates; a repeated key is an error."""
+    dup = updates.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
+    if dup:
+        raise DuplicateKeyError(f"update batch repeats {key} {dup[0][key]!r}")
+    if current is None:
+        return updates
+    return current.join(updates.select(key), key, "left_anti").unionByName(updates.select(*current.columns))
+
+
 def upsert_by_key(spark: SparkSession, current: str | None, updates: DataFrame, key: str, target: str) -> DataFrame:
     """Write ``current`` rows whose key is not updated, plus all updates, to the new location ``target``.
 
@@ -84,40 +93,53 @@ def upsert_by_key(spark: SparkSession, current: str | None, updates: DataFrame,
     the caller switches readers to it (a pointer table or path). A batch with a repeated key is
     rejected, so the merge result is well defined. The anti join shuffles both sides by key once.
     """
-    dup = updates.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise DuplicateKeyError(f"update batch repeats {key} {dup[0][key]!r}")
-    merged = updates
-    if current is not None:
-        old = spark.read.parquet(current)
-        merged = old.join(updates.select(key), key, "left_anti").unionByName(updates.select(*old.columns))
-    merged.write.mode("errorifexists").parquet(target)
+    old = None if current is None else spark.read.parquet(current)
+    _merged(old, updates, key).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
-def current_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
-    """Number and folder of the version that readers of a store use; ``(0, None)`` for a new store."""
+#: Key buckets of a new store: about one for each file's worth of rows that it should grow to.
+STORE_BUCKETS = 64
+
+
+def store_buckets(spark: SparkSession, store: str) -> dict[int, tuple[int, str]]:
+    """For every bucket of a store that holds rows, the load that wrote it last and its folder."""
     if not path_exists(spark, f"{store}/versions/_SUCCESS"):
-        return 0, None
-    last = spark.read.parquet(f"{store}/versions").orderBy(F.desc("version")).first()
-    return last["version"], f"{store}/{last['folder']}"
+        return {}
+    newest = spark.read.parquet(f"{store}/versions").groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("v"))
+    return {r["bucket"]: (r["v"]["version"], f"{store}/{r['v']['folder']}") for r in newest.collect()}
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current rows of a store."""
+    return spark.read.parquet(*sorted(folder for _, folder in store_buckets(spark, store).values()))
 
 
-def upsert_store(updates: DataFrame, key: str, store: str) -> DataFrame:
-    """Upsert into a store that keeps each load as a version, and switch readers to the new one.
+def upsert_store(updates: DataFrame, key: str, store: str, buckets: int = STORE_BUCKETS) -> DataFrame:
+    """Upsert into a store that is split by key into buckets, and return its current rows.
 
-    The new version is written to a folder of its own, then an entry in the store's ``versions``
-    table makes it current. A load that fails before that leaves the store as it was and can be
-    run again. ``updates`` is read more than once, so pass a stored table. Assumes one writer per
-    store at a time.
+    A load rewrites only the buckets that its keys fall into, each into a new folder; the files of all
+    others stay as they are and are not read. One entry for each new bucket, all in one file of the
+    store's ``versions`` table, then makes them current together. A load that fails before that leaves
+    the store as it was and can be run again. The number of buckets is fixed by the first load.
+    ``updates`` is read more than once, so pass a stored table. Assumes one writer per store at a time.
     """
-    spark = updates.sparkSession
-    number, current = current_version(spark, store)
-    folder = f"data/{number + 1}-{uuid.uuid4().hex[:10]}"
-    merged = upsert_by_key(spark, current, updates, key, f"{store}/{folder}")
-    entry = spark.createDataFrame([(number + 1, folder)], "version long, folder string")
+    spark, known = updates.sparkSession, store_buckets(updates.sparkSession, store)
+    version = max((v for v, _ in known.values()), default=0) + 1
+    if known:
+        buckets = spark.read.parquet(f"{store}/versions").agg(F.max("buckets")).first()[0]
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    touched = sorted(r[0] for r in updates.select(bucket.alias("b")).distinct().collect())
+    if not touched:
+        return read_store(spark, store) if known else updates
+    old = [known[b][1] for b in touched if b in known]
+    merged = _merged(spark.read.parquet(*old) if old else None, updates, key)
+    folder = f"data/{version}-{uuid.uuid4().hex[:10]}"
+    merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(f"{store}/{folder}")
+    entries = [(version, buckets, b, f"{folder}/_bucket={b}") for b in touched]
+    entry = spark.createDataFrame(entries, "version long, buckets int, bucket int, folder string")
     entry.coalesce(1).write.mode("append").parquet(f"{store}/versions")
-    return merged
+    return read_store(spark, store)
 
 
 def publish_layer(df: DataFrame, layer: str, name: str, database: str | None = None) -> str:

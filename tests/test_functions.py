@@ -188,3 +188,25 @@ def test_freshness_overrides(spark):
     assert set(out) == {"recent", "stale", "empty"}
     assert (out["recent"]["status"], out["stale"]["status"], out["empty"]["status"]) == ("pass", "pass", "error")
     assert out["recent"]["age_hours"] == pytest.approx(4.0)
+
+
+def test_text_casts_and_payloads(spark):
+    df = spark.createDataFrame([(" Men's Clothing ", "7"), (None, "x7")], "name string, n string")
+    got = df.select(C.normalize_text("name"), C.normalize_text("name", slug=True), C.typed_cast("n", "int"), C.json_payload("name", "n")).collect()
+    assert [tuple(r) for r in got] == [("men's clothing", "men's_clothing", 7, '{"name":" Men\'s Clothing ","n":"7"}'),
+                                       (None, None, None, '{"name":null,"n":"x7"}')]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        df.select(C.typed_cast("n", "int", strict=True)).collect()
+
+
+def test_customers_agents_and_category_keys(spark):
+    # Made-up tickets: repeated customers and agents, one of each missing.
+    tickets = spark.createDataFrame(
+        [(1, "Ann", "a@x.org", 30, "f", "Kim", "A", "lead"), (1, "Ann", "a@x.org", 30, "f", "Kim", "A", "lead"),
+         (2, "Bo", None, None, None, None, None, None), (None, "Cy", None, 5, None, "Lee", None, None)],
+        "customer_id long, customer_name string, customer_email string, customer_age int, gender string, agent string, agent_team string, agent_role string")
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(dims.dim_customers(tickets)) == [(1, "Ann", "a@x.org", 30, "f"), (2, "Bo", None, None, None)]
+    assert rows(dims.dim_agents(tickets)) == [("Kim", "A", "lead"), ("Lee", None, None)]
+    categories = spark.createDataFrame([("toys",), ("home decor",), ("toys",), (None,)], "category string")
+    assert rows(dims.dim_category_keys(categories)) == [(1, "home decor", "home_decor"), (2, "toys", "toys")]

@@ -1,13 +1,18 @@
 """Readers and sinks on small files the tests write: API documents, CSV variants, catalog tables."""
 
+import csv
+import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from deskstar.plans.quality_checks import write_under_contract
 from deskstar.schemas import API_USER_SCHEMA, LAKE_PRODUCT_SCHEMA
+from deskstar.sinks import jdbc
 from deskstar.sinks import tables as tsink
+from deskstar.sinks.files import write_csv
 from deskstar.sources import files as fsrc
 
 
@@ -73,3 +78,40 @@ def test_bounded_topic_parquet_and_cache(spark, sf0001):
     cached = fsrc.cache_table(both)
     assert cached.count() == 2 * spark.read.parquet(f"{sf0001}/api_users.parquet").count()
     cached.unpersist()
+
+
+def test_text_too_long_for_the_database_is_an_error(spark, tmp_path):
+    url = jdbc.embedded_derby_url(spark, str(tmp_path))
+    jdbc.execute(spark, url, ["CREATE TABLE notes (id INT NOT NULL PRIMARY KEY, short VARCHAR(32672), long_note CLOB)"])
+    rows = lambda *r: spark.createDataFrame(r, "id int, short string, long_note string")
+    jdbc.merge_upsert(rows((1, "a", "x" * 40_000)), url, "notes", ["id"], long_text=("long_note",))
+    with pytest.raises(Exception, match="short has text of over"):
+        jdbc.merge_upsert(rows((1, "b" * 40_000, "y")), url, "notes", ["id"], long_text=("long_note",))
+    jdbc.merge_upsert(rows((2, "b" * 32_672, None)), url, "notes", ["id"], long_text=("long_note",))
+    got = {r.ID: (r.SHORT, r.LONG_NOTE) for r in jdbc.read_table(spark, url, "notes").collect()}
+    assert got == {1: ("a", "x" * 40_000), 2: ("b" * 32_672, None)}
+
+
+def test_parallel_reads_hold_every_row_once(spark, tmp_path):
+    # Made-up sales: product 1 has half of the rows, and some rows have no product or no day.
+    day = lambda i: None if i % 11 == 0 else dt.date(2024, 1, 1) + dt.timedelta(days=i % 90)
+    rows = [(i, None if i % 13 == 0 else 1 if i % 2 else i % 200, day(i)) for i in range(4000)]
+    sales = spark.createDataFrame(rows, "id int, product_id int, sold_on date")
+    url = jdbc.embedded_derby_url(spark, str(tmp_path))
+    jdbc.execute(spark, url, ["CREATE TABLE sales (id INT, product_id INT, sold_on DATE)"])
+    jdbc.export_truncate_load(sales, url, "sales")
+    parts = jdbc.range_conditions(sales, ["product_id", "sold_on"], 8)
+    back = jdbc.read_table(spark, url, "sales", conditions=parts)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+    sizes = [r[0] for r in back.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()]
+    assert len(sizes) >= 8 and max(sizes) < 4000 / 8 * 2
+    assert jdbc.range_conditions(sales.limit(0), ["product_id"], 8) == ["1 = 1"]
+
+
+def test_csv_with_a_header(spark, tmp_path):
+    rows = [("T1", 'says "hi", twice'), ("T2", "é")]
+    write_csv(spark.createDataFrame(rows, "id string, note string"), str(tmp_path / "out"))
+    files = [p.read_text(encoding="utf-8") for p in (tmp_path / "out").glob("*.csv")]
+    assert all(f.startswith("id,note\n") for f in files)
+    found = [tuple(r) for f in files for r in csv.reader(f.splitlines()[1:])]
+    assert sorted(found) == rows

@@ -184,9 +184,25 @@ def test_upsert_store_across_loads(spark, tmp_path):
         load([(3, "x"), (3, "y")])
     for _ in range(2):
         load([(2, "c"), (3, "d")])
-    number, folder = tsink.current_version(spark, store)
-    assert number == 3
-    assert sorted(map(tuple, spark.read.parquet(folder).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    assert max(version for version, _ in tsink.store_buckets(spark, store).values()) == 3
+    assert sorted(map(tuple, tsink.read_store(spark, store).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_a_load_rewrites_only_its_buckets(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = lambda keys, v: spark.createDataFrame([(k, v) for k in keys], "k int, v string")
+    tsink.upsert_store(rows(range(500), "old"), "k", store, buckets=8)
+    files = lambda: set(tsink.read_store(spark, store).inputFiles())
+    before, n_before = files(), len(tsink.store_buckets(spark, store))
+    got = tsink.upsert_store(rows([7], "new"), "k", store, buckets=3)
+    assert n_before == 8 and len(before - files()) == len(files() - before) == 1
+    assert sorted(map(tuple, got.collect())) == [(k, "new" if k == 7 else "old") for k in range(500)]
+
+    broken = rows([7, 8], "x").withColumn("v", F.when(F.col("k") == 8, F.raise_error(F.lit("made up for the test"))).otherwise("lost"))
+    now = files()
+    with pytest.raises(Exception, match="made up for the test"):
+        tsink.upsert_store(broken, "k", store)
+    assert files() == now and tsink.upsert_store(rows([], ""), "k", store).count() == 500
 
 
 def test_ticket_metrics_second_load(spark, sf001, tmp_path):
