@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows up to which a table of ids or short results is sent to every task; larger ones are joined by
-#: a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Rows and bytes up to which a table of ids or short results is sent to every task; larger ones are
+#: joined by a shuffle.
+BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 64 << 20
 
 
-def small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """The table, marked for broadcast if counting shows that it has at most ``most`` rows. Pass a
-    stored table: it is read again."""
-    return F.broadcast(table) if table.count() <= most else table
+def small(table: DataFrame, most_rows: int = BROADCAST_ROWS, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The table, marked for broadcast if it is measured to have at most so many rows and bytes (as JSON).
+    Pass a stored table: it is read again."""
+    rows, size = table.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()
+    return F.broadcast(table) if rows <= most_rows and size <= most_bytes else table

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents per language that the model is fitted on (about as many, chosen by a hash of the
-#: id; all of a language with fewer), the most frequent words kept per language, and the longest character n-gram.
-SAMPLE_ROWS, WORDS_PER_LANGUAGE, LONGEST_GRAM = 20_000, 20_000, 4
+#: id; all of a language with fewer), and the longest character n-gram. Every word of them is learned.
+SAMPLE_ROWS, LONGEST_GRAM = 4_000, 4
 #: Added to every count, so that a word unknown to one language does not rule it out.
 SMOOTHING = 0.5
 #: Distinct words whose scores one Python worker remembers.
@@ -22,38 +21,32 @@ class BackoffModel:
     """Log frequencies per language of words and of character n-grams. Broadcast, one object serves
     all tasks of a Python worker and remembers the scores of the words it met."""
 
-    def __init__(self, counts: list[tuple[str, str, int]], longest: int = LONGEST_GRAM):
-        self.languages = sorted({lang for lang, _, _ in counts})
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        tables = [defaultdict(lambda: np.zeros(len(column))) for _ in range(longest + 1)]
-        for lang, word, n in counts:
-            tables[0][word][column[lang]] += n
-            padded = f" {word} "
-            for size in range(1, longest + 1):
-                for i in range(len(padded) - size + 1):
-                    tables[size][padded[i:i + size]][column[lang]] += n
-        self.tables = [self._logs(t) for t in tables]
+    def __init__(self, counts: pd.DataFrame, longest: int = LONGEST_GRAM):
+        """``counts`` has ``lang, size, token, n``: words have size 0, n-grams their length."""
+        codes, languages = pd.factorize(counts["lang"], sort=True)
+        self.languages = list(languages)
+        self.row_in, self.logs = [], []
+        for size in range(longest + 1):
+            here = (counts["size"] == size).to_numpy()
+            tokens, names = pd.factorize(counts["token"][here])
+            seen = np.full((len(names), len(languages)), SMOOTHING)
+            np.add.at(seen, (tokens, codes[here]), counts["n"].to_numpy()[here])
+            self.row_in.append({name: i for i, name in enumerate(names)})
+            self.logs.append(np.log(seen / seen.sum(axis=0)).astype(np.float32))
         self.row_of: dict[str, int] = {}
-        self.rows = np.zeros((1024, len(self.languages)), dtype=np.float32)
-
-    @staticmethod
-    def _logs(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not table:
-            return {}
-        seen = np.array(list(table.values())) + SMOOTHING
-        return dict(zip(table, np.log(seen / seen.sum(axis=0)).astype(np.float32)))
+        self.rows = np.zeros((1024, len(languages)), dtype=np.float32)
 
     def score(self, word: str) -> np.ndarray:
         """Log frequency of a word per language; for an unseen word the mean over its longest known
         n-grams, and zeros if it has none."""
-        if word in self.tables[0]:
-            return self.tables[0][word]
+        if word in self.row_in[0]:
+            return self.logs[0][self.row_in[0][word]]
         padded = f" {word} "
-        for size in range(len(self.tables) - 1, 0, -1):
-            grams = self.tables[size]
+        for size in range(len(self.logs) - 1, 0, -1):
+            grams = self.row_in[size]
             known = [grams[g] for g in (padded[i:i + size] for i in range(len(padded) - size + 1)) if g in grams]
             if known:
-                return sum(known) / len(known)
+                return self.logs[size][known].mean(axis=0)
         return np.zeros(len(self.languages), dtype=np.float32)
 
     def log_odds(self, words: list[str]) -> np.ndarray:
@@ -71,19 +64,23 @@ class BackoffModel:
         return self.rows[rows].sum(axis=0, dtype=np.float64)
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, words: int = WORDS_PER_LANGUAGE) -> BackoffModel:
+def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, longest: int = LONGEST_GRAM) -> BackoffModel:
     """Fit the model on documents with ``doc_id, text, lang``; rows with a NULL text or language
     teach nothing. A language with at most ``sample_rows`` documents is used whole, however large the
-    table is. Only the kept words and their counts reach the driver."""
+    table is. Words and n-grams are counted by the tasks; only the sample's counts reach the driver."""
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     share = F.least(F.lit(1.0), sample_rows / F.count("*")) * (1 << 40)
     shares = usable.groupBy("lang").agg(share.alias("share"))
     sample = usable.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share"))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")
-    counts = sample.select("lang", word).groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    kept = counts.withColumn("place", place).where(F.col("place") <= words)
-    return BackoffModel(sorted((r["lang"], r["word"], r["count"]) for r in kept.collect()))
+    words = sample.select("lang", word).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
+    gram = lambda size: lambda i: F.struct(F.lit(size).alias("size"), F.substr(padded, i, F.lit(size)).alias("token"))
+    grams = F.concat(F.array(F.struct(F.lit(0).alias("size"), F.col("word").alias("token"))), *[
+        F.when(F.char_length(padded) >= size, F.transform(F.sequence(F.lit(1), F.char_length(padded) - size + 1), gram(size)))
+        .otherwise(F.array().cast("array<struct<size:int,token:string>>")) for size in range(1, longest + 1)])
+    counts = words.select("lang", "n", F.inline(grams)).groupBy("lang", "size", "token").agg(F.sum("n").alias("n"))
+    return BackoffModel(counts.toArrow().to_pandas(), longest)
 
 
 def identify_languages(docs: DataFrame, model: BackoffModel) -> DataFrame:

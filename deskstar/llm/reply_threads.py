@@ -11,8 +11,8 @@ _BLANK = " \t\r\n"
 _MARKS = r"^(?:\x20?>)+\x20?"
 #: Lines that follow each other with the same quote marks, or with none.
 _PASSAGES = r"(?md)^((?:\x20?>)*+)[^\n]*+(?:\n\1(?!\x20?>)[^\n]*+)*+"
-#: The line that introduces a quote.
-_INTRODUCTION = r"(?:^|\n)[^\n]* wrote:\s*$"
+#: What introduces a quote: a line, or two where a long one was wrapped before its last word.
+_INTRODUCTION = r"(?:^|\n)(?:[^\n]+\n\x20*|[^\n]* )wrote:\s*$"
 
 
 def _marks(line: Column) -> Column:
@@ -74,7 +74,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     earlier message and ids follow the order of sending.
 
     Returns ``conversation_id, position, message_id, parent_id, text, quote_levels``: the text
-    without quotes and without the line that introduces them, the message it answers, the first
+    without quotes and without the lines that introduce them, the message it answers, the first
     message of the conversation and the number of replies from there. Every quoted passage, and
     every paragraph of it, names the latest earlier message that has it as its own text or paragraph.
     The passages with the fewest quote marks that name a message decide, the longest of them first,
@@ -87,7 +87,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.filter(lines, lambda x: _marks(x) == 0), "\n")
     parsed = materialize(messages.where(F.col("message_id").isNotNull()).select(
         "message_id", F.array_max(F.transform(lines, _marks)).alias("quote_levels"),
-        F.btrim(F.regexp_replace(F.btrim(own, F.lit(_BLANK)), r"(?:^|\n)[^\n]* wrote:$", ""), F.lit(_BLANK)).alias("text"),
+        F.btrim(F.regexp_replace(F.btrim(own, F.lit(_BLANK)), _INTRODUCTION, ""), F.lit(_BLANK)).alias("text"),
         _passages(F.col("text")).alias("passages")).withColumn("names", _names(F.col("passages"))).drop("passages"), "messages")
 
     names = parsed.select("message_id", F.explode("names").alias("n")).select(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskstar.llm.spans import matches
+from deskstar.llm.spans import bound, matches, running
 from deskstar.session import materialize, path_exists
 
 
@@ -46,12 +46,14 @@ def rules_version(rules: tuple[Rule, ...] = RULES) -> str:
 
 
 def secrets_in(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """Secrets of a text: an array of ``start, rank, end, kind`` by start and then by rule."""
+    """Secrets of a text: an array of ``start, rank, end, kind, first_byte, last_byte`` by start and then by
+    rule; ends are exclusive."""
     def found(rank: int, rule: Rule) -> Column:
         long_enough = lambda m: F.char_length(F.regexp_extract(m["value"], rule.pattern, rule.group)) >= rule.least
         hits = matches(text, rule.pattern, rule.holds)
         return F.transform(F.filter(hits, long_enough) if rule.least > 1 else hits, lambda m: F.struct(
-            m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(rule.name).alias("kind")))
+            m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(rule.name).alias("kind"),
+            m["first_byte"].alias("first_byte"), m["last_byte"].alias("last_byte")))
     return F.sort_array(F.concat(*[found(i, r) for i, r in enumerate(rules)]))
 
 
@@ -86,11 +88,14 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 def redact(text: Column, findings: Column) -> Column:
     """The text with every finding replaced by ``[kind]``; of findings that overlap, the first
     stands for all."""
-    def step(seen: Column, m: Column) -> Column:
-        fresh = m["start"] >= seen["at"]
-        gap = F.substr(text, seen["at"] + 1, m["start"] - seen["at"])
-        return F.struct(F.greatest(seen["at"], m["end"]).alias("at"),
-                        F.when(fresh, F.concat(seen["out"], gap, F.lit("["), m["kind"], F.lit("]"))).otherwise(seen["out"]).alias("out"))
-    return F.when(F.size(findings) > 0, F.aggregate(
-        findings, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step,
-        lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))).otherwise(text)
+    def rebuilt(raw: Column, done: Column) -> Column:
+        """``done`` tells up to which byte the findings before each one reach."""
+        def piece(m: Column, i: Column) -> Column:
+            gap = raw.substr(F.get(done, i).cast("int") + 1, (m["first_byte"] - F.get(done, i)).cast("int"))
+            return F.when(m["first_byte"] >= F.get(done, i), F.concat(gap.cast("string"), F.lit("["), m["kind"], F.lit("]"))).otherwise("")
+        last = F.greatest(F.get(done, F.size(done) - 1), F.element_at(findings, -1)["last_byte"]).cast("int")
+        return F.concat(F.array_join(F.transform(findings, piece), ""), raw.substr(last + 1, F.octet_length(raw)).cast("string"))
+
+    ends = F.transform(findings, lambda m: m["last_byte"])
+    return F.when(F.size(findings) > 0, bound(text.cast("binary"), lambda raw: bound(
+        running(ends, F.greatest), lambda done: rebuilt(raw, done)))).otherwise(text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,13 +11,38 @@ from pyspark.sql import functions as F
 # one takes their place first, so that positions stay as they are.
 _OPEN, _CLOSE, _OTHER = "\u0001", "\u0002", "\u0003"
 
-_MATCHES = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
+_MATCHES = "array<struct<start:bigint,end:bigint,value:string,before:string,after:string,first_byte:bigint,last_byte:bigint>>"
+#: Numbers that are added up in one go.
+_STRETCH = 128
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of longs, all those before it merged into one, beginning with 0.
+
+    A list that grows by one number is copied each time, so numbers are merged in stretches, and then the
+    stretches: the time is about linear for millions of them.
+    """
+    def scan(numbers: Column, first: Column) -> Column:
+        start = F.struct(first.cast("long").alias("at"), F.array().cast("array<bigint>").alias("seen"))
+        step = lambda s, x: F.struct(merge(s["at"], x).alias("at"), F.concat(s["seen"], F.array(s["at"])).alias("seen"))
+        return F.aggregate(numbers, start, step, lambda s: s["seen"])
+
+    zero = F.lit(0).cast("long")
+    cut = lambda numbers: F.transform(F.sequence(F.lit(0), F.greatest(F.size(numbers) - 1, F.lit(0)), F.lit(_STRETCH)),
+                                      lambda i: F.slice(numbers, i + 1, _STRETCH))
+    total = lambda numbers: F.aggregate(numbers, zero, lambda a, b: merge(a, b))
+    return bound(bound(values, cut), lambda stretches: F.flatten(F.zip_with(stretches, scan(F.transform(stretches, total), zero), scan)))
 
 
 def matches(text: Column, pattern: str, holds: str, context: int = 0) -> Column:
-    """All leftmost non-overlapping matches of ``pattern`` in ``text``, in order: an array of
-    ``start, end, value, before`` with positions in code points, ``end`` exclusive, and up to
-    ``context`` characters of text before the match, back to the match before it.
+    """All leftmost non-overlapping matches of ``pattern`` in ``text``, in order: an array of ``start, end,
+    value, before, after, first_byte, last_byte``. Positions are in code points and in bytes of UTF-8, ends
+    exclusive; ``before`` and ``after`` hold up to ``context`` characters on each side, up to the next match.
 
     ``holds`` is a string that every match contains; texts without it are not searched.
     The pattern must not match control characters.
@@ -25,19 +52,19 @@ def matches(text: Column, pattern: str, holds: str, context: int = 0) -> Column:
     empty = F.array().cast(_MATCHES)
 
     def located(part: Column) -> Column:
-        def step(seen: Column, i: Column) -> Column:
-            value, outside = F.get(part, i), F.get(part, i - 1)
-            start = seen["at"] + F.char_length(outside)
-            end = start + F.char_length(value)
-            before = F.right(outside, F.lit(context)) if context else F.lit("")
-            found = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"))
-            return F.struct(end.alias("at"), F.concat(seen["found"], F.array(found)).alias("found"))
-
-        return F.aggregate(F.sequence(F.lit(1), F.size(part) - 1, F.lit(2)),
-                           F.struct(F.lit(0).cast("long").alias("at"), empty.alias("found")), step, lambda s: s["found"])
-
-    # The array of one element names the parts, so that they are computed once.
-    found = F.get(F.transform(F.array(parts), lambda p: F.when(F.size(p) > 1, located(p)).otherwise(empty)), F.lit(0))
+        def at(starts: Column, first_bytes: Column) -> Column:
+            def match(i: Column) -> Column:
+                value, start, first = F.get(part, i), F.get(starts, i), F.get(first_bytes, i)
+                side = lambda cut, j: cut(F.get(part, j), F.lit(context)) if context else F.lit("")
+                return F.struct(start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value"),
+                                side(F.right, i - 1).alias("before"), side(F.left, i + 1).alias("after"),
+                                first.alias("first_byte"), (first + F.octet_length(value)).alias("last_byte"))
+            return F.transform(F.sequence(F.lit(1), F.size(part) - 1, F.lit(2)), match)
+
+        ends = lambda length: running(F.transform(part, lambda x: length(x).cast("long")), lambda a, b: a + b)
+        return bound(ends(F.char_length), lambda starts: bound(ends(F.octet_length), lambda first_bytes: at(starts, first_bytes)))
+
+    found = bound(parts, lambda p: F.when(F.size(p) > 1, located(p)).otherwise(empty))
     return F.when(text.contains(holds), found).otherwise(empty) if holds else F.when(text.isNotNull(), found).otherwise(empty)
 
 

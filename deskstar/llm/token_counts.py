@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Distinct pre-tokens whose counts one Python worker remembers.
 REMEMBERED = 1_000_000
+#: Characters from which a pre-token is merged on its own.
+LONG_WORD = 500
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -51,7 +54,52 @@ class PairMerger:
         new = [word for word in set().union(*texts) if word not in self.known]
         for i in range(0, len(new), 50_000):
             words = new[i:i + 50_000]
-            self.known.update(zip(words, self.count([w.encode() for w in words]).tolist()))
+            short = [w for w in words if len(w) <= LONG_WORD]
+            self.known.update(zip(short, self.count([w.encode() for w in short]).tolist()))
+            self.known.update((w, self.count_long(w.encode())) for w in words if len(w) > LONG_WORD)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of symbols, ``none`` if they are never merged."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), self.none - 1)
+        return np.where(self.keys[at] == keys, self.ranks[at], self.none)
+
+    def count_long(self, word: bytes) -> int:
+        """Symbols left of one word of any length. Its pairs are listed by rank, so that a round touches
+        only the pairs of the lowest rank and their neighbours."""
+        symbols = self.first[np.frombuffer(word, dtype=np.uint8)]
+        size = left = len(symbols)
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+        ranks, listed, waiting = np.full(size, self.none), {}, []
+
+        def enlist(at: np.ndarray) -> None:
+            at = at[after[at] < size]
+            ranks[at] = self.rank(symbols[at], symbols[after[at]])
+            at = at[ranks[at] < self.none]
+            at = at[np.argsort(ranks[at], kind="stable")]
+            for same in np.split(at, np.flatnonzero(np.diff(ranks[at])) + 1) if len(at) else []:
+                rank = int(ranks[same[0]])
+                if rank not in listed:
+                    heapq.heappush(waiting, rank)
+                listed.setdefault(rank, []).append(same)
+
+        enlist(np.arange(size - 1))
+        while waiting:
+            rank = heapq.heappop(waiting)
+            at = np.unique(np.concatenate(listed.pop(rank)))
+            at = at[ranks[at] == rank]
+            if not len(at):
+                continue
+            # In a run such as "aaa" the pairs overlap: every other one, from the left, is merged.
+            where, goes_on = np.arange(len(at)), np.append(False, after[at[:-1]] == at[1:])
+            at = at[(where - np.maximum.accumulate(np.where(goes_on, 0, where))) % 2 == 0]
+            gone = after[at]
+            symbols[at], ranks[gone], ranks[at], after[at] = self.merged[rank], self.none, self.none, after[gone]
+            inside = after[at] < size
+            before[after[at][inside]] = at[inside]
+            left -= len(at)
+            enlist(np.unique(np.concatenate([at, before[at][before[at] >= 0]])))
+        return left
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """Symbols left of each word. All words are merged together: in every round, each word's
@@ -60,9 +108,7 @@ class PairMerger:
         symbols = self.first[np.frombuffer(b"".join(words), dtype=np.uint8)]
         word = np.repeat(np.arange(len(words)), counts)
         while len(symbols) > 1:
-            keys = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, keys), self.none - 1)
-            rank = np.where((self.keys[at] == keys) & (word[:-1] == word[1:]), self.ranks[at], self.none)
+            rank = np.where(word[:-1] == word[1:], self.rank(symbols[:-1], symbols[1:]), self.none)
             rank = np.append(rank, self.none)
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(starts, len(word)))

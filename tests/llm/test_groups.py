@@ -1,6 +1,7 @@
 """Near duplicates, vector search, source mixing and reply threads against brute force."""
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,8 +10,14 @@ from deskstar.llm import ngram_join, source_mixing, vector_search
 from deskstar.llm.reply_threads import link_replies
 
 
+def shingles(text):
+    lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
 def brute_groups(texts):
-    sets = [set(ngram_join.ngram_set(t).tolist()) for t in texts]
+    sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
@@ -22,7 +29,7 @@ def brute_groups(texts):
 
 def test_near_duplicate_groups(spark):
     pick = random.Random(5)
-    texts = [None, "", " ", "a", "A", "a b", "A  B", "b a"]
+    texts = [None, "", " ", "a", "A", "a b", "A  B", "b a", "É é\xa0x\x0by", "é é\xa0x y", "long " * 50_000 + "tail"]
     for _ in range(60):
         base = [pick.choice("abcdEFgh") + str(pick.randint(0, 30)) for _ in range(pick.choice([3, 5, 8, 10, 12, 14, 18, 40, 90]))]
         for _ in range(pick.randint(1, 10)):
@@ -67,6 +74,34 @@ def test_mixture_keeps_its_weights(spark):
     assert laid_out == [r.doc_id for r in mixed]
 
 
+def test_schedule_takes_the_earliest_deadline(spark):
+    # The same rule slot by slot, without cycles, until the first source has no block left.
+    pick = random.Random(8)
+    for _ in range(40):
+        parts = [pick.randint(1, 9) for _ in range(pick.randint(1, 6))]
+        blocks, total = [pick.randint(0, 60) for _ in parts], sum(parts)
+        schedule = source_mixing.Schedule(blocks, parts)
+        slots = [schedule.slots(s, np.arange(n)).tolist() if n else [] for s, n in enumerate(blocks)]
+        assert sorted(x for at in slots for x in at) == list(range(sum(blocks)))
+        assert all(at == sorted(at) for at in slots)
+        if all(blocks):
+            had = [0] * len(parts)
+            for slot in range(sum(blocks)):
+                free = [(-(-(n + 1) * total // p), s) for s, (n, p) in enumerate(zip(had, parts)) if n * total // p <= slot]
+                source = min(free)[1]
+                assert slots[source][had[source]] == slot
+                had[source] += 1
+                if had[source] == blocks[source]:
+                    break
+
+
+def test_the_schedule_does_not_grow_with_the_blocks():
+    weights = [n ** 0.5 for n in (9_000_000_000_000, 70_000_000_000, 12_345)]
+    schedule = source_mixing.Schedule([9_000_000_000_000, 70_000_000_000, 12_345], weights)
+    assert sum(len(at) for stretches in schedule.stretches for *_, at in stretches) <= 4 * source_mixing.PARTS
+    assert int(schedule.slots(0, np.array([9_000_000_000_000 - 1]))[0]) == 9_070_000_012_345 - 1
+
+
 def test_long_mixtures_keep_uneven_weights(spark):
     docs = spark.range(140_000).select(F.col("id").alias("doc_id"), (F.col("id") % 7).cast("string").alias("source"))
     mixed = source_mixing.mix_sources(docs, dict.fromkeys("0123456", 1.0), block=1).orderBy("position").toPandas()
@@ -90,6 +125,13 @@ def parents_of(spark, rows):
     return {r.message_id: r.parent_id for r in link_replies(spark.createDataFrame(rows, "message_id long, text string")).collect()}
 
 
+def test_wrapped_introductions_are_removed(spark):
+    # Made-up mail: the line before the quote is wrapped before its last word.
+    rows = [(1, "Is the shop open?"), (2, "Yes.\n\nOn Monday, Ann <a@b.c>\nwrote:\n> Is the shop open?"), (3, "She never wrote:\nwhy?")]
+    got = {r.message_id: (r.parent_id, r.text) for r in link_replies(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: (None, "Is the shop open?"), 2: (1, "Yes."), 3: (None, "She never wrote:\nwhy?")}
+
+
 def test_each_quoted_passage_finds_its_message(spark):
     # Made-up mail: one paragraph of several, answers between quotes, two quoted messages, and only deeper quotes known.
     rows = [(1, "The lamp is broken.\n\nIt was blue.\n\nBye"), (2, "Which one?\n> It was blue."), (3, "A second matter"),
