@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskstar.llm import ngram_join, packing, quality_votes, secret_scan, source_mixing
 from deskstar.llm.choose import small
 from deskstar.llm.queries import tokenizer_file
+from deskstar.llm.ranks import rank_within
 from deskstar.session import materialize, run_dir
 
 
@@ -29,9 +30,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = materialize(ngram_join.similar_groups(docs).where("doc_id != component_id").select("doc_id"), "copies")
-    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates. Where ids repeat or are
+    missing, rows are numbered by id first, so one row of each group stays in any case."""
+    ids = docs.groupBy("doc_id").count().agg(F.coalesce(F.max(F.when(F.col("doc_id").isNull(), 2).otherwise(F.col("count"))), F.lit(0))).first()[0]
+    if ids > 1:
+        numbered = rank_within(docs.withColumn("_all", F.lit(0)), "_all", [F.asc_nulls_last("doc_id")], "_row").drop("_all")
+        numbered = materialize(numbered, "numbered_documents")
+    else:
+        numbered = docs.withColumn("_row", F.col("doc_id"))
+    groups = ngram_join.similar_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    copies = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")), "copies")
+    return numbered.join(small(copies), "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
