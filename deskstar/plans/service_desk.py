@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from deskstar.functions.privacy import hash_email_md5, mask_email, register_mask_function
 from deskstar.operators import dimensions as dims
-from deskstar.operators import facts, history, metrics
+from deskstar.operators import facts, history, metrics, summaries
 from deskstar.operators.quality import check_group_total
+from deskstar.session import run_dir
 from deskstar.sources.tables import Tables
 
 #: Salt of the email hashes in the registered reports (a deployment passes its own secret).
@@ -152,6 +153,13 @@ def ticket_history_table(spark: SparkSession, root: str) -> DataFrame:
     return history.ticket_history_at_creation(_service(spark, root))
 
 
+def support_period_figures_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Weekly and monthly figures per team, from stored daily summaries of the tickets."""
+    store = store or run_dir(spark, "daily_summaries")
+    summaries.store_summaries(summaries.daily_summaries(_service_fact(spark, root)), store)
+    return summaries.period_figures(spark.read.parquet(store))
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements of the same reports.
 

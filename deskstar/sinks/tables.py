@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstar.session import path_exists, run_dir
@@ -102,44 +102,53 @@ def upsert_by_key(spark: SparkSession, current: str | None, updates: DataFrame,
 STORE_BUCKETS = 64
 
 
-def store_buckets(spark: SparkSession, store: str) -> dict[int, tuple[int, str]]:
-    """For every bucket of a store that holds rows, the load that wrote it last and its folder."""
+def store_parts(spark: SparkSession, store: str) -> dict[str, tuple[int, str | None]]:
+    """For every part of a store, the load that wrote it last and its folder (None if it is empty now)."""
     if not path_exists(spark, f"{store}/versions/_SUCCESS"):
         return {}
-    newest = spark.read.parquet(f"{store}/versions").groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("v"))
-    return {r["bucket"]: (r["v"]["version"], f"{store}/{r['v']['folder']}") for r in newest.collect()}
+    newest = spark.read.parquet(f"{store}/versions").groupBy("part").agg(F.max(F.struct("version", "folder")).alias("v"))
+    return {r["part"]: (r["v"]["version"], r["v"]["folder"] and f"{store}/{r['v']['folder']}") for r in newest.collect()}
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current rows of a store."""
-    return spark.read.parquet(*sorted(folder for _, folder in store_buckets(spark, store).values()))
+    return spark.read.parquet(*sorted(folder for _, folder in store_parts(spark, store).values() if folder))
+
+
+def replace_parts(rows: DataFrame, part: Column, parts: list[str], store: str, spread: str) -> None:
+    """Make ``rows`` the whole content of the given parts of a store; the files of all others stay.
+
+    ``part`` names the part of a row by letters, digits and hyphens; a large part is written by many tasks, by ranges
+    of the column ``spread``. New files go to a folder of their own. Then one entry for each part, all in
+    one file of the store's ``versions`` table, makes them current together: a load that fails before
+    that leaves the store as it was and can be run again. Assumes one writer per store at a time.
+    """
+    spark = rows.sparkSession
+    version = max((v for v, _ in store_parts(spark, store).values()), default=0) + 1
+    folder = f"data/{version}-{uuid.uuid4().hex[:10]}"
+    (rows.withColumn("_part", part).repartitionByRange("_part", spread)
+     .write.partitionBy("_part").parquet(f"{store}/{folder}"))
+    written = [p for p in parts if path_exists(spark, f"{store}/{folder}/_part={p}")]
+    entries = [(version, p, f"{folder}/_part={p}" if p in written else None) for p in parts]
+    spark.createDataFrame(entries, "version long, part string, folder string").coalesce(1).write.mode("append").parquet(f"{store}/versions")
 
 
 def upsert_store(updates: DataFrame, key: str, store: str, buckets: int = STORE_BUCKETS) -> DataFrame:
     """Upsert into a store that is split by key into buckets, and return its current rows.
 
-    A load rewrites only the buckets that its keys fall into, each into a new folder; the files of all
-    others stay as they are and are not read. One entry for each new bucket, all in one file of the
-    store's ``versions`` table, then makes them current together. A load that fails before that leaves
-    the store as it was and can be run again. The number of buckets is fixed by the first load.
-    ``updates`` is read more than once, so pass a stored table. Assumes one writer per store at a time.
+    A load rewrites only the buckets that its keys fall into (see :func:`replace_parts`); all others are
+    not even read. The first load fixes the number of buckets. ``updates`` is read more than once, so pass
+    a stored table.
     """
-    spark, known = updates.sparkSession, store_buckets(updates.sparkSession, store)
-    version = max((v for v, _ in known.values()), default=0) + 1
+    spark, known = updates.sparkSession, store_parts(updates.sparkSession, store)
     if known:
-        buckets = spark.read.parquet(f"{store}/versions").agg(F.max("buckets")).first()[0]
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        buckets = int(next(iter(known)).split("-")[1])
+    bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)), F.lit(f"-{buckets}"))
     touched = sorted(r[0] for r in updates.select(bucket.alias("b")).distinct().collect())
-    if not touched:
-        return read_store(spark, store) if known else updates
-    old = [known[b][1] for b in touched if b in known]
-    merged = _merged(spark.read.parquet(*old) if old else None, updates, key)
-    folder = f"data/{version}-{uuid.uuid4().hex[:10]}"
-    merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(f"{store}/{folder}")
-    entries = [(version, buckets, b, f"{folder}/_bucket={b}") for b in touched]
-    entry = spark.createDataFrame(entries, "version long, buckets int, bucket int, folder string")
-    entry.coalesce(1).write.mode("append").parquet(f"{store}/versions")
-    return read_store(spark, store)
+    if touched:
+        old = [known[b][1] for b in touched if b in known]
+        replace_parts(_merged(spark.read.parquet(*old) if old else None, updates, key), bucket, touched, store, key)
+    return read_store(spark, store) if touched or known else updates
 
 
 def publish_layer(df: DataFrame, layer: str, name: str, database: str | None = None) -> str:

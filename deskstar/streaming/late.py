@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ LATE_SCHEMA = ("topic string, partition int, offset long, timestamp timestamp, c
 BATCH_SCHEMA = "batch_id long, input_rows long, latest long, watermark timestamp"
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a folder holds; nothing if it doesn't exist yet."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("r")).select("r.*")
@@ -22,13 +25,13 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every late message stored under ``folder``, with its window and the batch that brought it."""
-    return _stored(spark, f"{folder}/messages", LATE_SCHEMA)
+    return stored(spark, f"{folder}/messages", LATE_SCHEMA)
 
 
 def late_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: messages read, those stored as late, and the watermark in force."""
     late = read_late_messages(spark, folder).groupBy("batch_id").agg(F.count("*").alias("n"))
-    return (_stored(spark, f"{folder}/batches", BATCH_SCHEMA).join(late, "batch_id", "left")
+    return (stored(spark, f"{folder}/batches", BATCH_SCHEMA).join(late, "batch_id", "left")
             .select("batch_id", "input_rows", F.coalesce("n", F.lit(0)).alias("dropped_rows"), "watermark"))
 
 
@@ -39,7 +42,7 @@ def land_late_messages(batch: DataFrame, batch_id: int, folder: str, size: str =
     the results, so a replayed batch finds the same messages late and stores only those missing.
     """
     spark = batch.sparkSession
-    latest, again = _stored(spark, f"{folder}/batches", BATCH_SCHEMA).agg(
+    latest, again = stored(spark, f"{folder}/batches", BATCH_SCHEMA).agg(
         F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))), F.count_if(F.col("batch_id") == batch_id)).first()
     watermark = F.timestamp_micros(F.lit(latest).cast("long")) - F.expr(f"INTERVAL {delay}")
     number = F.lit(batch_id).cast("long").alias("batch_id")
@@ -58,10 +61,11 @@ def land_late_messages(batch: DataFrame, batch_id: int, folder: str, size: str =
          .write.mode("append").parquet(f"{folder}/batches"))
 
 
-def store_late_messages(messages: DataFrame, folder: str, checkpoint: str, size: str = "1 minute", delay: str = "5 seconds") -> None:
-    """Drain a stream of product messages, store the late ones under ``folder``, and stop; a later run
-    goes on from ``checkpoint``."""
+def drain_messages(messages: DataFrame, land: Callable[..., None], folder: str, checkpoint: str, size: str = "1 minute",
+                   delay: str = "5 seconds") -> None:
+    """Drain a stream of product messages, hand each batch to ``land`` with ``folder``, and stop; a later
+    run goes on from ``checkpoint``."""
     query = (messages.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, batch_id: land_late_messages(batch, batch_id, folder, size, delay))
+             .foreachBatch(lambda batch, batch_id: land(batch, batch_id, folder, size, delay))
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -184,7 +184,7 @@ def test_upsert_store_across_loads(spark, tmp_path):
         load([(3, "x"), (3, "y")])
     for _ in range(2):
         load([(2, "c"), (3, "d")])
-    assert max(version for version, _ in tsink.store_buckets(spark, store).values()) == 3
+    assert max(version for version, _ in tsink.store_parts(spark, store).values()) == 3
     assert sorted(map(tuple, tsink.read_store(spark, store).collect())) == [(1, "a"), (2, "c"), (3, "d")]
 
 
@@ -193,7 +193,7 @@ def test_a_load_rewrites_only_its_buckets(spark, tmp_path):
     rows = lambda keys, v: spark.createDataFrame([(k, v) for k in keys], "k int, v string")
     tsink.upsert_store(rows(range(500), "old"), "k", store, buckets=8)
     files = lambda: set(tsink.read_store(spark, store).inputFiles())
-    before, n_before = files(), len(tsink.store_buckets(spark, store))
+    before, n_before = files(), len(tsink.store_parts(spark, store))
     got = tsink.upsert_store(rows([7], "new"), "k", store, buckets=3)
     assert n_before == 8 and len(before - files()) == len(files() - before) == 1
     assert sorted(map(tuple, got.collect())) == [(k, "new" if k == 7 else "old") for k in range(500)]

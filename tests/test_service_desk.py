@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from deskstar.operators import facts, summaries
 from deskstar.plans import service_desk as sd
 from tests.oracle import assert_same, duck
 
@@ -126,3 +127,38 @@ def test_customer_context_with_a_hot_customer(spark):
             assert got[c] == ("new", 0, [])
         else:
             assert got[c] == ("returning", len(hist), [tid for _, tid in hist[:5]])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_period_figures_from_daily_summaries(spark, request, which, tmp_path):
+    root, store = request.getfixturevalue(which), str(tmp_path / "daily")
+    got = sd.support_period_figures_report(spark, root, store).collect()
+    rows = duck(root, f"""
+        SELECT p AS period, CAST(date_trunc(p, CAST(created_at AS DATE)) AS DATE) AS start, agent_team, count(*) AS n, count(DISTINCT customer_id) AS customers,
+               list((epoch_us(resolved_at) - epoch_us(created_at)) / 3600000000.0) FILTER (WHERE resolved_at IS NOT NULL) AS hours
+        FROM {sd.SERVICE_FACT_SQL}, (VALUES ('week'), ('month')) v(p) WHERE created_at IS NOT NULL GROUP BY ALL""")
+    want = {(r.period, r.start.date(), r.agent_team if isinstance(r.agent_team, str) else None): r for r in rows.itertuples()}
+    assert len(got) == len(want)
+    for r in got:
+        w = want[r.period, r.period_start, r.agent_team]
+        hours = sorted(w.hours) if w.hours is not None and hasattr(w.hours, "__len__") else []
+        assert (r.tickets, r.resolved) == (w.n, len(hours)) and abs(r.customers - w.customers) <= 0.05 * w.customers
+        if not hours:
+            assert r.avg_hours is r.p50_hours is r.p90_hours is None
+            continue
+        assert r.avg_hours == pytest.approx(sum(hours) / len(hours))
+        for share, value in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
+            slack = max(1, 0.01 * len(hours))
+            assert value in hours
+            assert hours.index(value) - slack <= share * len(hours) <= len(hours) - hours[::-1].index(value) + slack
+
+    # Loading one day again replaces its summary and no other.
+    stored = spark.read.parquet(store)
+    day = stored.agg(F.min("day")).first()[0]
+    again = facts.service_silver(spark.read.parquet(f"{root}/service_tickets.parquet")).where(F.to_date("created_at") == F.lit(day))
+    files = set(stored.where(F.col("day") != F.lit(day)).inputFiles())
+    before = stored.agg(F.count("*"), F.sum("tickets")).first()
+    summaries.store_summaries(summaries.daily_summaries(again), store)
+    after = spark.read.parquet(store)
+    assert after.agg(F.count("*"), F.sum("tickets")).first() == before
+    assert sum(f in set(after.inputFiles()) for f in files) >= len(files) - 1
