@@ -20,7 +20,7 @@ from deskstar.session import materialize
 #: Word classes, and rounds of exchanges in which half of the frequent words may move.
 CLASSES, ROUNDS = 64, 10
 #: Words with at least this share of all tokens are frequent, so there cannot be more than its inverse.
-FREQUENT_SHARE = 1 / 65_536
+FREQUENT_SHARE = 1 / 131_072
 #: Tokens that are looked up together.
 BLOCK = 1 << 20
 #: Transitions that the overall class frequencies are worth.
@@ -197,46 +197,49 @@ def _place_rare(blocks: DataFrame, classed: np.ndarray, table: np.ndarray) -> Da
     classes, n_frequent = len(table), len(classed)
 
     def occurrences(batches):
+        """One row for each block and word, with the classes around each occurrence as 16-bit numbers."""
         known = np.append(classed, classes)  # the last class stands for rare neighbours
         for batch in batches:
             for row in _rows(batch):
                 codes, before, at = _numbers(row)
                 at = at[codes[at] >= n_frequent]
-                near = [known[np.minimum(x, n_frequent)] for x in (before[at], codes[at + 1])]
-                words = row["rare"].values.take(pa.array(codes[at] - n_frequent))
-                yield pa.RecordBatch.from_arrays([words, *map(pa.array, near)], names=["word", "before", "after"])
+                at = at[np.argsort(codes[at], kind="stable")]
+                around = known[np.minimum(before[at], n_frequent)] * (classes + 1) + known[np.minimum(codes[at + 1], n_frequent)]
+                words, starts = np.unique(codes[at], return_index=True)
+                ends = pa.py_buffer(np.append(starts, len(at)).astype(np.int32) * 2)
+                packed = pa.Array.from_buffers(pa.binary(), len(words), [None, ends, pa.py_buffer(around.astype(np.uint16))])
+                yield pa.RecordBatch.from_arrays([row["rare"].values.take(pa.array(words - n_frequent)), packed], names=["word", "around"])
 
     sizes = table.sum(axis=0)
     logs = _log_transitions(table, sizes)
     enter, leave = np.vstack([logs, np.zeros(classes)]), np.vstack([logs.T, np.zeros(classes)])
-    share = np.log10(sizes + 1)
+    fit = (enter[:, None] + leave[None] - np.log10(sizes + 1)).reshape(-1, classes)
 
     def choose(batches):
         """Words come sorted; the last word of a batch may go on in the next one."""
         def placed(words, n, sums):
-            best = (sums - n[:, None] * share).argmax(axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n), pa.array(best)], names=["word", "n", "class"])
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n), pa.array(sums.argmax(axis=1))], names=["word", "n", "class"])
 
-        last, last_n, last_sum = None, 0, 0
+        last, last_n, last_sum = None, None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            runs = pa.compute.run_end_encode(batch.column("word"))
-            words, ends = runs.values.to_pylist(), runs.run_ends.to_numpy()
-            starts = np.append(0, ends[:-1])
-            sums = np.add.reduceat(enter[batch.column("before").to_numpy()] + leave[batch.column("after").to_numpy()], starts)
-            n = (ends - starts).astype(np.int64)
+            runs, near = pa.compute.run_end_encode(batch.column("word")), pa.compute.binary_length(batch.column("around")).to_numpy() // 2
+            words, starts = runs.values.to_pylist(), np.append(0, runs.run_ends.to_numpy()[:-1])
+            around = np.frombuffer(b"".join(batch.column("around").to_pylist()), dtype=np.uint16)
+            n = np.add.reduceat(near.astype(np.int64), starts)
+            sums = np.add.reduceat(fit[around], np.cumsum(n) - n)
             if words[0] == last:
-                n[0] += last_n
-                sums[0] += last_sum
+                n[0] += last_n[0]
+                sums[0] += last_sum[0]
             elif last is not None:
-                yield placed([last], np.array([last_n]), last_sum[None])
-            last, last_n, last_sum = words[-1], n[-1], sums[-1]
+                yield placed([last], last_n, last_sum)
+            last, last_n, last_sum = words[-1], n[-1:], sums[-1:]
             yield placed(words[:-1], n[:-1], sums[:-1])
         if last is not None:
-            yield placed([last], np.array([last_n]), last_sum[None])
+            yield placed([last], last_n, last_sum)
 
-    found = blocks.select("train", "size", "codes", "rare").mapInArrow(occurrences, "word binary, before long, after long")
+    found = blocks.select("train", "size", "codes", "rare").mapInArrow(occurrences, "word binary, around binary")
     return found.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word binary, n long, class long")
 
 
