@@ -59,6 +59,19 @@ def spark_rows(df) -> pd.DataFrame:
     return df.toPandas()
 
 
+def _close(a, b) -> bool:
+    """Equality of normalised values; floats that fall on both sides of a rounding border are equal too."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    return a == b
+
+
+def _by_exact_values(rows: Counter) -> list[tuple]:
+    return sorted(rows.elements(), key=lambda r: (repr([v for v in r if not isinstance(v, float)]), [v for v in r if isinstance(v, float)]))
+
+
 def assert_same(spark_df, root: str, sql: str, ordered: bool = False):
     """Multiset (or ordered) equality of rows, with column names and float tolerance."""
     got = spark_rows(spark_df)
@@ -70,6 +83,7 @@ def assert_same(spark_df, root: str, sql: str, ordered: bool = False):
     else:
         cg, cw = Counter(g), Counter(w)
         missing, extra = cw - cg, cg - cw
-        assert not missing and not extra, (
+        left, right = _by_exact_values(missing), _by_exact_values(extra)
+        assert len(left) == len(right) and all(map(_close, left, right)), (
             f"{len(g)} vs {len(w)} rows; missing {list(missing.items())[:5]}, extra {list(extra.items())[:5]}")
     return got

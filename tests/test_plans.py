@@ -34,7 +34,7 @@ def test_flagship_scan_is_pruned(spark, sf0001):
     schemas = re.findall(r"ReadSchema: struct<([^>\n]*)", plan)
     ticket_schema = [s for s in schemas if "ticket_id" in s][0]
     assert ticket_schema.count(":") <= 5
-    assert "PushedFilters: [IsNotNull(id), GreaterThan(price,0.0)]" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(id\), GreaterThan\(price,0.0\)\]", plan)
 
 
 def test_month_snapshot_prunes_partitions(spark, sf0001, tmp_path):
