@@ -37,6 +37,15 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
+def _pack(codes: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones: as most are small, this compresses well."""
+    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -49,9 +58,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``word, n`` over all texts."""
     def count(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
+            for at in range(0, batch.num_rows, 500):
                 seen = Counter()
-                for text in batch.column("text").slice(at, 2000):
+                for text in batch.column("text").slice(at, 500):
                     seen.update(tokens(text.as_py()))
                 yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -65,7 +74,7 @@ def _encode(docs: DataFrame, frequent: list[bytes]) -> DataFrame:
     def encode(batches):
         def block():
             rows = [pa.array([x], kind) for x, kind in zip(
-                (ids, train, [len(c) for c in codes], np.concatenate(codes).tobytes(), list(numbers)[len(shared.value):]),
+                (ids, train, [len(c) for c in codes], _pack(np.concatenate(codes)), list(numbers)[len(shared.value):]),
                 (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.binary())))]
             return pa.RecordBatch.from_arrays(rows, names=["doc_id", "train", "size", "codes", "rare"])
 
@@ -93,7 +102,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Scalar]]:
 def _numbers(row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of a block, the number of each token, the number before it, and where the training tokens are.
     Every text begins after an end."""
-    codes = np.frombuffer(row["codes"].as_py(), dtype=np.int32)
+    codes = _unpack(row["codes"])
     return codes, np.append(np.int32(0), codes[:-1]), np.flatnonzero(np.repeat(row["train"].as_py(), row["size"].values.to_numpy()))
 
 
@@ -213,7 +222,7 @@ def _place_rare(blocks: DataFrame, classed: np.ndarray, table: np.ndarray) -> Da
     sizes = table.sum(axis=0)
     logs = _log_transitions(table, sizes)
     enter, leave = np.vstack([logs, np.zeros(classes)]), np.vstack([logs.T, np.zeros(classes)])
-    fit = (enter[:, None] + leave[None] - np.log10(sizes + 1)).reshape(-1, classes)
+    fit = (enter[:, None] + leave[None] - np.log10(sizes + 1)).reshape(-1, classes).astype(np.float32)
 
     def choose(batches):
         """Words come sorted; the last word of a batch may go on in the next one."""
@@ -228,7 +237,7 @@ def _place_rare(blocks: DataFrame, classed: np.ndarray, table: np.ndarray) -> Da
             words, starts = runs.values.to_pylist(), np.append(0, runs.run_ends.to_numpy()[:-1])
             around = np.frombuffer(b"".join(batch.column("around").to_pylist()), dtype=np.uint16)
             n = np.add.reduceat(near.astype(np.int64), starts)
-            sums = np.add.reduceat(fit[around], np.cumsum(n) - n)
+            sums = np.add.reduceat(fit[around], np.cumsum(n) - n, dtype=np.float64)
             if words[0] == last:
                 n[0] += last_n[0]
                 sums[0] += last_sum[0]
@@ -273,7 +282,7 @@ def score_texts(docs: DataFrame, train: Column, classes: int = CLASSES, rounds:
     def look_up(batches):
         for batch in batches:
             for row in _rows(batch):
-                codes, size = np.frombuffer(row["codes"].as_py(), dtype=np.int32), row["size"].values.to_numpy()
+                codes, size = _unpack(row["codes"]), row["size"].values.to_numpy()
                 n = np.append(frequent_n, np.zeros(row["n_rare"].as_py(), dtype=np.int64))
                 kind = np.append(classed, np.full(row["n_rare"].as_py(), classes))
                 if row["known"].is_valid:
@@ -311,12 +320,13 @@ def score_texts(docs: DataFrame, train: Column, classes: int = CLASSES, rounds:
     logs = np.zeros((classes + 1, classes + 1))
     logs[:, :-1] = _log_transitions(pairs.reshape(classes + 1, -1)[:, :-1], sizes)
 
-    @F.pandas_udf("double")
-    def transitions(texts):
-        import pandas as pd
-
-        kinds = [np.frombuffer(t, dtype=np.uint8) for t in texts]
-        return pd.Series([float(logs[np.append(classed[0], k[:-1]), k].sum()) for k in kinds], dtype="float64")
-
-    return looked_up.select("doc_id", "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-                            (F.col("words_score") + transitions("classes")).alias("score"))
+    def add_transitions(batches):
+        for batch in batches:
+            kinds = [np.frombuffer(t.as_py(), dtype=np.uint8) for t in batch.column("classes")]
+            moves = np.array([logs[np.append(classed[0], k[:-1]), k].sum() for k in kinds], dtype=np.float64)
+            kept = [batch.column(c) for c in ("doc_id", "train", "n_tokens", "n_known", "base_score")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(batch.column("words_score").to_numpy() + moves)],
+                                             names=["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = looked_up.mapInArrow(add_transitions, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
