@@ -221,8 +221,19 @@ def warehouse_refresh_at(spark: SparkSession, products: DataFrame, tickets: Data
     tsink.replace_snapshot(products, f"`{database}`.bronze_products", months)
     tsink.replace_snapshot(cleaning.clean_tickets(tickets, as_of, keep_month=True),
                            f"`{database}`.bronze_tickets", months)
-    stg_p = staging.stg_products(spark.table(f"`{database}`.bronze_products"), as_of)
     stg_t = staging.stg_tickets(spark.table(f"`{database}`.bronze_tickets"), as_of)
+    return publish_product_star(spark.table(f"`{database}`.bronze_products"), stg_t, database, as_of, fail_on_mart, report_store)
+
+
+def publish_product_star(products: DataFrame, stg_t: DataFrame, database: str, as_of=DEFAULT_AS_OF, fail_on_mart: bool = True,
+                         report_store: str | None = None) -> DataFrame:
+    """Build the product star from lake rows and silver tickets, and check it; return the fact.
+
+    Staging is published as views, dimensions and fact as tables of ``database``. The quality report is
+    stored in ``report_store``; a failing mart check raises after that.
+    """
+    spark = products.sparkSession
+    stg_p = staging.stg_products(products, as_of)
     tsink.publish_layer(stg_p, "silver", f"{database}_stg_products")
     # The staging views feed dimensions, fact and several checks: compute them once.
     stg_p, stg_t = materialize(stg_p, "stg_products"), materialize(stg_t, "stg_tickets")
@@ -232,7 +243,7 @@ def warehouse_refresh_at(spark: SparkSession, products: DataFrame, tickets: Data
     dp, dc = spark.table(f"`{database}`.dim_product"), spark.table(f"`{database}`.dim_category")
     tsink.publish_layer(facts.fact_sales_support(stg_t, dp, dc, as_of), "gold", "fact_sales_support", database)
     fact = spark.table(f"`{database}`.fact_sales_support")
-    star = ProductStar(spark, "", as_of, bronze_products=spark.table(f"`{database}`.bronze_products"), stg_products=stg_p, stg_tickets=stg_t, dim_product=dp,
+    star = ProductStar(spark, "", as_of, bronze_products=products, stg_products=stg_p, stg_tickets=stg_t, dim_product=dp,
                        dim_category=dc, fact=fact)
     report = quality.quality_report(product_star_checks(star), store=report_store)
     if report_store:
