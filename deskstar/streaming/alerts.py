@@ -54,11 +54,12 @@ def overdue_alerts(tickets: DataFrame, as_of: str | None = None, hours: int = 48
         if alerted and not overdue or overdue and (not alerted or before != [team, created, resolved]):
             status = "withdrawn" if not overdue else "open" if resolved is None else "cleared"
             yield pd.DataFrame({"ticket_id": [key[0]], "agent_team": [team], "created": [created], "due": [due],
-                                "resolved": pd.array([resolved], dtype="Int64"), "state": [status]})
+                                "resolved": [_NEVER if resolved is None else resolved], "state": [status]})
 
     versions = tickets.where("ticket_id is not null").select(
         "ticket_id", "agent_team", F.unix_micros("created_at").alias("created"), F.unix_micros("resolved_at").alias("resolved"))
     changes = versions.groupBy("ticket_id").applyInPandasWithState(follow, _ALERT, _TICKET, "update", GroupStateTimeout.ProcessingTimeTimeout)
+    changes = changes.withColumn("resolved", F.nullif("resolved", F.lit(_NEVER)))
     return changes.select("ticket_id", "agent_team", *[F.timestamp_micros(c).alias(f"{c}_at") for c in ("created", "due", "resolved")], "state")
 
 
