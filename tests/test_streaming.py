@@ -88,6 +88,18 @@ def test_tickets_to_bronze_exactly_once(spark, tmp_path):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_ticket_partitions_are_drained_side_by_side(spark, tmp_path):
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "run")
+    rows = [tuple(f"{c}-{i}" for c in TICKET_EXPORT_SCHEMA.fieldNames()) for i in range(40)] + [tuple([None] * 20)]
+    for i, part in {0: rows[:25], 2: rows[25:]}.items():  # partition 1 has no messages
+        spark.createDataFrame(part, TICKET_EXPORT_SCHEMA).coalesce(1).write.option("maxRecordsPerFile", 10).parquet(f"{topic}/partition={i}")
+    out = streams.tickets_to_bronze_at(spark, topic, root, files_per_batch=1, runs=2, partitions=3)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
+    batches = {i: len(list((tmp_path / f"run/checkpoint/partition={i}/commits").glob("[0-9]*"))) for i in (0, 2)}
+    assert batches == {0: 3, 2: 2}
+    assert streams.tickets_to_bronze_at(spark, topic, str(tmp_path / "none"), partitions=0).isEmpty()
+
+
 def test_union_product_sources_keeps_both_sides(spark, sf0001):
     out = streams.union_product_sources(spark, sf0001)
     lake = spark.read.parquet(f"{sf0001}/product_snapshots.parquet").count()
