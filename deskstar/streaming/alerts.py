@@ -3,78 +3,68 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deskstar.session import materialize
 from deskstar.sinks.tables import read_store, store_parts, upsert_store
 
 ALERT_SCHEMA = "ticket_id string, agent_team string, created_at timestamp, due_at timestamp, resolved_at timestamp, state string"
 
-#: What is known of a ticket, with times in microseconds, and whether it has an alert.
-_TICKET = "agent_team string, created long, resolved long, alerted boolean"
-_ALERT = "ticket_id string, agent_team string, created long, due long, resolved long, state string"
-_HOUR, _NEVER = 3_600_000_000, 1 << 62
 
-
-def _pick(choose, known, values: pd.Series):
-    return choose([v for v in (known, *values) if not pd.isna(v)], default=None)
-
-
-def overdue_alerts(tickets: DataFrame, as_of: str | None = None, hours: int = 48) -> DataFrame:
-    """Changes to the alerts of a stream of ticket versions (``ALERT_SCHEMA``), for output mode ``update``.
+def ticket_times(tickets: DataFrame) -> DataFrame:
+    """What a stream of ticket versions has told of each ticket so far, for output mode ``update``.
 
     A ticket was created at the earliest and resolved at the latest time that its versions name, in
-    whatever order they come. One not resolved within ``hours`` gets an alert: ``open`` until it is resolved,
-    then ``cleared``. An alert that a version proves wrong later is ``withdrawn``. A ticket's own timer raises
-    its alert, without another message. The clock is the cluster's, and stands still at ``as_of`` (UTC) if that
-    is given. Versions without a ticket id are left out. The state is one small row for each ticket.
+    whatever order they come. Versions without a ticket id are left out. The state is one small row for
+    each ticket.
     """
-    end = _NEVER if as_of is None else int(dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-
-    def follow(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *before, alerted = state.get if state.exists else (None, None, None, False)
-        team, created, resolved = before
-        for rows in versions:
-            team = _pick(min, team, rows["agent_team"])
-            created, resolved = _pick(min, created, rows["created"]), _pick(max, resolved, rows["resolved"])
-        created, resolved = [None if t is None else int(t) for t in (created, resolved)]
-
-        now = min(state.getCurrentProcessingTimeMs() * 1000, end)
-        due = _NEVER if created is None else created + hours * _HOUR
-        late = resolved is None or resolved > due
-        overdue = late and due < now
-        state.update((team, created, resolved, overdue))
-        if late and now <= due < end:
-            state.setTimeoutDuration((due - now) // 1000 + 1)
-        if alerted and not overdue or overdue and (not alerted or before != [team, created, resolved]):
-            status = "withdrawn" if not overdue else "open" if resolved is None else "cleared"
-            yield pd.DataFrame({"ticket_id": [key[0]], "agent_team": [team], "created": [created], "due": [due],
-                                "resolved": [_NEVER if resolved is None else resolved], "state": [status]})
-
-    versions = tickets.where("ticket_id is not null").select(
-        "ticket_id", "agent_team", F.unix_micros("created_at").alias("created"), F.unix_micros("resolved_at").alias("resolved"))
-    changes = versions.groupBy("ticket_id").applyInPandasWithState(follow, _ALERT, _TICKET, "update", GroupStateTimeout.ProcessingTimeTimeout)
-    changes = changes.withColumn("resolved", F.nullif("resolved", F.lit(_NEVER)))
-    return changes.select("ticket_id", "agent_team", *[F.timestamp_micros(c).alias(f"{c}_at") for c in ("created", "due", "resolved")], "state")
+    return (tickets.where("ticket_id is not null").groupBy("ticket_id")
+            .agg(F.min("agent_team").alias("agent_team"), F.min("created_at").alias("created_at"), F.max("resolved_at").alias("resolved_at")))
 
 
 def with_clock(stream: DataFrame) -> DataFrame:
-    """The same stream, but with something new at every trigger, so that timers also run after a restart
-    and while no messages come."""
+    """The same stream, but with something new at every trigger, so that alerts also come due after a
+    restart and while no messages come."""
     ticks = stream.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
     return stream.unionByName(ticks.where("value < 0").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema]))
 
 
-def store_alerts(store: str):
-    """A ``foreachBatch`` function that keeps one row for each alert in ``store``. A batch that is
-    replayed after a failure stores the same rows again."""
-    def write(changes: DataFrame, batch_id: int) -> None:
+def alert_states(tickets: DataFrame, now: dt.datetime, hours: int) -> DataFrame:
+    """The alert of each ticket at the time ``now`` (``ALERT_SCHEMA``): ``open`` if it was not resolved within
+    ``hours``, ``cleared`` once it is, ``waiting`` while it has time left, and ``withdrawn`` if it needs none."""
+    late = F.col("resolved_at").isNull() | (F.col("resolved_at") > F.col("due_at"))
+    state = (F.when(F.col("due_at").isNull() | ~late, "withdrawn").when(F.col("due_at") >= F.lit(now), "waiting")
+             .when(F.col("resolved_at").isNull(), "open").otherwise("cleared"))
+    due = tickets.withColumn("due_at", F.col("created_at") + F.make_dt_interval(hours=F.lit(hours)))
+    return due.select("ticket_id", "agent_team", "created_at", "due_at", "resolved_at", state.alias("state"))
+
+
+def store_alerts(store: str, as_of: str | None = None, hours: int = 48):
+    """A ``foreachBatch`` function for :func:`ticket_times` that keeps one row in ``store`` for each ticket that
+    has an alert or may still get one.
+
+    Each batch updates the tickets that it names, and raises the alerts of waiting tickets whose time has
+    come, without another message of theirs. The clock stands still at ``as_of`` (UTC) if that is given. A
+    batch that is replayed after a failure stores the same tickets again.
+    """
+    end = None if as_of is None else dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
+
+    def write(tickets: DataFrame, batch_id: int) -> None:
+        spark, now = tickets.sparkSession, dt.datetime.now(dt.timezone.utc)
+        now = now if end is None else min(now, end)
+        changes = alert_states(tickets, now, hours)
+        if not store_parts(spark, store):
+            changes = changes.where("state != 'withdrawn'")
+        else:
+            stored, news = read_store(spark, store), materialize(changes, "ticket_news")
+            known = stored.select("ticket_id", F.lit(True).alias("known"))
+            waited = stored.where("state = 'waiting'").where(F.col("due_at") < F.lit(now)).join(news, "ticket_id", "left_anti")
+            changes = (news.join(known, "ticket_id", "left").where("known or state != 'withdrawn'").drop("known")
+                       .unionByName(alert_states(waited, now, hours)))
         upsert_store(materialize(changes, "alert_changes"), "ticket_id", store)
+
     return write
 
 
@@ -82,4 +72,4 @@ def read_alerts(spark: SparkSession, store: str) -> DataFrame:
     """The alerts that stand, open and cleared."""
     if not store_parts(spark, store):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return read_store(spark, store).where("state != 'withdrawn'")
+    return read_store(spark, store).where("state in ('open', 'cleared')")
