@@ -76,14 +76,14 @@ class DuplicateKeyError(ValueError):
     """Raised when an upsert batch holds the same key twice."""
 
 
-def _merged(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
+def _merged(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
     """``current`` rows whose key is not updated, plus all updates; a repeated key is an error."""
-    dup = updates.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
+    dup = updates.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
-        raise DuplicateKeyError(f"update batch repeats {key} {dup[0][key]!r}")
+        raise DuplicateKeyError("update batch repeats " + ", ".join(f"{k} {dup[0][k]!r}" for k in keys))
     if current is None:
         return updates
-    return current.join(updates.select(key), key, "left_anti").unionByName(updates.select(*current.columns))
+    return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*current.columns))
 
 
 def upsert_by_key(spark: SparkSession, current: str | None, updates: DataFrame, key: str, target: str) -> DataFrame:
@@ -94,7 +94,7 @@ def upsert_by_key(spark: SparkSession, current: str | None, updates: DataFrame,
     rejected, so the merge result is well defined. The anti join shuffles both sides by key once.
     """
     old = None if current is None else spark.read.parquet(current)
-    _merged(old, updates, key).write.mode("errorifexists").parquet(target)
+    _merged(old, updates, [key]).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -133,21 +133,25 @@ def replace_parts(rows: DataFrame, part: Column, parts: list[str], store: str, s
     spark.createDataFrame(entries, "version long, part string, folder string").coalesce(1).write.mode("append").parquet(f"{store}/versions")
 
 
-def upsert_store(updates: DataFrame, key: str, store: str, buckets: int = STORE_BUCKETS) -> DataFrame:
+def upsert_store(updates: DataFrame, key: str | list[str], store: str, buckets: int = STORE_BUCKETS,
+                 part: Column | None = None) -> DataFrame:
     """Upsert into a store that is split by key into buckets, and return its current rows.
 
     A load rewrites only the buckets that its keys fall into (see :func:`replace_parts`); all others are
-    not even read. The first load fixes the number of buckets. ``updates`` is read more than once, so pass
-    a stored table.
+    not even read. The first load fixes the number of buckets. Where new keys lie close together, such as
+    times, ``part`` can name the part of a row instead; it must follow from the key alone, and be the same
+    for every load. ``updates`` is read more than once, so pass a stored table.
     """
     spark, known = updates.sparkSession, store_parts(updates.sparkSession, store)
-    if known:
-        buckets = int(next(iter(known)).split("-")[1])
-    bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)), F.lit(f"-{buckets}"))
-    touched = sorted(r[0] for r in updates.select(bucket.alias("b")).distinct().collect())
+    keys = [key] if isinstance(key, str) else key
+    if part is None:
+        if known:
+            buckets = int(next(iter(known)).split("-")[1])
+        part = F.concat(F.pmod(F.xxhash64(*keys), F.lit(buckets)), F.lit(f"-{buckets}"))
+    touched = sorted(r[0] for r in updates.select(part.alias("p")).distinct().collect())
     if touched:
-        old = [known[b][1] for b in touched if b in known]
-        replace_parts(_merged(spark.read.parquet(*old) if old else None, updates, key), bucket, touched, store, key)
+        old = [known[p][1] for p in touched if p in known]
+        replace_parts(_merged(spark.read.parquet(*old) if old else None, updates, keys), part, touched, store, keys[0])
     return read_store(spark, store) if touched or known else updates
 
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from deskstar.operators.nested import window_payload
+from deskstar.session import materialize
 from deskstar.sinks import jdbc
+from deskstar.sinks.tables import read_store, store_parts, upsert_store
 
 WINDOW_KEYS = ["category_hash", "window_start", "window_end"]
+WINDOW_SCHEMA = "category string, window_start timestamp, window_end timestamp, total_products long, avg_price double"
 
 
 def with_event_time(stream: DataFrame, col: str = "ts", delay: str = "5 seconds") -> DataFrame:
@@ -45,13 +48,19 @@ def create_window_table(spark: SparkSession, url: str, table: str) -> None:
         "PRIMARY KEY (category_hash, window_start, window_end))"])
 
 
-def upsert_windows(url: str, table: str):
+def upsert_windows(url: str | None, table: str):
     """A ``foreachBatch`` function merging each batch of closed windows into ``table``.
 
-    A replayed micro-batch merges the same keys to the same values, so restarts are idempotent.
+    Without a database ``url``, ``table`` is the folder of a keyed store, with a part for each day: a batch
+    rewrites only the days of its windows. A replayed micro-batch merges the same keys to the same values,
+    so restarts are idempotent.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if url is None:
+            day = F.expr("string(unix_seconds(window_start) div 86400)")
+            upsert_store(materialize(batch, "closed_windows"), ["category", "window_start", "window_end"], table, part=day)
+            return
         keyed = batch.select(F.sha2("category", 256).alias("category_hash"), "category", "window_start", "window_end",
                              "total_products", "avg_price")
         jdbc.merge_upsert(keyed, url, table, WINDOW_KEYS, batch_size=100, long_text=("category",))
@@ -111,11 +120,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def price_windows_job(spark: SparkSession, messages: DataFrame, url: str, table: str, checkpoint: str,
+def price_windows_job(spark: SparkSession, messages: DataFrame, url: str | None, table: str, checkpoint: str,
                       once: bool = True, create: bool = True, query_name: str = "product_price_windows",
                       size: str = "1 minute", delay: str = "5 seconds",
                       state_partitions: int | None = None) -> tuple[StreamingQuery, ProgressLog]:
-    """Window the product topic stream and upsert closed windows into ``table``; checkpointed.
+    """Window the product topic stream and upsert closed windows into ``table`` (see :func:`upsert_windows`); checkpointed.
 
     Returns the query and a progress log whose rows count the messages the watermark dropped.
     With ``once`` the query drains what is available and stops; otherwise it keeps running with a
@@ -123,7 +132,7 @@ def price_windows_job(spark: SparkSession, messages: DataFrame, url: str, table:
     fixes the number of state partitions when the checkpoint is first created (default: the
     cluster's default parallelism); a restart keeps the number recorded in the checkpoint.
     """
-    if create:
+    if create and url is not None:
         create_window_table(spark, url, table)
     use_rocksdb_state(spark)
     log = ProgressLog(query_name)
@@ -150,8 +159,10 @@ def price_windows_job(spark: SparkSession, messages: DataFrame, url: str, table:
     return running, log
 
 
-def read_windows(spark: SparkSession, url: str, table: str) -> DataFrame:
+def read_windows(spark: SparkSession, url: str | None, table: str) -> DataFrame:
     """The keyed sink's contents in the window result schema."""
+    if url is None:
+        return read_store(spark, table) if store_parts(spark, table) else spark.createDataFrame([], WINDOW_SCHEMA)
     t = jdbc.read_table(spark, url, table)
     return t.select(F.col("CATEGORY").cast("string").alias("category"),
                     F.col("WINDOW_START").cast("timestamp").alias("window_start"),

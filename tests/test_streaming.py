@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from deskstar.plans import streams
 from deskstar.schemas import TICKET_EXPORT_SCHEMA
-from deskstar.streaming import late
+from deskstar.sinks import jdbc, tables as tsink
+from deskstar.streaming import late, windows
 from deskstar.streaming.windows import category_price_windows
 
 BASE = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -63,6 +64,35 @@ def test_windows_match_batch_result_and_restart_is_idempotent(spark, tmp_path):
     assert ("unknown", BASE, BASE + dt.timedelta(minutes=1), 1, 2.0) in want
 
 
+def test_windows_are_stored_on_shared_storage_or_in_a_database(spark, tmp_path):
+    # Made-up messages on three days; the folder is a URI, as shared storage has it.
+    toy, day = {"price": 2.0, "category": "toys"}, 86_400
+    topic = str(tmp_path / "topic")
+    _write_batches(spark, topic, [[(0, toy), (5, {"price": 4.0, "category": "toys"})], [(day, toy)], [(2 * day, toy)]])
+    stored, _ = streams.price_windows_at(spark, topic, (tmp_path / "run").as_uri(), runs=2)
+    url = jdbc.embedded_derby_url(spark, str(tmp_path / "sink"))
+    in_database, _ = streams.price_windows_at(spark, topic, str(tmp_path / "other"), runs=2, url=url)
+    minute = lambda s: (BASE + dt.timedelta(seconds=s), BASE + dt.timedelta(seconds=s + 60))
+    want = [("toys", *minute(0), 2, 3.0), ("toys", *minute(day), 1, 2.0)]
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, in_database.collect())) == want
+    assert stored.schema == in_database.schema
+
+
+def test_stored_windows_are_replaced_by_key_within_their_day(spark, tmp_path):
+    store = str(tmp_path / "store")
+    window = lambda category, day, n: (category, BASE + dt.timedelta(days=day), BASE + dt.timedelta(days=day, minutes=1), n, 1.0)
+    load = lambda i, *rows: windows.upsert_windows(None, store)(spark.createDataFrame(rows, windows.WINDOW_SCHEMA), i)
+    load(0)
+    assert windows.read_windows(spark, None, store).collect() == []
+    load(1, window("a", 0, 1), window("a", 1, 1), window("b", 1, 1))
+    first = tsink.store_parts(spark, store)
+    for _ in range(2):  # the second time as a replay
+        load(2, window("b", 1, 5), window("c", 1, 1))
+    want = [window("a", 0, 1), window("a", 1, 1), window("b", 1, 5), window("c", 1, 1)]
+    assert sorted(map(tuple, windows.read_windows(spark, None, store).collect())) == want
+    assert len(first) == 2 and len(set(first.items()) & set(tsink.store_parts(spark, store).items())) == 1
+
+
 def test_topic_to_lake_keeps_first_per_key_and_restarts_cleanly(spark, tmp_path):
     # Made-up messages: a resent payload, an earlier copy at a later offset, a rejected value.
     p = {"id": 7, "title": "t", "price": 1.5, "snapshot_month": "2024-01"}
