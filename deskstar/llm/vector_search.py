similar_embeddings: score vectors in one matrix product

Symptom: Finding the nearest embeddings took 773 CPU seconds per input GB, 630 of each 805 task seconds in Python.
Evidence: The bounds left most pairs of query and vector, and both vectors of each pair were copied to compute its score.
Fix: The bounds now drop whole vectors and queries, and one matrix product scores the rest; only queries with new candidates are sorted again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 160 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3883 -> 359 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 168 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 136 -> 113 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -43,29 +43,29 @@ class _Best:
 
     def look_at(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         """By the Cauchy-Schwarz inequality on each segment, no inner product is above the product
-        of the means plus the product of the deviations: pairs under the k-th best score so far
-        drop out, at each resolution in turn, and the rest are computed exactly."""
+        of the means plus the product of the deviations. At each resolution in turn, vectors that
+        cannot reach the k-th best score so far of any query drop out, and so do queries that none
+        of them can serve; all scores of the rest are computed exactly, in one matrix product."""
         x = vectors.astype(np.float64)
-        slack = 1 + 1e-9 * self.largest * float(np.abs(x).max(initial=0)) * x.shape[1]
-        q = v = None
+        highest = self.largest * float(np.abs(x).max(initial=0)) * x.shape[1]
+        least = self.least - 1 - 1e-9 * highest
+        q, v = np.arange(len(self.ids)), np.arange(len(ids))
         for level, segments in zip(self.levels, RESOLUTIONS):
-            own = np.hstack(_segment_statistics(x, segments))
-            if q is None:
-                q, v = np.nonzero(level @ own.T + slack >= self.least[:, None])
-            else:
-                near = np.einsum("ij,ij->i", level[q], own[v]) + slack >= self.least[q]
-                q, v = q[near], v[near]
-        other = self.ids[q] != ids[v]
-        q, v = q[other], v[other]
-        scores = np.einsum("ij,ij->i", self.queries[q], vectors[v])
-        better = scores >= self.least[q]
-        rows = np.vstack([self.found, np.column_stack([q, scores, ids[v]])[better]])
+            near = level[q] @ np.hstack(_segment_statistics(x[v], segments)).T >= least[q, None]
+            q, v = q[near.any(axis=1)], v[near.any(axis=0)]
+        # Doubles multiply much faster than whole numbers, and are exact up to 2 ** 53.
+        number = np.float64 if highest < 2 ** 53 else np.int64
+        scores = self.queries[q].astype(number) @ vectors[v].astype(number).T
+        better = np.nonzero(scores >= self.least[q, None])
+        scores, q, v = scores[better].astype(np.int64), q[better[0]], v[better[1]]
+        new = np.column_stack([q, scores, ids[v]])[self.ids[q] != ids[v]]
+        changed = np.isin(self.found[:, 0], new[:, 0])
+        rows = np.vstack([self.found[changed], new])
         rows = rows[np.lexsort((rows[:, 2], -rows[:, 1], rows[:, 0]))]
-        starts = np.searchsorted(rows[:, 0], rows[:, 0])
-        self.found = rows[np.arange(len(rows)) - starts < self.k]
-        full = np.flatnonzero(np.bincount(self.found[:, 0], minlength=len(self.ids)) == self.k)
-        last = np.searchsorted(self.found[:, 0], full, side="right") - 1
-        self.least[full] = self.found[last, 1]
+        rank = np.arange(len(rows)) - np.searchsorted(rows[:, 0], rows[:, 0])
+        self.found = np.vstack([self.found[~changed], rows[rank < self.k]])
+        last = rows[rank == self.k - 1]
+        self.least[last[:, 0]] = last[:, 1]
 
 
 def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

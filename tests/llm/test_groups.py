@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,6 +61,23 @@ def test_nearest_vectors(spark):
     assert not got
 
 
+def test_comparing_many_pairs_copies_no_vectors():
+    numbers = np.random.default_rng(8)
+    for largest in (1000, 2 ** 27):  # scores under and over 2 ** 53
+        ids = np.append(np.arange(400), np.arange(100))  # a hundred rows repeat
+        vectors = numbers.integers(-largest, largest, (400, 256))[ids]
+        search = vector_search._Best(ids[:100], vectors[:100], 3)
+        tracemalloc.start()
+        for at in range(0, 500, 250):
+            search.look_at(ids[at:at + 250], vectors[at:at + 250])
+        assert tracemalloc.get_traced_memory()[1] < 100 * 250 * 256
+        tracemalloc.stop()
+        for q in range(100):
+            scores = vectors @ vectors[q]
+            best = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:3]
+            assert search.found[search.found[:, 0] == q].tolist() == [[q, scores[i], ids[i]] for i in best]
+
+
 def test_mixture_keeps_its_weights(spark):
     rows = [(i, "big" if i % 10 < 6 else "mid" if i % 10 < 9 else None) for i in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
