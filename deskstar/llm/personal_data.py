personal_data: rule out most places in a text at the first character

Symptom: Finding personal data in documents (document_personal_data) took 424 CPU seconds per input GB, nearly all in one stage that runs the patterns.
Evidence: Over 0.1 GB of documents, the account pattern alone took about 70 of 115 CPU seconds: after each non-letter it tried the codes of all 77 countries.
Fix: The account pattern first looks for two capitals and two digits, and the address pattern for a digit, before checking what stands in front; matches stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 419 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2766 -> 1353 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 67 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 216 -> 206 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -31,7 +31,7 @@ def _account_pattern() -> str:
     for country, length in ACCOUNT_LENGTHS.items():
         by_length.setdefault(length, []).append(country)
     kinds = "|".join(rf"(?:{'|'.join(c)})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in by_length.items())
-    return rf"(?<![A-Za-z0-9])(?:{kinds})(?![A-Za-z0-9])"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{kinds})(?![A-Za-z0-9])"
 
 
 def luhn(value: Column) -> Column:
@@ -77,14 +77,15 @@ class Kind:
 
 
 # A pattern that could start anywhere in a long run of its own characters only starts at the run's
-# beginning or where the last match ended; starting later in the run cannot match either.
+# beginning or where the last match ended; starting later in the run cannot match either. What a match
+# begins with is tested before what precedes it, as that rules out most places at the least cost.
 _LOCAL = "A-Za-z0-9._%+-"
 
 #: Kinds in the order in which their spans are listed.
 KINDS = (
     Kind("email", rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@",
          lambda v: F.lit(True), "e?mails?|contact|write to"),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".",
+    Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", ".",
          lambda v: F.forall(F.split(v, r"\."), lambda p: F.char_length(F.ltrim(p, F.lit("0"))).between(0, 3)
                             & (F.coalesce(F.right(p, F.lit(9)).cast("int"), F.lit(0)) <= 255)),
          "address|host|server|ip", "version|release|section|chapter"),
