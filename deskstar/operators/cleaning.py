join_products_tickets: shuffle texts it doesn't return as a digest

Symptom: Joining products to cleaned tickets shuffled 133 MB for 0.04 GB of input, over three times what it reads.
Evidence: 118 MB of it came from removing repeated tickets, which sent all 20 columns to the next stage; the join uses five.
Fix: clean_tickets can be told which columns to return; rows are still compared whole, with the texts left out as one SHA-256 digest.
Effect: at 1 GB of input CPU 382 -> 284 s, shuffle 1.34 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 252 -> 136 MB; at 6 GB of input CPU 1386 -> 1050 s, shuffle 8.17 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 638 -> 474 MB; with hot keys, at 1 GB of input CPU 353 -> 302 s, shuffle 1.34 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -50,9 +50,19 @@ def drop_empty_rows(df: DataFrame) -> DataFrame:
     return df.where(F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in df.columns]) != "")
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove exact repeated rows (one shuffle on the whole row; repeats combine map-side)."""
-    return df.dropDuplicates()
+def dedup_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Remove exact repeated rows (one shuffle on the whole row; repeats combine map-side).
+
+    ``columns`` names the ones to return, if not all. Rows are still compared whole, but the texts left
+    out are shuffled as one SHA-256 digest of their lengths and contents.
+    """
+    if columns is None:
+        return df.dropDuplicates()
+    texts = [c for c in _string_columns(df) if c not in columns]
+    others = [c for c in df.columns if c not in columns and c not in texts]
+    lengths = F.concat_ws(",", *[F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in texts])
+    digest = F.unhex(F.sha2(F.concat(lengths, F.lit(":"), F.concat_ws("", *texts)), 256))
+    return df.select(*columns, *others, digest.alias("_texts")).dropDuplicates().select(*columns)
 
 
 def dedup_keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -84,19 +94,20 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
 
 
-def clean_tickets(raw: DataFrame, as_of, keep_month: bool = False) -> DataFrame:
+def clean_tickets(raw: DataFrame, as_of, keep_month: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Clean one ticket export into the load-ready file.
 
     Rows without any text are removed; then, in this order: empty text is NULL; headers are
     normalised; exact repeats are removed; text is stripped of Unicode white space (a value left empty stays empty);
     the load month of ``as_of`` is stamped on every row, unless ``keep_month`` keeps each row's
     own month. Repeats are removed before stripping, so rows that differed only in padding all
-    survive.
+    survive. ``columns`` are the normalised names of those to return, ``snapshot_month`` among them, if
+    not all; the rows are the same.
     """
     # Empty rows go first, while the columns are as they were read: over a filter on the converted columns,
     # the optimizer would derive a condition for every subset of them.
     df = normalize_columns(blanks_to_null(drop_empty_rows(raw)))
-    df = trim_strings(dedup_rows(df))
+    df = trim_strings(dedup_rows(df, columns))
     return df if keep_month else stamp_load(df, as_of).select(*df.columns)
 
 

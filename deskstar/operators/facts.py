@@ -76,6 +76,10 @@ def fact_sales_support_imputed(tickets: DataFrame, dim_prod: DataFrame, dim_cat:
                     F.coalesce(F.col("t.resolution_time_hrs"), F.lit(1.0)).alias("resolution_time_hrs_imputed"))
 
 
+#: Ticket columns that :func:`join_products_tickets` reads.
+JOINED_TICKET_COLUMNS = ["ticket_id", "product_id", "category", "snapshot_month", "ticket_status"]
+
+
 def join_products_tickets(products: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every lake product row joined to the cleaned tickets naming it (no dedup on either side).
 

@@ -160,7 +160,8 @@ def join_products_tickets_report(spark: SparkSession, root: str) -> DataFrame:
     from deskstar.operators.cleaning import clean_tickets
 
     t = Tables(spark, root)
-    return facts.join_products_tickets(t.product_snapshots, clean_tickets(t.ticket_export, DEFAULT_AS_OF))
+    tickets = clean_tickets(t.ticket_export, DEFAULT_AS_OF, columns=facts.JOINED_TICKET_COLUMNS)
+    return facts.join_products_tickets(t.product_snapshots, tickets)
 
 
 def ticket_profile_report(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,23 @@ def test_cleaning_order_keeps_padding_variants(spark):
     assert {r[1] for r in out} == {"2024-01"}
 
 
+def test_repeats_are_told_by_columns_that_are_not_returned(spark):
+    rows = [("k", "ab", "c", 1.0), ("k", "ab", "c", 1.0), ("k", "a", "bc", 1.0), ("k", "abc", None, 1.0), ("k", "abc", "", 1.0),
+            ("k", None, "abc", 1.0), ("k", "1,2:", "", 1.0), ("k", "é", "", 1.0), ("k", "ab", "c", None), ("k", "ab", "c", float("nan")),
+            ("k", "ab", "c", float("nan")), ("k", "ab", "c", 0.0), ("k", "ab", "c", -0.0), (None, None, None, None), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d double")
+    for columns in (["a"], ["d", "a"], ["c", "b", "a"], ["a", "b", "c", "d"]):
+        got, want = cleaning.dedup_rows(df, columns), df.dropDuplicates().select(*columns)
+        assert got.columns == columns
+        assert collections.Counter(map(str, got.collect())) == collections.Counter(map(str, want.collect()))
+
+
+def test_product_ticket_join_shuffles_no_unused_texts(spark, sf001):
+    plan = star_plans.join_products_tickets_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert keys and not [line for line in keys if "ticket_description" in line or "customer_email" in line]
+
+
 def test_cleaning_fails_on_empty(spark, tmp_path):
     empty = spark.createDataFrame([(None, None)], "`Ticket ID` string, snapshot_month string")
     with pytest.raises(lj.EmptyInputError):
